@@ -182,11 +182,12 @@ def reply_parse_quality(calls: DataFrame, k: int = len(DRIVERS)) -> DataFrame:
     )
 
 
-def scores_from_replies(calls: DataFrame, drivers: tuple[str, ...] = DRIVERS) -> DataFrame:
-    """The wide score table rebuilt from recorded replies, one row per document.
+def reply_state(calls: DataFrame) -> DataFrame:
+    """Per document: the latest ok reply and the last attempt of each scoring task.
 
-    Per document and scoring task the reply used is that of the ok row with
-    the highest request_id.  One aggregate per document collects both tasks.
+    Merging two states is a ``max`` per document and field, so a state can
+    be built from batches in any order, and merging a batch twice changes
+    nothing.
     """
     scoring = calls.where(F.col("task").isin("stability", "drivers"))
     ok = F.col("outcome") == "ok"
@@ -197,12 +198,21 @@ def scores_from_replies(calls: DataFrame, drivers: tuple[str, ...] = DRIVERS) ->
     def last_try(task: str) -> Column:
         return F.max(F.when(F.col("task") == task, F.struct("attempt", "request_id", "outcome"))).alias(f"{task}_last")
 
-    per_doc = scoring.groupBy("doc_path").agg(
-        latest_ok("stability"), last_try("stability"), latest_ok("drivers"), last_try("drivers")
-    )
+    return scoring.groupBy("doc_path").agg(latest_ok("stability"), last_try("stability"), latest_ok("drivers"), last_try("drivers"))
+
+
+STATE_FIELDS = ("stability_ok", "stability_last", "drivers_ok", "drivers_last")
+
+
+def merge_reply_state(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return stored.unionByName(batch).groupBy("doc_path").agg(*[F.max(c).alias(c) for c in STATE_FIELDS])
+
+
+def scores_from_state(state: DataFrame, drivers: tuple[str, ...] = DRIVERS) -> DataFrame:
+    """The wide score row of every document of a reply state."""
     stab_nums = reply_numbers(F.col("stability_ok.reply"))
     drv_nums = reply_numbers(F.col("drivers_ok.reply"))
-    shaped = per_doc.select(
+    shaped = state.select(
         "doc_path",
         first_number(stab_nums).alias("stability"),
         padded_vector(drv_nums, len(drivers)).alias("vec"),
@@ -218,3 +228,12 @@ def scores_from_replies(calls: DataFrame, drivers: tuple[str, ...] = DRIVERS) ->
         "status_drivers",
         "n_parsed",
     )
+
+
+def scores_from_replies(calls: DataFrame, drivers: tuple[str, ...] = DRIVERS) -> DataFrame:
+    """The wide score table rebuilt from recorded replies, one row per document.
+
+    Per document and scoring task the reply used is that of the ok row with
+    the highest request_id; one aggregate per document collects both tasks.
+    """
+    return scores_from_state(reply_state(calls), drivers)

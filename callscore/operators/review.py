@@ -211,11 +211,14 @@ def pair_reviews(
 def assign_log_seq(paired: DataFrame, log: DataFrame, slots: int = len(CATEGORIES)) -> DataFrame:
     """New log seq values above every existing one, increasing with submission_id.
 
-    seq = max existing seq + (submission_id - first new submission) * slots
-    + position + 1: unique without a global sort, since a submission has at
-    most ``slots`` rows with distinct positions.
+    seq = max logged seq + (submission_id - max logged submission_id) * slots
+    + position + 1.  New submission ids lie above the logged ones, so the
+    values are unique and ordered without any global sort, and the same
+    rows get the same seq however they are split into batches.
     """
     base = log.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("b")).scalar()
-    first = paired.agg(F.min("submission_id").alias("f")).scalar()
-    seq = base + (F.col("submission_id") - first) * F.lit(slots) + F.col("position") + F.lit(1)
+    first = paired.agg(F.min("submission_id")).scalar() - F.lit(1)
+    base_sub = log.agg(F.max("submission_id")).scalar()
+    offset = F.coalesce(base_sub, first)
+    seq = base + (F.col("submission_id") - offset) * F.lit(slots) + F.col("position") + F.lit(1)
     return paired.withColumn("seq", seq.cast("long"))

@@ -81,5 +81,19 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/{name}"
 
 
+def ship_library() -> None:
+    """Lets Python tasks run this library's functions without installing it on executors.
+
+    Functions and classes of the package are pickled by value into each
+    task instead of being imported there.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    cloudpickle.register_pickle_by_value(package)
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex
