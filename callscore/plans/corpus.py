@@ -169,3 +169,21 @@ def published_score_rows(spark: SparkSession) -> DataFrame:
     """The score rows of the current CSV export, read by header name."""
     return csv_io.read_score_csv(spark, csv_io.current_csv(spark, table_path(spark, "score_csv")))
 
+
+
+def write_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes every document as one named UTF-8 file; returns the files read back.
+
+    The files form a new version of the output folder, visible only once all
+    are written.  Read back, each file carries its path, its text and its size.
+    """
+    from callscore.sources.documents import read_document_files, write_documents as publish
+
+    folder = publish(spark, _docs(spark, base_dir, ["doc_path", "text"]), table_path(spark, "document_files"))
+    return read_document_files(spark, folder, pattern="*", recursive=True, unify_newlines=False)
+
+
+WRITE_DOCUMENTS_SQL = f"""
+SELECT {_NORM.format(c='doc_path')} AS doc_path, text, octet_length(encode(text)) AS n_bytes
+FROM transcript_docs WHERE text <> ''
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callscore.operators import metrics as mops
 from callscore.operators import review as ops
 from callscore.rubric import CATEGORIES
+from callscore.session import source_tag, table_path
 from callscore.sources.reviews import append_review_rows, reset_review_log
 from callscore.sources.store import VersionedTable
 from callscore.sources.tables import read_table
@@ -300,8 +301,9 @@ def ingest_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     finds its submissions already in the stored log.
     """
     rows, verdicts = _accepted_rows(spark, base_dir)
-    VersionedTable(spark, "review_quarantine").commit(verdicts.where(~F.col("accepted")))
-    append_review_rows(spark, rows.withColumn("logged_at", F.current_timestamp()))
+    tag = source_tag(base_dir)
+    VersionedTable(spark, f"review_quarantine-{tag}").commit(verdicts.where(~F.col("accepted")))
+    append_review_rows(spark, rows.withColumn("logged_at", F.current_timestamp()), root=table_path(spark, f"review_log-{tag}"))
     return rows
 
 
@@ -311,4 +313,4 @@ RESET_REVIEWS_SQL = "SELECT * FROM review_log WHERE false"
 def reset_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overwrites the stored review log with an empty table of the log's columns and types."""
     schema = _log(spark, base_dir, LOG_COLUMNS).schema
-    return reset_review_log(spark, schema)
+    return reset_review_log(spark, schema, root=table_path(spark, f"review_log-{source_tag(base_dir)}"))

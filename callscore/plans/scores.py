@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from callscore.operators import scores as ops
 from callscore.rubric import CATEGORIES, DRIVERS
+from callscore.session import source_tag
 from callscore.sources.store import VersionedTable
 from callscore.sources.tables import read_table
 
@@ -162,7 +163,7 @@ def upsert_current_scores(spark: SparkSession, rows: DataFrame, name: str = "cur
 
 def current_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest score row per document with its version count, kept as a stored table."""
-    return upsert_current_scores(spark, _scores(spark, base_dir))
+    return upsert_current_scores(spark, _scores(spark, base_dir), name=f"current_scores-{source_tag(base_dir)}")
 
 
 def _long_sql(source: str, cols: str) -> str:

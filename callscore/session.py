@@ -81,6 +81,13 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/{name}"
 
 
+def source_tag(base_dir: str) -> str:
+    """Short stable tag of a source folder, so tables merged from different sources stay apart."""
+    import hashlib
+
+    return hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def ship_library() -> None:
     """Lets Python tasks run this library's functions without installing it on executors.
 

@@ -14,19 +14,17 @@ no data and never reach the output.
 from __future__ import annotations
 
 import datetime
-import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from callscore.session import table_path
+from callscore.session import source_tag, table_path
 from callscore.sources.tables import read_table
 
 
 def job_root(spark: SparkSession, name: str, source_dir: str) -> str:
-    tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return table_path(spark, f"streams/{name}-{tag}")
+    return table_path(spark, f"streams/{name}-{source_tag(source_dir)}")
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:

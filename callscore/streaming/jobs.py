@@ -19,6 +19,7 @@ from callscore.functions.text import has_text, word_count
 from callscore.operators import metrics as mops
 from callscore.operators import model_calls as cops
 from callscore.operators import review as rops
+from callscore.plans.model_calls import SCORE_DOCUMENTS_FROM_REPLIES_SQL
 from callscore.rubric import CATEGORIES, DRIVERS
 from callscore.sources.store import VersionedTable
 from callscore.sources.tables import read_table
@@ -241,6 +242,12 @@ def stream_scores_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored
 
 
+STREAM_SCORES_UPSERT_SQL = (
+    "SELECT doc_path, macro, supply_chain, production_quality, competence, demand, pricing_power, "
+    "strategy_execution, stability FROM (" + SCORE_DOCUMENTS_FROM_REPLIES_SQL + ")"
+)
+
+
 def stream_ingest_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Review submissions taken in as they arrive, each appended to the log at most once.
 
