@@ -28,9 +28,13 @@ def job_root(spark: SparkSession, name: str, source_dir: str) -> str:
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """One service table as a file stream; new files in the folder arrive as new rows."""
+    """One service table as a file stream.
+
+    The table's file and any later part files named ``<name>-<part>.parquet``
+    in the same folder are read; each new part arrives as new rows.
+    """
     schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(base_dir)
