@@ -29,20 +29,36 @@ def confusion(pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _class_scores(table: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    """Per group: pairs, true positives and the weighted precision numerator."""
-    support = table.groupBy(*by, F.col("human_score").alias("cls")).agg(F.sum("n_pairs").alias("support"))
-    predicted = table.groupBy(*by, F.col("model_score").alias("cls")).agg(F.sum("n_pairs").alias("predicted"))
-    tp = table.where(F.col("human_score") == F.col("model_score")).select(
-        *by, F.col("human_score").alias("cls"), F.col("n_pairs").alias("tp")
+    """Per group: pairs, true positives, weighted precision numerator and absolute error.
+
+    Each confusion cell counts once as support of its human class and once
+    as a prediction of its model class, so one explode and two small
+    aggregates give every per-class sum without a join.
+    """
+    n = F.col("n_pairs")
+    human, model = F.col("human_score"), F.col("model_score")
+    zero = F.lit(0).cast("long")
+    roles = F.explode(
+        F.array(
+            F.struct(human.alias("cls"), n.alias("support"), zero.alias("predicted"),
+                     F.when(human == model, n).otherwise(zero).alias("tp"),
+                     (F.abs(human - model) * n).alias("abs_error")),
+            F.struct(model.alias("cls"), zero.alias("support"), n.alias("predicted"), zero.alias("tp"),
+                     zero.alias("abs_error")),
+        )
     )
-    per_class = support.join(predicted, [*by, "cls"], "left").join(tp, [*by, "cls"], "left")
-    weighted = F.when(F.col("predicted") > 0, F.col("support") * F.coalesce(F.col("tp"), F.lit(0)) / F.col("predicted")).otherwise(
-        F.lit(0.0)
+    per_class = table.select(*by, roles.alias("r")).groupBy(*by, F.col("r.cls").alias("cls")).agg(
+        F.sum("r.support").alias("support"),
+        F.sum("r.predicted").alias("predicted"),
+        F.sum("r.tp").alias("tp"),
+        F.sum("r.abs_error").alias("abs_error"),
     )
+    weighted = F.when(F.col("predicted") > 0, F.col("support") * F.col("tp") / F.col("predicted")).otherwise(F.lit(0.0))
     return per_class.groupBy(*by).agg(
         F.sum("support").alias("n"),
-        F.coalesce(F.sum("tp"), F.lit(0)).alias("tp"),
+        F.sum("tp").alias("tp"),
         F.sum(weighted).alias("weighted"),
+        F.sum("abs_error").alias("abs_error"),
     )
 
 
@@ -66,22 +82,21 @@ def agreement_metrics(log: DataFrame) -> DataFrame:
 
 
 def agreement_by_category(log: DataFrame) -> DataFrame:
-    """The same measures per category, with mean absolute error and document count."""
-    pairs = latest_pairs(log)
-    scores = _class_scores(confusion(pairs, ("category",)), ("category",))
-    extra = pairs.groupBy("category").agg(
-        F.avg(F.abs(F.col("human_score") - F.col("model_score")).cast("double")).alias("mean_abs_error"),
-        F.count_distinct("doc_path").cast("long").alias("n_documents"),
-    )
+    """The same measures per category, with mean absolute error and document count.
+
+    Latest answers are unique per (document, category), so a category's
+    document count equals its number of pairs.
+    """
+    scores = _class_scores(confusion(latest_pairs(log), ("category",)), ("category",))
     n = F.col("n")
-    return scores.join(extra, "category").select(
+    return scores.select(
         "category",
         n.cast("long").alias("n_pairs"),
         (F.col("weighted") / n).alias("precision"),
         (F.col("tp") / n).alias("recall"),
         (F.col("tp") / n).alias("accuracy"),
-        "mean_abs_error",
-        "n_documents",
+        (F.col("abs_error") / n).alias("mean_abs_error"),
+        n.cast("long").alias("n_documents"),
     )
 
 
