@@ -29,6 +29,16 @@ def signed_label(value: Column) -> Column:
     )
 
 
+def percent_label(share: Column, places: int = 1) -> Column:
+    """A share in 0..1 as a percent with ``places`` decimals, e.g. '63.9%'."""
+    return F.concat(F.regexp_replace(F.format_number(F.bround(share * 100, places), places), ",", ""), F.lit("%"))
+
+
+def thousands_label(count: Column) -> Column:
+    """An integer with ',' between thousands, e.g. '1,239,189'."""
+    return F.format_number(count.cast("long"), 0)
+
+
 def category_label(name: Column) -> Column:
     return F.concat(F.lit(CATEGORY_PREFIX), name)
 

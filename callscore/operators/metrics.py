@@ -62,6 +62,27 @@ def _class_scores(table: DataFrame, by: tuple[str, ...]) -> DataFrame:
     )
 
 
+def reviewed_count(log: DataFrame) -> DataFrame:
+    """Exact number of distinct reviewed documents."""
+    return log.agg(F.count_distinct("doc_path").cast("long").alias("n_documents"))
+
+
+def accuracy(pairs: DataFrame) -> DataFrame:
+    """Share of (human_score, model_score) pairs that agree; 0 for no pairs."""
+    return pairs.agg(F.coalesce(F.avg((F.col("human_score") == F.col("model_score")).cast("double")), F.lit(0.0)).alias("accuracy"))
+
+
+def weighted_precision(pairs: DataFrame) -> DataFrame:
+    """Support-weighted precision over human-score classes; 0 for no pairs."""
+    scores = _class_scores(confusion(pairs), ()).agg(F.sum("n").alias("n"), F.sum("weighted").alias("w"))
+    return scores.select(F.when(F.col("n") > 0, F.col("w") / F.col("n")).otherwise(F.lit(0.0)).alias("precision"))
+
+
+def weighted_recall(pairs: DataFrame) -> DataFrame:
+    """Support-weighted recall, which reduces to accuracy."""
+    return accuracy(pairs).withColumnRenamed("accuracy", "recall")
+
+
 def agreement_metrics(log: DataFrame) -> DataFrame:
     """One row: precision, recall, accuracy and reviewed documents; zeros for an empty log."""
     pairs = latest_pairs(log)

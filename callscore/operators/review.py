@@ -2,9 +2,9 @@
 
 The review log is append-only; a (document, category) pair may be answered
 many times and the row with the highest ``seq`` is the current answer.
-Latest rows are picked with a ``max`` over a struct led by ``seq``: a hash
-aggregate that combines on the map side, so the one document with very many
-reviews is reduced before the shuffle.
+Latest rows are picked with a ``max`` over a struct led by ``seq``; its
+partial aggregate on the map side reduces the one document with very many
+reviews to a row per partition before the shuffle.
 """
 
 from __future__ import annotations

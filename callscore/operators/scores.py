@@ -4,8 +4,9 @@ Columns: seq (write order), doc_path, the seven drivers and stability as
 longs, model_name and scored_at.  A document scored more than once has
 several rows; the review tool shows the first, the current table keeps the
 latest.  Picking a row per key uses ``min``/``max`` of a struct led by
-``seq``, a hash aggregate that combines on the map side, so a document with
-very many rows never lands whole in one task.
+``seq``: a partial aggregate on the map side reduces each key to one row
+per input partition before the shuffle, so a document with very many rows
+never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -51,6 +52,11 @@ def distinct_documents(scores: DataFrame) -> DataFrame:
     return number_rows(docs, "first_seq").select("position", "doc_path", "first_seq", "n_rows")
 
 
+def widen_scores(df: DataFrame, vector: str = "drivers", drivers: tuple[str, ...] = DRIVERS) -> DataFrame:
+    """Spreads a driver vector column into one named column per driver."""
+    return df.select(*[c for c in df.columns if c != vector], *[F.col(vector)[i].alias(d) for i, d in enumerate(drivers)])
+
+
 def score_long(scores: DataFrame, categories: tuple[str, ...] = CATEGORIES) -> DataFrame:
     """One row per score row and category, stability first, nulls kept."""
     entries = F.explode(

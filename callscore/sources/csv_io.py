@@ -107,9 +107,27 @@ def current_csv(spark: SparkSession, root: str) -> str:
     return path
 
 
-def read_score_csv(spark: SparkSession, path: str, drivers: tuple[str, ...] = DRIVERS) -> DataFrame:
-    """Reads a score CSV file or folder by header name; both stability headers are accepted."""
-    back = read_csv(spark, path, ";")
+SCORE_TABLE_SCHEMA = "seq long, doc_path string, " + ", ".join(f"{c} long" for c in (*DRIVERS, "stability"))
+REVIEW_TABLE_SCHEMA = "seq long, doc_path string, category string, model_score long, human_score long, comment string"
+
+
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
+
+
+def read_score_csv(spark: SparkSession, path: str, drivers: tuple[str, ...] = DRIVERS, missing: str = "error") -> DataFrame:
+    """Reads a score CSV file or folder by header name; both stability headers are accepted.
+
+    ``missing="empty"`` turns a missing file into an empty score table, as
+    the review tool expects; the default raises.
+    """
+    try:
+        back = read_csv(spark, path, ";")
+        back.schema
+    except Exception as err:
+        if missing == "empty" and _missing(err):
+            return spark.createDataFrame([], SCORE_TABLE_SCHEMA)
+        raise
     stability = STABILITY_CSV_HEADER if STABILITY_CSV_HEADER in back.columns else NORWEGIAN_NAMES["stability"]
     return back.select(
         F.col("row").alias("seq"),
@@ -150,8 +168,17 @@ def export_review_log_csv(spark: SparkSession, log: DataFrame, path: str) -> Dat
 
 
 def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Reads an older-format review log; a missing comment column becomes ''."""
-    back = read_csv(spark, path, ",")
+    """Reads an older-format review log; a missing comment column becomes ''.
+
+    A missing file is an empty log with the log's columns.
+    """
+    try:
+        back = read_csv(spark, path, ",")
+        back.schema
+    except Exception as err:
+        if _missing(err):
+            return spark.createDataFrame([], REVIEW_TABLE_SCHEMA)
+        raise
     path_h, cat_h, model_h, human_h, comment_h = REVIEW_CSV_HEADERS
     english = F.create_map(*[F.lit(x) for k, v in NORWEGIAN_NAMES.items() for x in (v, k)])
     comment = F.coalesce(F.col(comment_h), F.lit("")) if comment_h in back.columns else F.lit("")

@@ -29,3 +29,13 @@ def test_score_csv_round_trip_and_reader(spark):
     read = csv_io.read_score_csv(spark, csv_io.current_csv(spark, root)).collect()
     assert [r.doc_path for r in read] == ["a b\\c,æ.txt", 'q"uote.txt']
     assert read[1].stability == 2022 and read[1].macro is None
+
+
+def test_missing_files(spark):
+    missing = tempfile.mkdtemp(prefix="csv-") + "/none.csv"
+    assert csv_io.read_review_csv(spark, missing).count() == 0
+    assert csv_io.read_score_csv(spark, missing, missing="empty").count() == 0
+    import pytest
+
+    with pytest.raises(Exception):
+        csv_io.read_score_csv(spark, missing)

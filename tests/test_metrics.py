@@ -80,3 +80,25 @@ def test_latest_reviews_is_idempotent(spark):
     once = latest_reviews(log)
     twice = latest_reviews(once.drop("n_revisions"))
     assert sorted(once.drop("n_revisions").collect()) == sorted(twice.drop("n_revisions").collect())
+
+
+def test_weighted_precision_matches_mllib(spark):
+    import random
+
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    rnd = random.Random(11)
+    pairs = [(float(rnd.choice([-2, -1, 0, 1, 2])), float(rnd.choice([-2, -1, 0, 1, 2, 3]))) for _ in range(500)]
+    df = spark.createDataFrame(pairs, "human_score double, model_score double")
+    ours = mops.weighted_precision(df.selectExpr("cast(human_score as long) human_score", "cast(model_score as long) model_score")).first()
+    evaluator = MulticlassClassificationEvaluator(labelCol="human_score", predictionCol="model_score", metricName="weightedPrecision")
+    assert ours.precision == pytest.approx(evaluator.evaluate(df))
+    recall = MulticlassClassificationEvaluator(labelCol="human_score", predictionCol="model_score", metricName="weightedRecall")
+    assert mops.weighted_recall(df).first().recall == pytest.approx(recall.evaluate(df))
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    log = spark.createDataFrame(GOLDEN * 3, LOG_SCHEMA)
+    base = mops.agreement_metrics(log).first()
+    for n in (1, 3, 7):
+        assert mops.agreement_metrics(log.repartition(n)).first() == base
