@@ -22,6 +22,7 @@ from callscore.functions.text import call_document_path, has_text, word_count
 
 SEGMENT_COLUMNS = ("seq", "call_id", "text", "start_ts", "end_ts")
 DEFAULT_BUCKET_SECONDS = 300.0
+BROADCAST_CALL_LIMIT = 100_000
 
 
 def drop_payload(raw: DataFrame, cols: tuple[str, ...] = ("audio",)) -> DataFrame:
@@ -140,8 +141,11 @@ def first_n_calls(segments: DataFrame, n: int = 26, mode: str = "complete") -> D
     firsts = call_first_appearance(segments)
     chosen = firsts.orderBy("first_seq").limit(n)
     if mode == "complete":
-        # At most n rows: a bounded broadcast.
-        return segments.join(F.broadcast(chosen.select("call_id")), "call_id", "left_semi")
+        ids = chosen.select("call_id")
+        # The chosen calls are at most n rows; broadcast them only while n is small.
+        if n <= BROADCAST_CALL_LIMIT:
+            ids = F.broadcast(ids)
+        return segments.join(ids, "call_id", "left_semi")
     if mode == "prefix":
         cutoff = chosen.agg(
             F.when(F.count(F.lit(1)) == F.lit(n), F.max("first_seq")).alias("cutoff")

@@ -222,3 +222,17 @@ def assign_log_seq(paired: DataFrame, log: DataFrame, slots: int = len(CATEGORIE
     offset = F.coalesce(base_sub, first)
     seq = base + (F.col("submission_id") - offset) * F.lit(slots) + F.col("position") + F.lit(1)
     return paired.withColumn("seq", seq.cast("long"))
+
+
+def review_turnaround(scores: DataFrame, log: DataFrame) -> DataFrame:
+    """Per scored document: when it was first scored, first reviewed, and the hours between.
+
+    Unreviewed documents have null review time and hours; reviews of paths
+    that were never scored are ignored.
+    """
+    scored = scores.groupBy("doc_path").agg(F.min("scored_at").alias("first_scored_at"))
+    reviewed = log.groupBy("doc_path").agg(F.min("logged_at").alias("first_reviewed_at"))
+    hours = (F.unix_micros(F.col("first_reviewed_at")) - F.unix_micros(F.col("first_scored_at"))) / F.lit(3_600_000_000.0)
+    return scored.join(reviewed, "doc_path", "left").select(
+        "doc_path", "first_scored_at", "first_reviewed_at", hours.alias("hours_to_review")
+    )

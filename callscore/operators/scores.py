@@ -219,3 +219,18 @@ def run_metrics(scores: DataFrame, drivers: tuple[str, ...] = DRIVERS) -> DataFr
         )
     )
     return agg.select("model_names", entries.alias("e")).select("e.metric", "e.value", "model_names")
+
+
+def score_drift_weekly(scores: DataFrame, drivers: tuple[str, ...] = DRIVERS) -> DataFrame:
+    """Per UTC week (starting Monday) and model: rows and the mean of every score column.
+
+    A shift of the means between weeks of one model points at drift in the
+    model or in the prompts; off-scale values count as they are.
+    """
+    from callscore.functions.text import utc_date
+
+    week = F.date_trunc("week", utc_date(F.col("scored_at"))).cast("date")
+    return scores.groupBy(week.alias("week"), "model_name").agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        *_means(scores, ("stability", *drivers)),
+    )

@@ -314,3 +314,17 @@ def reset_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overwrites the stored review log with an empty table of the log's columns and types."""
     schema = _log(spark, base_dir, LOG_COLUMNS).schema
     return reset_review_log(spark, schema, root=table_path(spark, f"review_log-{source_tag(base_dir)}"))
+
+
+REVIEW_TURNAROUND_SQL = """
+WITH s AS (SELECT doc_path, min(scored_at) AS first_scored_at FROM score_rows GROUP BY 1),
+r AS (SELECT doc_path, min(logged_at) AS first_reviewed_at FROM review_log GROUP BY 1)
+SELECT s.doc_path, s.first_scored_at, r.first_reviewed_at,
+       (epoch_us(r.first_reviewed_at) - epoch_us(s.first_scored_at)) / 3600000000.0 AS hours_to_review
+FROM s LEFT JOIN r USING (doc_path)
+"""
+
+
+def review_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours from each document's first score row to its first review."""
+    return ops.review_turnaround(_scores(spark, base_dir, ["doc_path", "scored_at"]), _log(spark, base_dir, ["doc_path", "logged_at"]))

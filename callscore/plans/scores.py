@@ -197,3 +197,15 @@ FROM (SELECT doc_path, min(seq) AS first_seq, count(*) AS n_rows FROM score_rows
 def distinct_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct scored paths in order of first appearance."""
     return ops.distinct_documents(_scores(spark, base_dir, ["seq", "doc_path"]))
+
+
+SCORE_DRIFT_WEEKLY_SQL = f"""
+SELECT CAST(date_trunc('week', CAST(timezone('UTC', scored_at) AS DATE)) AS DATE) AS week, model_name,
+       count(*) AS n_rows, {", ".join(f"avg({c}) AS mean_{c}" for c in ("stability", *DRIVERS))}
+FROM score_rows GROUP BY 1, 2
+"""
+
+
+def score_drift_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly means of every score column per model, to watch for drift."""
+    return ops.score_drift_weekly(_scores(spark, base_dir, ["scored_at", "model_name", "stability", *DRIVERS]))
