@@ -81,20 +81,18 @@ def stitch_transcripts(
             F.floor(F.col("start_ts") / F.lit(bucket_seconds)).alias("bucket"),
             F.struct("start_ts", "seq", "text").alias("segment"),
             "end_ts",
-            word_count(F.col("text")).alias("words"),
         )
         .groupBy("call_id", "bucket")
-        .agg(
-            F.array_sort(F.collect_list("segment")).alias("segments"),
-            F.max("end_ts").alias("max_end"),
-            F.sum("words").alias("words"),
-        )
+        .agg(F.array_sort(F.collect_list("segment")).alias("segments"), F.max("end_ts").alias("max_end"))
         .select(
             "call_id",
-            F.struct("bucket", F.array_join(F.transform("segments", lambda s: s["text"]), " ").alias("text")).alias("piece"),
+            "bucket",
+            F.array_join(F.transform("segments", lambda s: s["text"]), " ").alias("text"),
             "max_end",
-            "words",
         )
+        # Counted on the joined piece, after the shuffle, so the regex runs on
+        # every reduce task; pieces join with spaces, so counts still add up.
+        .select("call_id", F.struct("bucket", "text").alias("piece"), "max_end", word_count(F.col("text")).alias("words"))
     )
     return (
         pieces.groupBy("call_id")
