@@ -37,9 +37,9 @@ def failed_translations(spark: SparkSession, base_dir: str) -> DataFrame:
     The good documents are stored beside it as the input of the next scoring run.
     """
     docs = _docs(spark, base_dir, ["doc_path", "text"])
-    bad = VersionedTable(spark, "document_quarantine").commit(ops.failed_translations(docs))
+    bad = VersionedTable(spark, "document_quarantine").commit_and_read(ops.failed_translations(docs))
     VersionedTable(spark, "scorable_documents").commit(ops.good_documents(docs))
-    return spark.read.parquet(bad)
+    return bad
 
 
 UNSCORED_DOCUMENTS_SQL = f"""

@@ -157,8 +157,7 @@ def upsert_current_scores(spark: SparkSession, rows: DataFrame, name: str = "cur
         merged = both.groupBy("doc_path").agg(
             F.max(F.struct("seq", *cols)).alias("row"), F.sum("n_versions").cast("long").alias("n_versions")
         ).select("doc_path", "row.*", "n_versions").select(*batch.columns)
-    path = table.commit(merged, keys=fresh.select("seq"))
-    return spark.read.parquet(path)
+    return table.commit_and_read(merged, keys=fresh.select("seq"))
 
 
 def current_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -61,6 +61,10 @@ class VersionedTable:
             raise
         return keys.join(commits.select("version"), "version", "left_semi").drop("version")
 
+    def commit_and_read(self, df: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Commits ``df`` and reads the new version back with the schema it was written with."""
+        return self.spark.read.schema(df.schema).parquet(self.commit(df, keys=keys))
+
     def commit(
         self,
         df: DataFrame,
@@ -92,5 +96,4 @@ class VersionedTable:
 
 def replace_table(spark: SparkSession, name: str, df: DataFrame, root: str | None = None) -> DataFrame:
     """Stores ``df`` as the new version of ``name`` and returns the stored rows."""
-    path = VersionedTable(spark, name, root).commit(df)
-    return spark.read.parquet(path)
+    return VersionedTable(spark, name, root).commit_and_read(df)

@@ -156,7 +156,7 @@ def _merge_into(spark: SparkSession, table: VersionedTable, batch: DataFrame, ke
     """Replaces the stored rows of the batch's keys by the batch rows (values are cumulative)."""
     stored = table.read()
     merged = batch if stored is None else stored.join(batch.select(*key), key, "left_anti").unionByName(batch)
-    return spark.read.parquet(table.commit(merged))
+    return table.commit_and_read(merged)
 
 
 def stream_ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def stream_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
         rows = batch.select(*cols)
         stored = latest.read()
         state = rows if stored is None else stored.unionByName(rows)
-        current = spark.read.parquet(latest.commit(rops.latest_reviews(state, with_revisions=False)))
+        current = latest.commit_and_read(rops.latest_reviews(state, with_revisions=False))
         metrics.commit(mops.agreement_metrics(current))
 
     feed = read_stream(spark, base_dir, "review_log")
@@ -231,7 +231,7 @@ def stream_scores_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         fresh = cops.reply_state(batch)
         stored = state.read()
         merged = fresh if stored is None else cops.merge_reply_state(stored, fresh)
-        current = spark.read.parquet(state.commit(merged))
+        current = state.commit_and_read(merged)
         scores.commit(cops.scores_from_state(current).select("doc_path", *DRIVERS, "stability"))
 
     feed = read_stream(spark, base_dir, "model_calls")
