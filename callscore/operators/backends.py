@@ -1,7 +1,7 @@
 """Model backends.
 
 ``DryRunBackend`` answers without any network: its replies follow fixed
-rules on the prompt's length, so a whole pipeline can run, be tested and be
+rules on the prompt's length, so the whole chain of jobs can run, be tested and be
 timed offline.  Its scores say nothing about the text.  A production
 backend wraps a hosted model client in the same ``generate`` method and is
 passed to the jobs instead.

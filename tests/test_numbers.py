@@ -1,7 +1,7 @@
 from callscore.functions.numbers import first_number, padded_vector, reply_numbers
 from pyspark.sql import functions as F
 
-# Reply texts as a model might write them, with the scores they must give.
+# Reply texts made up for the test, as a model might write them, with the scores they must give.
 CASES = [
     ("Score: -1", -1, [-1, 0, 0, 0, 0, 0, 0]),
     ("+2", 2, [2, 0, 0, 0, 0, 0, 0]),

@@ -22,6 +22,7 @@ def run(policy, *events):
 
 
 def test_retry_policies():
+    # Error texts made up for the test.
     limit = RuntimeError("429 Too Many Requests")
     assert run(TRANSLATION_POLICY, limit, limit, "ok") == ("ok", 3, [30.0, 60.0])
     assert run(SCORING_POLICY, limit, limit, "ok") == ("ok", 3, [30.0, 60.0])
@@ -36,6 +37,7 @@ def test_retry_policies():
 
 
 def test_retry_replay_over_recorded_attempts(spark):
+    # A request log made up for the test, with invented error texts.
     rows = [
         (1, "d1", "translate", 1, "error", "429 Too Many Requests"),
         (2, "d1", "translate", 2, "error", "Quota exceeded"),
