@@ -248,13 +248,34 @@ STREAM_SCORES_UPSERT_SQL = (
 )
 
 
-def stream_ingest_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+SUBMISSION_WATERMARK = "10 minutes"
+SUBMISSION_FIELDS = ("doc_path", "category", "human_score", "comment")
+
+
+def whole_submissions(rows: DataFrame, watermark: str = SUBMISSION_WATERMARK) -> DataFrame:
+    """Groups a stream of submission rows into whole submissions.
+
+    The rows of one submission share its submitted_at, so a group keyed by
+    both is complete once the watermark has passed that time; append mode
+    emits each group exactly once, however its rows were split across files
+    or batches.  Clock rows (null submission id) add nothing to any group.
+    """
+    row = F.struct(*[F.col(c) for c in SUBMISSION_FIELDS])
+    grouped = rows.withWatermark("submitted_at", watermark).groupBy("submission_id", "submitted_at").agg(
+        F.collect_list(F.when(F.col("submission_id").isNotNull(), row)).alias("rows")
+    )
+    # Filter on the aggregate only, so the clock rows still reach the watermark.
+    return grouped.where(F.size("rows") > 0)
+
+
+def stream_ingest_submissions(spark: SparkSession, base_dir: str, close_open: bool = True) -> DataFrame:
     """Review submissions taken in as they arrive, each appended to the log at most once.
 
-    A form submission is saved in one write, so each micro-batch holds whole
-    submissions.  Accepted rows get the model score shown at review time and
-    seq values that depend only on the submission, so a replayed batch
-    yields the same rows, which the append then skips.
+    Spark's streaming state gathers each submission's rows until it is whole;
+    each micro-batch then judges whole submissions only.  Accepted rows get
+    the model score shown at review time and seq values that depend only on
+    the submission, so a replayed batch yields the same rows, which the
+    append then skips.
     """
     root = job_root(spark, "ingest_submissions", base_dir)
     log_root = f"{root}/log"
@@ -274,16 +295,35 @@ def stream_ingest_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
         df.write.mode("append").parquet(path)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        subs = batch.select("submission_id", "doc_path", "category", "human_score", "comment")
-        verdicts = rops.validate_submissions(subs, scores.select("doc_path"))
-        fresh = subs.join(logged_before, "submission_id", "left_anti")
-        paired = rops.pair_reviews(fresh, verdicts, scores)
-        rows = rops.assign_log_seq(paired, base_log).select(*out_cols)
-        _append_new(rows, log_root)
-        _append_new(verdicts.where(~F.col("accepted")), quarantine_root)
-
-    feed = read_stream(spark, base_dir, "review_submissions")
-    run_until_idle(feed.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{root}/checkpoint"))
+        # The batch is used by several actions; keep it so the stateful plan runs once.
+        subs = batch.select("submission_id", F.explode("rows").alias("r")).select("submission_id", "r.*").persist()
+        try:
+            if subs.isEmpty():
+                return
+            verdicts = rops.validate_submissions(subs, scores.select("doc_path"))
+            fresh = subs.join(logged_before, "submission_id", "left_anti")
+            paired = rops.pair_reviews(fresh, verdicts, scores)
+            rows = rops.assign_log_seq(paired, base_log).select(*out_cols)
+            _append_new(rows, log_root)
+            _append_new(verdicts.where(~F.col("accepted")), quarantine_root)
+        finally:
+            subs.unpersist()
+
+    feed = read_stream(spark, base_dir, "review_submissions").select("submission_id", *SUBMISSION_FIELDS, "submitted_at")
+    clock = clock_stream(spark, root).select(
+        F.lit(None).cast("long").alias("submission_id"),
+        *[F.lit(None).cast(t).alias(c) for c, t in zip(SUBMISSION_FIELDS, ("string", "string", "long", "string"))],
+        F.col("ts").alias("submitted_at"),
+    )
+    writer = (
+        whole_submissions(feed.unionByName(clock)).writeStream.outputMode("append")
+        .foreachBatch(ingest).option("checkpointLocation", f"{root}/checkpoint")
+    )
+    run_until_idle(writer)
+    if close_open:
+        margin = datetime.timedelta(hours=1)
+        advance_clock(spark, root, F.col("submitted_at"), read_table(spark, base_dir, "review_submissions", ["submitted_at"]), margin)
+        run_until_idle(writer)
     try:
         return spark.read.parquet(log_root).select(*out_cols)
     except Exception as err:
