@@ -34,3 +34,32 @@ def test_stream_transcripts_equal_across_restart(spark):
     once = sorted(jobs.stream_transcripts(spark, folder).collect())
     assert once == sorted(jobs.stream_transcripts(spark, folder).collect())
     assert len(once) > 0
+
+
+def test_submission_split_across_files_is_judged_whole(spark):
+    from pyspark.sql import functions as F
+
+    from callscore.plans import review
+
+    source = data_dir("sf0.001")
+    feed = tempfile.mkdtemp(prefix="subs-")
+    for name in ("score_rows", "review_log"):
+        shutil.copy(f"{source}/{name}.parquet", f"{feed}/{name}.parquet")
+    subs = spark.read.parquet(source + "/review_submissions.parquet")
+    accepted = review.submission_validation(spark, source).where("accepted").select("submission_id")
+    last = (subs.join(accepted, "submission_id", "left_semi")
+            .orderBy(F.col("submitted_at").desc(), F.col("submission_id").desc()).first().submission_id)
+    split = subs.where(F.col("submission_id") == last)
+    first_half = split.orderBy("row_id").limit(4)
+    part1 = subs.where(F.col("submission_id") != last).unionByName(first_half)
+    part2 = split.join(first_half.select("row_id"), "row_id", "left_anti")
+    _single_file(part1, feed, "review_submissions.parquet")
+
+    partial = jobs.stream_ingest_submissions(spark, feed, close_open=False)
+    assert partial.where(F.col("submission_id") == last).count() == 0
+
+    _single_file(part2, feed, "review_submissions-2.parquet")
+    final = sorted(jobs.stream_ingest_submissions(spark, feed).collect())
+    batch = sorted(review.ingest_reviews(spark, source).collect())
+    assert final == batch
+    assert any(r.submission_id == last for r in final)
