@@ -156,12 +156,17 @@ def driver_means(scores: DataFrame, drivers: tuple[str, ...] = DRIVERS) -> DataF
 def rank_drivers(means: DataFrame) -> DataFrame:
     """Weakest first; ties by reply order; a null mean ranks last.
 
-    The input has one row per driver, so this sort is over seven rows.
+    The input has one row per driver: the rows are gathered into one array,
+    sorted inside it and numbered by position, so no window is needed.
     """
-    from pyspark.sql import Window
-
-    order = Window.orderBy(F.col("mean_score").asc_nulls_last(), F.col("reply_index").asc())
-    return means.withColumn("position", F.row_number().over(order).cast("long"))
+    key = F.struct(
+        F.col("mean_score").isNull().alias("missing"),
+        F.col("mean_score").alias("mean"),
+        F.col("reply_index").alias("index"),
+    )
+    gathered = means.agg(F.array_sort(F.collect_list(F.struct(key.alias("k"), F.struct(*means.columns).alias("row")))).alias("a"))
+    ranked = gathered.select(F.posexplode("a").alias("pos", "e"))
+    return ranked.select("e.row.*", (F.col("pos") + 1).cast("long").alias("position"))
 
 
 def driver_report(scores: DataFrame, drivers: tuple[str, ...] = DRIVERS) -> DataFrame:
@@ -186,23 +191,24 @@ def driver_labels(scores: DataFrame, drivers: tuple[str, ...] = DRIVERS) -> Data
 
 
 def stability_distribution(scores: DataFrame, column: str = "stability", low: int = -2, high: int = 2) -> DataFrame:
-    """Rows per score over the fixed scale, empty bins kept, off-scale left out."""
+    """Rows per score over the fixed scale, empty bins kept, off-scale left out.
+
+    The counts of the scale's few bins are gathered into one map, so every
+    bin and the total come from that single row.
+    """
     counts = scores.where(F.col(column).between(low, high)).groupBy(F.col(column).alias("score")).agg(
         F.count(F.lit(1)).alias("n")
     )
     bins = counts.select(F.map_from_entries(F.collect_list(F.struct("score", "n"))).alias("m"))
     scale = F.explode(F.sequence(F.lit(low).cast("long"), F.lit(high).cast("long"))).alias("score")
-    per_bin = bins.select("m", scale).select(
-        "score", F.coalesce(F.element_at("m", F.col("score")), F.lit(0)).cast("long").alias("n_documents")
-    )
-    from pyspark.sql import Window
-
-    total = F.sum("n_documents").over(Window.partitionBy())
-    return per_bin.select(
+    total = F.aggregate(F.map_values("m"), F.lit(0).cast("long"), lambda acc, x: acc + x)
+    per_bin = bins.select(scale, total.alias("total"), "m").select(
         "score",
-        "n_documents",
-        F.when(total > 0, F.col("n_documents") / total).otherwise(F.lit(0.0)).alias("share"),
+        F.coalesce(F.element_at("m", F.col("score")), F.lit(0)).cast("long").alias("n_documents"),
+        "total",
     )
+    share = F.when(F.col("total") > 0, F.col("n_documents") / F.col("total")).otherwise(F.lit(0.0))
+    return per_bin.select("score", "n_documents", share.alias("share"))
 
 
 def run_metrics(scores: DataFrame, drivers: tuple[str, ...] = DRIVERS) -> DataFrame:
