@@ -5,7 +5,9 @@ Here the order key is an integer that is unique within its ordering group,
 so a bucket of ``width`` consecutive key values holds at most ``width``
 rows.  Rows are numbered inside their bucket in parallel, and each bucket
 adds the row count of all earlier buckets, taken from a small table with
-one row per bucket.
+one row per bucket.  By default the width is the square root of the key
+range, so neither a bucket nor the bucket table exceeds about that many
+rows.
 """
 
 from __future__ import annotations
@@ -15,16 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_WIDTH = 1 << 16
-
-
 def number_rows(
     df: DataFrame,
     key: str,
     prefix: Sequence[str] = (),
     within: Sequence[str] = (),
     name: str = "position",
-    width: int = DEFAULT_WIDTH,
+    width: int | None = None,
 ) -> DataFrame:
     """Adds ``name`` = 1, 2, ... in the order (``prefix``..., ``key``).
 
@@ -35,7 +34,13 @@ def number_rows(
     """
     bucket = "__bucket"
     offset = "__offset"
-    tagged = df.withColumn(bucket, F.floor(F.col(key) / F.lit(width)))
+    if width is None:
+        span = F.max(F.col(key)) - F.min(F.col(key)) + F.lit(1)
+        size = F.coalesce(F.greatest(F.lit(1), F.ceil(F.sqrt(span))), F.lit(1))
+        step = df.agg(size.cast("long")).scalar()
+    else:
+        step = F.lit(width)
+    tagged = df.withColumn(bucket, F.floor(F.col(key) / step))
     group = [*within, *prefix, bucket]
     counts = tagged.groupBy(*group).agg(F.count(F.lit(1)).alias("__rows"))
     earlier = (
