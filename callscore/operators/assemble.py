@@ -255,3 +255,93 @@ def late_segments(raw: DataFrame, gap_seconds: float = 1800.0, bucket_seconds: i
         prev_id.alias("prev_seg_id"),
         lag_seconds.alias("lag_seconds"),
     ).where(F.col("lag_seconds") > F.lit(gap_seconds))
+
+
+def segment_gaps(
+    segments: DataFrame, bucket_seconds: float = DEFAULT_BUCKET_SECONDS, buckets_per_group: int = 1024
+) -> DataFrame:
+    """Per call, the stretches of call time that no segment covers.
+
+    Expects normalized segments; every segment counts, with or without
+    text, as audio covering [start_ts, max(start_ts, end_ts)].  In the
+    order (start_ts, seq), the silence before a segment is its start minus
+    the largest end of all segments before it, where positive.
+
+    That running maximum is built in three levels so that no window holds a
+    whole call: inside buckets of ``bucket_seconds`` of call time, across
+    the buckets of a group of ``buckets_per_group`` buckets, and across the
+    groups of a call.  The two upper levels work on small per-bucket and
+    per-group tables.
+
+    Returns call_id, n_segments, first_start, last_end, n_gaps,
+    total_gap_seconds, largest_gap_seconds, gap_start, gap_end and
+    next_seg_id (the segment that ends the largest silence; ties go to the
+    earliest silence).  A call without silence has zeros and null bounds.
+    """
+    if bucket_seconds <= 0 or buckets_per_group < 1:
+        raise ValueError("bucket_seconds and buckets_per_group must be positive")
+    rows = segments.select(
+        "call_id",
+        "seq",
+        "start_ts",
+        F.greatest(F.col("start_ts"), F.col("end_ts")).alias("end_ts"),
+        F.floor(F.col("start_ts") / F.lit(bucket_seconds)).alias("bucket"),
+    ).withColumn("group", F.floor(F.col("bucket") / F.lit(buckets_per_group)))
+
+    def earlier(*keys: str, order: tuple[str, ...]) -> Window:
+        return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    # Level 1: largest end of the earlier segments of the same bucket.
+    in_bucket = rows.withColumn(
+        "end_in_bucket", F.max("end_ts").over(earlier("call_id", "bucket", order=("start_ts", "seq")))
+    )
+    # Level 2: largest end of the earlier buckets of the same group.
+    buckets = rows.groupBy("call_id", "group", "bucket").agg(F.max("end_ts").alias("bucket_end"))
+    buckets = buckets.withColumn(
+        "end_in_group", F.max("bucket_end").over(earlier("call_id", "group", order=("bucket",)))
+    )
+    # Level 3: largest end of the earlier groups of the same call.
+    groups = buckets.groupBy("call_id", "group").agg(F.max("bucket_end").alias("group_end"))
+    groups = groups.select(
+        "call_id", "group", F.max("group_end").over(earlier("call_id", order=("group",))).alias("end_before_group")
+    )
+    before_bucket = buckets.join(groups, ["call_id", "group"]).select(
+        "call_id", "bucket", F.greatest("end_in_group", "end_before_group").alias("end_before_bucket")
+    )
+
+    prev_end = F.greatest(F.col("end_in_bucket"), F.col("end_before_bucket"))
+    silences = in_bucket.join(before_bucket, ["call_id", "bucket"]).select(
+        "call_id",
+        "seq",
+        "start_ts",
+        "end_ts",
+        prev_end.alias("prev_end"),
+        (F.col("start_ts") - prev_end).alias("silence"),
+    )
+    is_gap = F.col("silence") > F.lit(0.0)
+    # The largest silence first, then the earliest; prev_end rides along.
+    ranked = F.struct(
+        F.col("silence"), (-F.col("start_ts")).alias("neg_start"), (-F.col("seq")).alias("neg_seq"), F.col("prev_end")
+    )
+    largest = F.max(F.when(is_gap, ranked))
+    per_call = silences.groupBy("call_id").agg(
+        F.count(F.lit(1)).alias("n_segments"),
+        F.min("start_ts").alias("first_start"),
+        F.max("end_ts").alias("last_end"),
+        F.count_if(is_gap).alias("n_gaps"),
+        F.sum(F.when(is_gap, F.col("silence"))).alias("total_gap"),
+        largest.alias("largest"),
+    )
+    gap = F.col("largest.silence")
+    return per_call.select(
+        "call_id",
+        F.col("n_segments").cast("long").alias("n_segments"),
+        "first_start",
+        "last_end",
+        F.col("n_gaps").cast("long").alias("n_gaps"),
+        F.coalesce(F.col("total_gap"), F.lit(0.0)).alias("total_gap_seconds"),
+        F.coalesce(gap, F.lit(0.0)).alias("largest_gap_seconds"),
+        F.col("largest.prev_end").alias("gap_start"),
+        (-F.col("largest.neg_start")).alias("gap_end"),
+        (-F.col("largest.neg_seq")).alias("next_seg_id"),
+    )

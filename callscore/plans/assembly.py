@@ -175,6 +175,49 @@ def late_segments(spark: SparkSession, base_dir: str, gap_minutes: float = 30.0)
     return ops.late_segments(segments, gap_minutes * 60.0)
 
 
+SEGMENT_GAP_PROFILE_SQL = """
+WITH seg AS (
+  SELECT seg_id, file_id AS call_id,
+         coalesce(start_ts, 0.0) AS start_ts,
+         greatest(coalesce(start_ts, 0.0), coalesce(end_ts, start_ts, 0.0)) AS end_ts
+  FROM speech_segments
+),
+prev AS (
+  SELECT *, max(end_ts) OVER (PARTITION BY call_id ORDER BY start_ts, seg_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM seg
+),
+silence AS (SELECT *, start_ts - prev_end AS silence FROM prev),
+largest AS (
+  SELECT call_id, silence, prev_end, start_ts, seg_id,
+         row_number() OVER (PARTITION BY call_id ORDER BY silence DESC, start_ts, seg_id) AS rk
+  FROM silence WHERE silence > 0
+),
+per_call AS (
+  SELECT call_id, count(*) AS n_segments, min(start_ts) AS first_start, max(end_ts) AS last_end,
+         count(*) FILTER (WHERE silence > 0) AS n_gaps,
+         coalesce(sum(silence) FILTER (WHERE silence > 0), 0.0) AS total_gap_seconds
+  FROM silence GROUP BY call_id
+)
+SELECT p.call_id, p.n_segments, p.first_start, p.last_end, p.n_gaps, p.total_gap_seconds,
+       coalesce(l.silence, 0.0) AS largest_gap_seconds,
+       l.prev_end AS gap_start, l.start_ts AS gap_end, l.seg_id AS next_seg_id
+FROM per_call p LEFT JOIN largest l ON l.call_id = p.call_id AND l.rk = 1
+"""
+
+
+def segment_gap_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per call, the stretches of call time no segment covers, led by the largest.
+
+    A long uncovered stretch inside a call points at audio that never
+    reached the feed, so its transcript has a hole.  Every segment counts,
+    with or without text.
+    """
+    columns = ["seg_id", "file_id", "start_ts", "end_ts"]
+    segments = ops.normalize_segments(read_table(spark, base_dir, "speech_segments", columns))
+    return ops.segment_gaps(segments)
+
+
 READ_SEGMENT_SPLIT_SQL = """
 SELECT seg_id, config, split, file_id, transcription, start_ts, end_ts, arrived_at
 FROM speech_segments WHERE config = 'full' AND split = 'test'

@@ -116,3 +116,79 @@ def test_duplicate_deliveries(spark):
                                SEG_SCHEMA + ", audio binary, arrived_at timestamp").withColumn("arrived_at", F.current_timestamp())
     got = {(r.first_seg_id, r.n_copies, tuple(r.dropped_seg_ids)) for r in ops.duplicate_deliveries(df).collect()}
     assert got == {(1, 3, (3, 5)), (4, 2, (6,))}
+
+
+def _gap_profile_brute_force(rows):
+    """Silences by walking each call's segments in (start, seg_id) order."""
+    calls = {}
+    for seg_id, call, _text, start, end in rows:
+        start = 0.0 if start is None else start
+        end = start if end is None else max(start, end)
+        calls.setdefault(call, []).append((start, seg_id, end))
+    out = {}
+    for call, segs in calls.items():
+        segs.sort()
+        reach = None
+        gaps = []
+        for start, seg_id, end in segs:
+            if reach is not None and start - reach > 0:
+                gaps.append((start - reach, start, seg_id, reach))
+            reach = end if reach is None else max(reach, end)
+        best = min(gaps, key=lambda g: (-g[0], g[1], g[2])) if gaps else None
+        out[call] = (
+            len(segs),
+            min(s[0] for s in segs),
+            max(s[2] for s in segs),
+            len(gaps),
+            round(sum(g[0] for g in gaps), 6),
+            round(best[0], 6) if best else 0.0,
+            best[3] if best else None,
+            best[1] if best else None,
+            best[2] if best else None,
+        )
+    return out
+
+
+@pytest.mark.parametrize("bucket_seconds,per_group", [(300.0, 1024), (10.0, 2), (1.0, 1)])
+def test_segment_gaps_brute_force(spark, bucket_seconds, per_group):
+    rows = [
+        # A: a segment covering later ones, then silences across bucket and group bounds.
+        (0, "A", "x", 0.0, 50.0),
+        (1, "A", "x", 5.0, 8.0),
+        (2, "A", "x", 60.0, 61.0),
+        (3, "A", "x", 61.0, 70.0),
+        (4, "A", "x", 95.5, 96.0),
+        (5, "A", "", 130.0, 140.0),
+        (6, "A", None, 105.0, 125.0),
+        # B: ties of start, an end below its start, null offsets, a copy.
+        (7, "B", "y", None, 4.0),
+        (8, "B", "y", 0.0, None),
+        (9, "B", "y", 10.0, 2.0),
+        (10, "B", "y", 10.0, 12.0),
+        (11, "B", "y", 12.0, 12.0),
+        (12, "B", "y", 30.0, 31.0),
+        (13, "B", "y", 30.0, 31.0),
+        # C: one segment; D: two equal silences, the earlier wins.
+        (14, "C", "z", 3.0, 4.0),
+        (15, "D", "w", 0.0, 1.0),
+        (16, "D", "w", 6.0, 7.0),
+        (17, "D", "w", 12.0, 13.0),
+    ]
+    segs = ops.normalize_segments(spark.createDataFrame(rows, SEG_SCHEMA))
+    got = {
+        r.call_id: (
+            r.n_segments,
+            r.first_start,
+            r.last_end,
+            r.n_gaps,
+            round(r.total_gap_seconds, 6),
+            round(r.largest_gap_seconds, 6),
+            r.gap_start,
+            r.gap_end,
+            r.next_seg_id,
+        )
+        for r in ops.segment_gaps(segs, bucket_seconds, per_group).collect()
+    }
+    assert got == _gap_profile_brute_force(rows)
+    assert got["C"] == (1, 3.0, 4.0, 0, 0.0, 0.0, None, None, None)
+    assert got["D"][6:] == (1.0, 6.0, 16)
