@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from callscore.functions.labels import category_label, decimal_label, polarity, signed_label
 from callscore.operators.ordering import number_rows
-from callscore.rubric import CATEGORIES, DRIVERS
+from callscore.rubric import CATEGORIES, DRIVERS, SCALE_MAX, SCALE_MIN
 
 SCORE_COLUMNS = ("seq", "doc_path", *DRIVERS, "stability", "model_name", "scored_at")
 
@@ -72,8 +72,13 @@ def score_long(scores: DataFrame, categories: tuple[str, ...] = CATEGORIES) -> D
     )
 
 
-def rescoring_changes(scores: DataFrame, categories: tuple[str, ...] = CATEGORIES) -> DataFrame:
-    """Categories whose score differs between a document's first and latest rows."""
+def _first_and_latest(scores: DataFrame, categories: tuple[str, ...]) -> DataFrame:
+    """Per document scored at least twice, one row per category with its first and latest value.
+
+    First and latest are the rows with the smallest and largest seq, found
+    with ``min``/``max`` over a struct led by seq, which combine on the map
+    side however often one document was rescored.
+    """
     values = [F.col(c) for c in categories]
     first = F.min(F.struct(F.col("seq"), *values)).alias("first")
     latest = F.max(F.struct(F.col("seq"), *values)).alias("latest")
@@ -90,18 +95,69 @@ def rescoring_changes(scores: DataFrame, categories: tuple[str, ...] = CATEGORIE
             ]
         )
     )
+    return pairs.select(
+        "doc_path", F.col("first.seq").alias("first_seq"), F.col("latest.seq").alias("latest_seq"), entries.alias("e")
+    ).select("doc_path", "e.category", "first_seq", "latest_seq", "e.first_score", "e.latest_score")
+
+
+def rescoring_changes(scores: DataFrame, categories: tuple[str, ...] = CATEGORIES) -> DataFrame:
+    """Categories whose score differs between a document's first and latest rows."""
+    return (
+        _first_and_latest(scores, categories)
+        .where(~F.col("first_score").eqNullSafe(F.col("latest_score")))
+        .withColumn("delta", F.col("latest_score") - F.col("first_score"))
+    )
+
+
+def rescoring_consistency(
+    scores: DataFrame,
+    categories: tuple[str, ...] = CATEGORIES,
+    scale: tuple[int, int] = (SCALE_MIN, SCALE_MAX),
+) -> DataFrame:
+    """How often the model keeps its score when a document is scored again, per category.
+
+    Over documents with two or more score rows, the first and the latest
+    value of each category are compared when both lie on the scale;
+    pairs with a null or off-scale value are only counted.  Returns
+    category, n_documents, n_compared, n_changed, n_up, n_down,
+    n_skipped, share_unchanged (null when nothing was compared) and
+    mean_abs_delta, categories in rubric order.
+    """
+    low, high = scale
+
+    def on_scale(c: str):
+        return F.col(c).between(low, high)
+
+    pairs = _first_and_latest(scores, categories)
+    compared = on_scale("first_score") & on_scale("latest_score")
+    delta = F.col("latest_score") - F.col("first_score")
+    per_category = pairs.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_documents"),
+        F.count_if(compared).alias("n_compared"),
+        F.count_if(compared & (delta != 0)).alias("n_changed"),
+        F.count_if(compared & (delta > 0)).alias("n_up"),
+        F.count_if(compared & (delta < 0)).alias("n_down"),
+        F.count_if(~F.coalesce(compared, F.lit(False))).alias("n_skipped"),
+        F.avg(F.when(compared, F.abs(delta))).alias("mean_abs_delta"),
+    )
+    # Every category gets a row, also when no document was scored twice.
+    rubric = F.explode(F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("category")) for i, c in enumerate(categories)]))
+    order = scores.sparkSession.range(1).select(rubric.alias("r")).select("r.pos", "r.category")
+    counted = ["n_documents", "n_compared", "n_changed", "n_up", "n_down", "n_skipped"]
     return (
-        pairs.select("doc_path", F.col("first.seq").alias("first_seq"), F.col("latest.seq").alias("latest_seq"), entries.alias("e"))
-        .where(~F.col("e.first_score").eqNullSafe(F.col("e.latest_score")))
+        order.join(per_category, "category", "left")
         .select(
-            "doc_path",
-            "e.category",
-            "first_seq",
-            "latest_seq",
-            "e.first_score",
-            "e.latest_score",
-            (F.col("e.latest_score") - F.col("e.first_score")).alias("delta"),
+            "pos",
+            "category",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counted],
+            "mean_abs_delta",
+        )
+        .withColumn(
+            "share_unchanged",
+            F.when(F.col("n_compared") > 0, (F.col("n_compared") - F.col("n_changed")) / F.col("n_compared")),
         )
+        .orderBy("pos")
+        .select("category", *counted, "share_unchanged", "mean_abs_delta")
     )
 
 

@@ -187,6 +187,44 @@ def rescoring_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.rescoring_changes(_scores(spark, base_dir, ["seq", "doc_path", *CATEGORIES]))
 
 
+RESCORING_CONSISTENCY_SQL = f"""
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_path ORDER BY seq) rn,
+                                 count(*) OVER (PARTITION BY doc_path) n FROM score_rows) WHERE rn = 1 AND n >= 2),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_path ORDER BY seq DESC) rn FROM score_rows) WHERE rn = 1),
+fa AS ({_long_sql("f", "doc_path")}),
+la AS ({_long_sql("l", "doc_path")}),
+p AS (SELECT a.category, a.score AS s0, b.score AS s1,
+             coalesce(a.score BETWEEN -2 AND 2 AND b.score BETWEEN -2 AND 2, false) AS cmp
+      FROM fa a JOIN la b ON a.doc_path = b.doc_path AND a.category = b.category),
+g AS (SELECT category, count(*) AS n_documents,
+             count(*) FILTER (WHERE cmp) AS n_compared,
+             count(*) FILTER (WHERE cmp AND s1 <> s0) AS n_changed,
+             count(*) FILTER (WHERE cmp AND s1 > s0) AS n_up,
+             count(*) FILTER (WHERE cmp AND s1 < s0) AS n_down,
+             count(*) FILTER (WHERE NOT cmp) AS n_skipped,
+             avg(abs(s1 - s0)) FILTER (WHERE cmp) AS mean_abs_delta
+      FROM p GROUP BY category),
+r AS (SELECT * FROM (VALUES {", ".join(f"({i}, '{c}')" for i, c in enumerate(CATEGORIES))}) t(pos, category))
+SELECT r.category,
+       coalesce(g.n_documents, 0)::BIGINT AS n_documents, coalesce(g.n_compared, 0)::BIGINT AS n_compared,
+       coalesce(g.n_changed, 0)::BIGINT AS n_changed, coalesce(g.n_up, 0)::BIGINT AS n_up,
+       coalesce(g.n_down, 0)::BIGINT AS n_down, coalesce(g.n_skipped, 0)::BIGINT AS n_skipped,
+       CASE WHEN g.n_compared > 0 THEN (g.n_compared - g.n_changed) / g.n_compared END AS share_unchanged,
+       g.mean_abs_delta
+FROM r LEFT JOIN g ON g.category = r.category
+"""
+
+
+def rescoring_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category, how often a rescoring keeps the first score, and by how much it moves.
+
+    A model that scores one document differently each time cannot be
+    trusted on any single run; this is its test-retest check, read from the
+    documents that were scored more than once.
+    """
+    return ops.rescoring_consistency(_scores(spark, base_dir, ["seq", "doc_path", *CATEGORIES]))
+
+
 DISTINCT_DOCUMENTS_SQL = """
 SELECT row_number() OVER (ORDER BY first_seq) AS position, doc_path, first_seq, n_rows
 FROM (SELECT doc_path, min(seq) AS first_seq, count(*) AS n_rows FROM score_rows GROUP BY doc_path)

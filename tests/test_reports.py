@@ -54,3 +54,39 @@ def test_current_and_first_scores(spark):
     changes = ops.rescoring_changes(scores).collect()
     assert {r.category for r in changes} == {"macro", "supply_chain", "production_quality", "competence", "demand",
                                              "pricing_power", "stability"}
+
+
+def test_rescoring_consistency(spark):
+    rows = [
+        # "a" is scored three times: only the first and the latest row count.
+        (0, "a", 1, -2, 0, 1, 1, 0, 2, 1),
+        (5, "a", 2, 2, 2, 2, 2, 2, 2, 2),
+        (9, "a", 1, -1, None, 1, 2, 7, 2, 0),
+        # "b": one off-scale first value and a null on both sides.
+        (1, "b", 3, 0, 0, 0, 0, 0, None, 0),
+        (7, "b", 1, 0, 0, 0, 0, 1, None, 0),
+        # "c" is scored once and is not counted.
+        (2, "c", -2, -2, -2, -2, -2, -2, -2, -2),
+    ]
+    got = {r.category: r for r in ops.rescoring_consistency(spark.createDataFrame(rows, SCORE_SCHEMA)).collect()}
+    assert list(got) == ["stability", "macro", "supply_chain", "production_quality", "competence", "demand",
+                         "pricing_power", "strategy_execution"]
+    assert all(r.n_documents == 2 for r in got.values())
+    macro = got["macro"]
+    assert (macro.n_compared, macro.n_changed, macro.n_skipped, macro.share_unchanged) == (1, 0, 1, 1.0)
+    assert (got["supply_chain"].n_up, got["supply_chain"].mean_abs_delta) == (1, 0.5)
+    assert (got["production_quality"].n_compared, got["production_quality"].n_skipped) == (1, 1)
+    pricing = got["pricing_power"]
+    assert (pricing.n_compared, pricing.n_up, pricing.n_skipped) == (1, 1, 1)
+    strategy = got["strategy_execution"]
+    assert (strategy.n_compared, strategy.n_skipped, strategy.share_unchanged) == (1, 1, 1.0)
+    stability = got["stability"]
+    assert (stability.n_compared, stability.n_down, stability.mean_abs_delta) == (2, 1, 0.5)
+    assert stability.share_unchanged == pytest.approx(0.5)
+
+
+def test_rescoring_consistency_without_rescoring(spark):
+    once = spark.createDataFrame(GOLDEN, SCORE_SCHEMA)
+    rows = ops.rescoring_consistency(once).collect()
+    assert len(rows) == 8
+    assert all(r.n_documents == 0 and r.share_unchanged is None and r.mean_abs_delta is None for r in rows)
