@@ -345,3 +345,64 @@ def segment_gaps(
         (-F.col("largest.neg_start")).alias("gap_end"),
         (-F.col("largest.neg_seq")).alias("next_seg_id"),
     )
+
+
+def call_stats(segments: DataFrame) -> DataFrame:
+    """Per call with text: duration_min and word_count, without building the text.
+
+    Words are counted per segment before the shuffle and summed per call,
+    which equals counting the stitched text since pieces join with white
+    space; only counts and offsets travel.
+    """
+    nonempty = drop_empty_segments(segments)
+    return nonempty.groupBy("call_id").agg(
+        (F.max("end_ts") / F.lit(60.0)).alias("duration_min"),
+        F.sum(word_count(F.col("text"))).cast("long").alias("word_count"),
+    )
+
+
+def call_health(
+    raw: DataFrame, docs: DataFrame, late_gap_seconds: float = 1800.0, folder: str = "transcripts", lang: str = "NO"
+) -> DataFrame:
+    """One row per call with the signals that its transcript may be poor.
+
+    n_segments and n_empty (null or '' text), n_late (segments after a
+    quiet spell of more than ``late_gap_seconds`` in arrival), n_gaps and
+    largest_gap_seconds (call time no segment covers), duration_min,
+    word_count and words_per_minute of the text, and has_document (the
+    call's document path exists, separators normalized).  Every input is
+    reduced to one row per call before the joins, and the audio payload is
+    never read.
+    """
+    from callscore.functions.text import normalize_path
+
+    segments = normalize_segments(raw)
+    text = F.col("text")
+    per_call = segments.groupBy("call_id").agg(
+        F.count(F.lit(1)).alias("n_segments"),
+        F.count_if(~has_text(text)).alias("n_empty"),
+        F.max(F.when(has_text(text), F.col("end_ts"))).alias("max_end"),
+        F.sum(F.when(has_text(text), word_count(text))).alias("words"),
+    )
+    late = late_segments(raw, late_gap_seconds).groupBy("call_id").agg(F.count(F.lit(1)).alias("n_late"))
+    gaps = segment_gaps(segments).select("call_id", "n_gaps", "largest_gap_seconds")
+    existing = docs.select(normalize_path(F.col("doc_path")).alias("doc_path")).distinct().withColumn("found", F.lit(True))
+    duration = F.col("max_end") / F.lit(60.0)
+    return (
+        per_call.join(late, "call_id", "left")
+        .join(gaps, "call_id", "left")
+        .withColumn("doc_path", call_document_path(F.col("call_id"), folder, lang))
+        .join(existing, "doc_path", "left")
+        .select(
+            "call_id",
+            F.col("n_segments").cast("long").alias("n_segments"),
+            F.col("n_empty").cast("long").alias("n_empty"),
+            F.coalesce(F.col("n_late"), F.lit(0)).cast("long").alias("n_late"),
+            "n_gaps",
+            "largest_gap_seconds",
+            duration.alias("duration_min"),
+            F.coalesce(F.col("words"), F.lit(0)).cast("long").alias("word_count"),
+            F.when(duration > 0, F.col("words") / duration).alias("words_per_minute"),
+            F.coalesce(F.col("found"), F.lit(False)).alias("has_document"),
+        )
+    )

@@ -218,6 +218,38 @@ def segment_gap_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.segment_gaps(segments)
 
 
+CALL_HEALTH_SQL = f"""
+WITH c AS (
+  SELECT file_id AS call_id, count(*) AS n_segments,
+         count(*) FILTER (WHERE transcription IS NULL OR transcription = '') AS n_empty,
+         max(coalesce(end_ts, start_ts, 0.0)) FILTER (WHERE transcription <> '') / 60.0 AS duration_min,
+         sum({WORD_COUNT_SQL.format(col="transcription")}) FILTER (WHERE transcription <> '') AS words
+  FROM speech_segments GROUP BY file_id
+),
+l AS (SELECT call_id, count(*) AS n_late FROM ({LATE_SEGMENTS_SQL}) GROUP BY call_id),
+g AS ({SEGMENT_GAP_PROFILE_SQL}),
+d AS (SELECT DISTINCT replace(doc_path, '\\', '/') AS p FROM transcript_docs)
+SELECT c.call_id, c.n_segments, c.n_empty, coalesce(l.n_late, 0)::BIGINT AS n_late, g.n_gaps, g.largest_gap_seconds,
+       c.duration_min, coalesce(c.words, 0)::BIGINT AS word_count,
+       CASE WHEN c.duration_min > 0 THEN c.words / c.duration_min END AS words_per_minute,
+       ('transcripts/transcript_NO_' || c.call_id || '.txt') IN (SELECT p FROM d) AS has_document
+FROM c LEFT JOIN l ON l.call_id = c.call_id LEFT JOIN g ON g.call_id = c.call_id
+"""
+
+
+def call_health(spark: SparkSession, base_dir: str, late_gap_minutes: float = 30.0) -> DataFrame:
+    """Per call, the signals that its transcript may be poor, in one row.
+
+    Empty and late segments, uncovered call time, speech rate and a missing
+    document each point at a different failure of the feed; seeing them
+    side by side tells which calls to re-fetch before they are translated
+    and scored.
+    """
+    raw = read_table(spark, base_dir, "speech_segments", ["seg_id", "file_id", "transcription", "start_ts", "end_ts", "arrived_at"])
+    docs = read_table(spark, base_dir, "transcript_docs", ["doc_path"])
+    return ops.call_health(raw, docs, late_gap_minutes * 60.0)
+
+
 READ_SEGMENT_SPLIT_SQL = """
 SELECT seg_id, config, split, file_id, transcription, start_ts, end_ts, arrived_at
 FROM speech_segments WHERE config = 'full' AND split = 'test'

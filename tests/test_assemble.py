@@ -192,3 +192,24 @@ def test_segment_gaps_brute_force(spark, bucket_seconds, per_group):
     assert got == _gap_profile_brute_force(rows)
     assert got["C"] == (1, 3.0, 4.0, 0, 0.0, 0.0, None, None, None)
     assert got["D"][6:] == (1.0, 6.0, 16)
+
+
+def test_call_stats_equal_stitched_counts(spark):
+    from conftest import data_dir
+
+    rows = GOLDEN + [
+        # Padded, multi-space, tab, no-break and ideographic space texts, and white space alone.
+        (9, "E", "  two  words ", 0.0, 3.0),
+        (10, "E", "tab\there", 3.0, None),
+        (11, "E", "nb sp　ideo", None, 1.0),
+        (12, "F", " \t\n", 0.0, 2.0),
+    ]
+    built = spark.createDataFrame(rows, SEG_SCHEMA)
+    raw = spark.read.parquet(data_dir("sf0.001") + "/speech_segments.parquet").select(
+        "seg_id", "file_id", "transcription", "start_ts", "end_ts"
+    )
+    for source in (built, raw):
+        segs = ops.normalize_segments(source)
+        want = {r.call_id: (round(r.duration_min, 9), r.word_count) for r in ops.assemble(segs).collect()}
+        got = {r.call_id: (round(r.duration_min, 9), r.word_count) for r in ops.call_stats(segs).collect()}
+        assert got == want
