@@ -19,7 +19,7 @@ STORAGE_CONF = "spark.callscore.storage"
 
 def build_session(
     master: str = "local[*]",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     app_name: str = "callscore",
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
@@ -29,11 +29,18 @@ def build_session(
     skew-join splitting guards against one call or document holding a large
     share of the rows, and the session time zone is UTC so that dates and
     hourly windows follow UTC.  The web UI stays off.
+
+    Shuffle partitions: ``shuffle_partitions`` when given.  Otherwise a local
+    session uses 8, and a cluster keeps the count it was configured with; a
+    cluster without one starts at four per executor core (at least 2000), so
+    that no reduce task outgrows its memory, and AQE merges the partitions
+    that come out small.  AQE can merge partitions but never split them, so
+    the start must be on the high side.
     """
+    local = master.startswith("local")
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -41,9 +48,17 @@ def build_session(
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions is None and local:
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if shuffle_partitions is None and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(max(2000, 4 * cores)))
+    return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
