@@ -172,18 +172,20 @@ def published_score_rows(spark: SparkSession) -> DataFrame:
 
 
 def write_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publishes every document as one named UTF-8 file; returns the files read back.
+    """Publishes every document as one UTF-8 file named by its base name.
 
     The files form a new version of the output folder, visible only once all
-    are written.  Read back, each file carries its path, its text and its size.
+    are written and their count and bytes are checked; a base name used by
+    two documents fails the job before anything is written.  Returns one
+    row per document: its path, the file name and the file's size in bytes.
     """
-    from callscore.sources.documents import read_document_files, write_documents as publish
+    from callscore.sources.documents import write_documents as publish
 
-    folder = publish(spark, _docs(spark, base_dir, ["doc_path", "text"]), table_path(spark, "document_files"))
-    return read_document_files(spark, folder, pattern="*", recursive=True, unify_newlines=False)
+    _, written = publish(spark, _docs(spark, base_dir, ["doc_path", "text"]), table_path(spark, "document_files"))
+    return written
 
 
-WRITE_DOCUMENTS_SQL = f"""
-SELECT {_NORM.format(c='doc_path')} AS doc_path, text, octet_length(encode(text)) AS n_bytes
-FROM transcript_docs WHERE text <> ''
+WRITE_DOCUMENTS_SQL = r"""
+SELECT doc_path, regexp_extract(doc_path, '([^/\\]*)$', 1) AS name, octet_length(encode(text)) AS bytes
+FROM transcript_docs
 """

@@ -31,26 +31,42 @@ FORMAT_NAME = "callscore_named_files"
 @dataclass
 class WrittenFiles(WriterCommitMessage):
     count: int
+    n_bytes: int
 
 
 class NamedFilesWriter(DataSourceWriter):
-    """Writes each row's ``text`` to ``<path>/<name>``, creating subfolders as needed."""
+    """Writes each row's ``text`` to ``<path>/<name>``.
+
+    ``commit`` runs once all tasks have succeeded and compares the files and
+    bytes the tasks report with the expected totals, when given; a mismatch
+    fails the write, so the version is never published.
+    """
 
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
+        self.expected = (
+            (int(options["expected_files"]), int(options["expected_bytes"])) if "expected_files" in options else None
+        )
 
     def write(self, iterator: Iterator) -> WrittenFiles:
         from pyarrow import fs
 
         filesystem, root = fs.FileSystem.from_uri(_uri(self.path))
+        filesystem.create_dir(root, recursive=True)
         count = 0
+        n_bytes = 0
         for row in iterator:
-            target = f"{root}/{row['name']}"
-            filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-            with filesystem.open_output_stream(target) as out:
-                out.write((row["text"] or "").encode("utf-8"))
+            data = (row["text"] or "").encode("utf-8")
+            with filesystem.open_output_stream(f"{root}/{row['name']}") as out:
+                out.write(data)
             count += 1
-        return WrittenFiles(count)
+            n_bytes += len(data)
+        return WrittenFiles(count, n_bytes)
+
+    def commit(self, messages: list[WrittenFiles]) -> None:
+        written = (sum(m.count for m in messages), sum(m.n_bytes for m in messages))
+        if self.expected is not None and written != self.expected:
+            raise RuntimeError(f"wrote {written[0]} files of {written[1]} bytes, expected {self.expected}")
 
 
 class NamedFilesSource(DataSource):
@@ -67,32 +83,57 @@ class NamedFilesSource(DataSource):
         return NamedFilesWriter(self.options)
 
 
-def _check_names(named: DataFrame) -> None:
-    bad = named.where(
-        F.col("name").isNull() | (F.col("name") == "") | F.col("name").startswith("/") | F.col("name").contains("..")
-    )
-    if not bad.isEmpty():
-        raise ValueError("document names must be non-empty relative paths")
-    repeated = named.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    if not repeated.isEmpty():
+def document_names(docs: DataFrame) -> DataFrame:
+    """doc_path, name (the part after the last '/' or '\\'), text and its UTF-8 bytes."""
+    name = F.regexp_extract(F.col("doc_path"), r"([^/\\]*)$", 1)
+    return docs.select("doc_path", name.alias("name"), "text", utf8_bytes(F.coalesce(F.col("text"), F.lit(""))).alias("bytes"))
+
+
+def _check_names(named: DataFrame) -> tuple[int, int]:
+    """Files and bytes to expect; raises when a name is unusable or taken twice.
+
+    One pass: names are counted per name (a shuffle of names and sizes
+    only), then totalled.
+    """
+    per_name = named.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
+    bad_name = (F.col("name") == "") | F.col("name").isin(".", "..")
+    totals = per_name.agg(
+        F.count_if(F.col("n") > 1).alias("repeated"),
+        F.count_if(bad_name).alias("bad"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("files"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"),
+    ).first()
+    if totals["bad"]:
+        raise ValueError("a document path has no file name")
+    if totals["repeated"]:
         raise ValueError("two documents would be written to the same file")
+    return int(totals["files"]), int(totals["bytes"])
 
 
-def write_documents(spark: SparkSession, docs: DataFrame, out_dir: str) -> str:
-    """Publishes (doc_path, text) rows as files named by their normalized path.
+def write_documents(spark: SparkSession, docs: DataFrame, out_dir: str) -> tuple[str, DataFrame]:
+    """Publishes (doc_path, text) rows as one file each, named by the path's base name.
 
-    Returns the folder of the new version.  The text is written as is: no
-    newline is added.
+    All files are written into a fresh version folder below ``out_dir``,
+    which becomes current only after every task succeeded and the written
+    file count and bytes match the documents; a repeated or empty name fails
+    the job before anything is written.  The text is written as is: no
+    newline is added, and an empty text gives an empty file.  Returns the
+    version folder and the rows doc_path, name, bytes.
     """
     ship_library()
     spark.dataSource.register(NamedFilesSource)
-    named = docs.select(normalize_path(F.col("doc_path")).alias("name"), F.col("text"))
-    _check_names(named)
+    named = document_names(docs)
+    files, n_bytes = _check_names(named)
 
     def write(frame: DataFrame, path: str) -> None:
-        frame.write.format(FORMAT_NAME).mode("append").option("path", path).save()
-
-    return VersionedTable(spark, "documents", root=out_dir).commit(named, write=write)
+        (
+            frame.select("name", "text").write.format(FORMAT_NAME).mode("append")
+            .option("path", path).option("expected_files", str(files)).option("expected_bytes", str(n_bytes))
+            .save()
+        )
+
+    folder = VersionedTable(spark, "documents", root=out_dir).commit(named, write=write)
+    return folder, named.select("doc_path", "name", F.col("bytes").cast("long").alias("bytes"))
 
 
 def current_documents_dir(spark: SparkSession, out_dir: str) -> str | None:
