@@ -121,9 +121,13 @@ PUBLISH_SCORE_CSV_SQL = f"SELECT {', '.join(_SCORE_COLS)} FROM score_rows"
 
 
 def publish_score_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The score table exported as the review tool's ';'-CSV, read back and checked."""
+    """The score table exported as the review tool's ';'-CSV, read back and checked.
+
+    Column headers are the Norwegian names of the rubric table.
+    """
     scores = read_table(spark, base_dir, "score_rows", _SCORE_COLS)
-    return csv_io.publish_score_csv(spark, scores, table_path(spark, "score_csv"))
+    headers = csv_io.rubric_csv_headers(read_table(spark, base_dir, "rubric_categories", ["category", "header_no"]))
+    return csv_io.publish_score_csv(spark, scores, table_path(spark, "score_csv"), headers=headers)
 
 
 EXPORT_REVIEW_LOG_CSV_SQL = """

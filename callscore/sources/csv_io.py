@@ -49,6 +49,29 @@ def score_csv_headers(drivers: tuple[str, ...] = DRIVERS) -> dict[str, str]:
     return headers
 
 
+def rubric_csv_headers(rubric: DataFrame, drivers: tuple[str, ...] = DRIVERS) -> dict[str, str]:
+    """English column name to CSV header, with the names from the rubric table.
+
+    The rubric table is configuration, one row per category, so collecting
+    its names is bounded.  Stability is written under its own score-file
+    header; a category missing from the table fails the export.
+    """
+    wanted = (*drivers, "stability")
+    rows = rubric.where(F.col("category").isin(*wanted)).select("category", "header_no").limit(4 * len(wanted)).collect()
+    names: dict[str, str] = {}
+    for row in rows:
+        if row["category"] in names:
+            raise ValueError(f"category {row['category']!r} appears twice in the rubric")
+        names[row["category"]] = row["header_no"]
+    missing = [c for c in wanted if not names.get(c)]
+    if missing:
+        raise ValueError(f"the rubric has no header for {missing}")
+    headers = {"doc_path": PATH_CSV_HEADER}
+    headers.update({d: names[d] for d in drivers})
+    headers["stability"] = STABILITY_CSV_HEADER
+    return headers
+
+
 def write_single_csv(spark: SparkSession, df: DataFrame, root: str, order_by: str, sep: str) -> str:
     """Publishes ``df`` in ``order_by`` order as one CSV file, the new current version below ``root``.
 

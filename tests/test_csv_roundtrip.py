@@ -39,3 +39,24 @@ def test_missing_files(spark):
 
     with pytest.raises(Exception):
         csv_io.read_score_csv(spark, missing)
+
+
+def test_score_csv_headers_follow_the_rubric_table(spark):
+    import pytest
+
+    from callscore.rubric import DRIVERS
+
+    rubric = [("stability", "Stabilitet")] + [(d, f"H_{d}") for d in DRIVERS]
+    headers = csv_io.rubric_csv_headers(spark.createDataFrame(rubric, "category string, header_no string"))
+    assert list(headers) == ["doc_path", *DRIVERS, "stability"]
+    assert headers["macro"] == "H_macro" and headers["stability"] == "Forretningsstabilitet"
+
+    schema = "seq long, doc_path string, " + ", ".join(f"{c} long" for c in (*DRIVERS, "stability"))
+    scores = spark.createDataFrame([(1, "a.txt", *range(7), 1)], schema)
+    root = tempfile.mkdtemp(prefix="csv-")
+    csv_io.publish_score_csv(spark, scores, root, headers=headers)
+    with open(next(__import__("glob").iglob(csv_io.current_csv(spark, root) + "/*.csv")), encoding="utf-8") as f:
+        assert f.readline().rstrip("\n") == ";".join(["Filnavn", *[f"H_{d}" for d in DRIVERS], "Forretningsstabilitet"])
+
+    with pytest.raises(ValueError, match="no header"):
+        csv_io.rubric_csv_headers(spark.createDataFrame(rubric[:-1], "category string, header_no string"))
