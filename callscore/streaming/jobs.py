@@ -285,9 +285,17 @@ def stream_ingest_submissions(spark: SparkSession, base_dir: str, close_open: bo
     logged_before = base_log.where(F.col("submission_id").isNotNull()).select("submission_id").distinct()
     out_cols = ["seq", "submission_id", "doc_path", "category", "model_score", "human_score", "comment"]
 
-    def _append_new(df: DataFrame, path: str) -> None:
+    def _append_new(df: DataFrame, path: str, low: int, high: int) -> None:
+        # Only rows of this batch's id range can repeat it; submission ids
+        # grow over time, so the range filter lets Parquet skip the row
+        # groups of earlier batches instead of reading the whole output.
         try:
-            seen = spark.read.parquet(path).select("submission_id").distinct()
+            seen = (
+                spark.read.parquet(path)
+                .select("submission_id")
+                .where(F.col("submission_id").between(low, high))
+                .distinct()
+            )
             df = df.join(seen, "submission_id", "left_anti")
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
@@ -298,14 +306,15 @@ def stream_ingest_submissions(spark: SparkSession, base_dir: str, close_open: bo
         # The batch is used by several actions; keep it so the stateful plan runs once.
         subs = batch.select("submission_id", F.explode("rows").alias("r")).select("submission_id", "r.*").persist()
         try:
-            if subs.isEmpty():
+            bounds = subs.agg(F.min("submission_id").alias("low"), F.max("submission_id").alias("high")).first()
+            if bounds is None or bounds["low"] is None:
                 return
             verdicts = rops.validate_submissions(subs, scores.select("doc_path"))
             fresh = subs.join(logged_before, "submission_id", "left_anti")
             paired = rops.pair_reviews(fresh, verdicts, scores)
             rows = rops.assign_log_seq(paired, base_log).select(*out_cols)
-            _append_new(rows, log_root)
-            _append_new(verdicts.where(~F.col("accepted")), quarantine_root)
+            _append_new(rows, log_root, bounds["low"], bounds["high"])
+            _append_new(verdicts.where(~F.col("accepted")), quarantine_root, bounds["low"], bounds["high"])
         finally:
             subs.unpersist()
 
