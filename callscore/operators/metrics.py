@@ -166,3 +166,36 @@ def review_throughput_daily(log: DataFrame) -> DataFrame:
         F.count_distinct("doc_path").cast("long").alias("n_documents"),
         F.avg((F.col("human_score") == F.col("model_score")).cast("double")).alias("agree_share"),
     )
+
+
+def agreement_by_model(log: DataFrame, scores: DataFrame) -> DataFrame:
+    """The agreement measures per scoring model, to compare models against reviewers.
+
+    A review answers the score the reviewer was shown: the document's first
+    score row, so its model_name names the model.  Documents without a
+    score row form the group with a null model_name.  Per model: n_pairs,
+    n_documents, precision, recall, accuracy, mean_abs_error and bias (mean
+    model minus human score).  The latest answers are at most eight per
+    document, so the join to the per-document model is free of hot keys.
+    """
+    first_model = scores.groupBy("doc_path").agg(F.min(F.struct("seq", "model_name")).alias("first"))
+    pairs = latest_pairs(log).join(
+        first_model.select("doc_path", F.col("first.model_name").alias("model_name")), "doc_path", "left"
+    )
+    by = ("model_name",)
+    class_scores = _class_scores(confusion(pairs, by), by)
+    extra = pairs.groupBy(*by).agg(
+        F.count_distinct("doc_path").cast("long").alias("n_documents"),
+        F.avg((F.col("model_score") - F.col("human_score")).cast("double")).alias("bias"),
+    )
+    n = F.col("s.n")
+    return class_scores.alias("s").join(extra.alias("e"), F.col("s.model_name").eqNullSafe(F.col("e.model_name"))).select(
+        F.col("s.model_name").alias("model_name"),
+        n.cast("long").alias("n_pairs"),
+        F.col("e.n_documents"),
+        (F.col("s.weighted") / n).alias("precision"),
+        (F.col("s.tp") / n).alias("recall"),
+        (F.col("s.tp") / n).alias("accuracy"),
+        (F.col("s.abs_error") / n).alias("mean_abs_error"),
+        F.col("e.bias"),
+    )

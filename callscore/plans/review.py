@@ -328,3 +328,36 @@ FROM s LEFT JOIN r USING (doc_path)
 def review_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours from each document's first score row to its first review."""
     return ops.review_turnaround(_scores(spark, base_dir, ["doc_path", "scored_at"]), _log(spark, base_dir, ["doc_path", "logged_at"]))
+
+
+AGREEMENT_BY_MODEL_SQL = f"""
+WITH {_LATEST_SQL},
+fm AS (SELECT doc_path, arg_min(model_name, seq) AS model_name FROM score_rows GROUP BY doc_path),
+p AS (SELECT l.doc_path, l.human_score, l.model_score, fm.model_name FROM latest l LEFT JOIN fm ON fm.doc_path = l.doc_path),
+sup AS (SELECT model_name, human_score AS c, count(*) AS s FROM p GROUP BY 1, 2),
+pred AS (SELECT model_name, model_score AS c, count(*) AS pr FROM p GROUP BY 1, 2),
+tp AS (SELECT model_name, human_score AS c, count(*) AS t FROM p WHERE human_score = model_score GROUP BY 1, 2),
+w AS (SELECT sup.model_name,
+             sum(CASE WHEN pred.pr > 0 THEN sup.s * coalesce(tp.t, 0) / pred.pr ELSE 0 END) AS wp,
+             sum(coalesce(tp.t, 0)) AS t, sum(sup.s) AS n
+      FROM sup
+      LEFT JOIN pred ON pred.model_name IS NOT DISTINCT FROM sup.model_name AND pred.c = sup.c
+      LEFT JOIN tp ON tp.model_name IS NOT DISTINCT FROM sup.model_name AND tp.c = sup.c
+      GROUP BY sup.model_name),
+e AS (SELECT model_name, count(DISTINCT doc_path) AS docs, avg(abs(human_score - model_score)) AS mae,
+             avg(model_score - human_score) AS bias
+      FROM p GROUP BY model_name)
+SELECT w.model_name, w.n::BIGINT AS n_pairs, e.docs::BIGINT AS n_documents, w.wp / w.n AS precision,
+       w.t / w.n AS recall, w.t / w.n AS accuracy, e.mae AS mean_abs_error, e.bias
+FROM w JOIN e ON e.model_name IS NOT DISTINCT FROM w.model_name
+"""
+
+
+def agreement_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agreement with reviewers per scoring model, to choose between models.
+
+    Each latest review is attributed to the model of the score row the
+    reviewer was shown, the document's first one.
+    """
+    log = _log(spark, base_dir, ["seq", "doc_path", "category", "model_score", "human_score", "comment"])
+    return mops.agreement_by_model(log, _scores(spark, base_dir, ["seq", "doc_path", "model_name"]))

@@ -102,3 +102,28 @@ def test_results_do_not_depend_on_partitioning(spark):
     base = mops.agreement_metrics(log).first()
     for n in (1, 3, 7):
         assert mops.agreement_metrics(log.repartition(n)).first() == base
+
+
+def test_agreement_by_model(spark):
+    log = spark.createDataFrame(
+        [
+            (1, "a", "macro", 1, 1, ""),
+            (2, "a", "demand", 2, 0, ""),
+            (3, "b", "macro", -1, -1, ""),
+            (4, "b", "macro", -1, 1, "revised"),
+            (5, "c", "macro", 0, 0, ""),
+        ],
+        LOG_SCHEMA,
+    )
+    scores = spark.createDataFrame(
+        [(10, "a", "m1"), (11, "b", "m2"), (12, "a", "m2")], "seq long, doc_path string, model_name string"
+    )
+    got = {r.model_name: r for r in mops.agreement_by_model(log, scores).collect()}
+    assert set(got) == {"m1", "m2", None}
+    m1 = got["m1"]
+    assert (m1.n_pairs, m1.n_documents, m1.accuracy, m1.mean_abs_error, m1.bias) == (2, 1, 0.5, 1.0, 1.0)
+    # Classes of m1: human 1 (support 1, tp 1, predicted 1) and human 0 (support 1, never predicted).
+    assert m1.precision == pytest.approx(0.5)
+    m2 = got["m2"]
+    assert (m2.n_pairs, m2.accuracy, m2.bias) == (1, 0.0, -2.0)
+    assert (got[None].n_pairs, got[None].accuracy) == (1, 1.0)
