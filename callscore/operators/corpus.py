@@ -21,6 +21,7 @@ from callscore.functions.text import (
     is_blank,
     normalize_path,
     utf8_bytes,
+    word_count,
 )
 from callscore.rubric import SCORING_TASKS
 
@@ -165,3 +166,57 @@ def dataset_manifest(docs: DataFrame) -> DataFrame:
     )
     digest = F.concat(F.lit("md5sum:"), F.col("n_files").cast("string"), F.lit(":"), F.col("hi").cast("string"), F.lit(":"), F.col("lo").cast("string"))
     return agg.select(digest.alias("digest"), "size_bytes", "n_files")
+
+
+def translation_coverage(
+    segments: DataFrame,
+    docs: DataFrame,
+    low: float = 0.5,
+    high: float = 2.0,
+    folder: str = "transcripts",
+    lang: str = "NO",
+) -> DataFrame:
+    """Each call's translated document measured against its source transcript by words.
+
+    A translation far shorter than its source was probably cut off, one far
+    longer probably carries extra text.  For every call with text:
+    call_id, doc_path, source_words (summed per segment, so no text is
+    shuffled), doc_words, word_ratio (doc over source) and status:
+    'no_document', 'empty' or 'failed' (as in ``failed_translations``),
+    'short' below ``low``, 'long' above ``high`` or when the source has
+    no words, else 'ok'; word_ratio is null for a source without words.  When several
+    stored documents share the call's path after separator normalization,
+    the one with the most words counts.
+    """
+    from callscore.operators.assemble import call_stats
+
+    calls = call_stats(segments).select(
+        "call_id", call_document_path(F.col("call_id"), folder, lang).alias("doc_path"), F.col("word_count").alias("source_words")
+    )
+    text = F.col("text")
+    measured = docs.select(
+        normalize_path(F.col("doc_path")).alias("doc_path"),
+        F.struct(
+            word_count(text).cast("long").alias("doc_words"),
+            F.col("doc_path").alias("stored_path"),
+            document_problem(text).alias("problem"),
+        ).alias("doc"),
+    )
+    chosen = measured.groupBy("doc_path").agg(F.max("doc").alias("doc"))
+    ratio = F.when(F.col("source_words") > 0, F.col("doc.doc_words") / F.col("source_words"))
+    status = (
+        F.when(F.col("doc").isNull(), F.lit("no_document"))
+        .when(F.col("doc.problem").isNotNull(), F.col("doc.problem"))
+        .when(F.col("source_words") == 0, F.lit("long"))
+        .when(ratio < F.lit(low), F.lit("short"))
+        .when(ratio > F.lit(high), F.lit("long"))
+        .otherwise(F.lit("ok"))
+    )
+    return calls.join(chosen, "doc_path", "left").select(
+        "call_id",
+        "doc_path",
+        F.col("source_words").cast("long").alias("source_words"),
+        F.col("doc.doc_words").alias("doc_words"),
+        ratio.alias("word_ratio"),
+        status.alias("status"),
+    )

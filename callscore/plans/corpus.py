@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callscore.operators import corpus as ops
 from callscore.operators.scores import run_metrics
+from callscore.plans.assembly import WORD_COUNT_SQL
 from callscore.rubric import DRIVERS
 from callscore.session import table_path
 from callscore.sources import csv_io
@@ -193,3 +194,43 @@ WRITE_DOCUMENTS_SQL = r"""
 SELECT doc_path, regexp_extract(doc_path, '([^/\\]*)$', 1) AS name, octet_length(encode(text)) AS bytes
 FROM transcript_docs
 """
+
+
+_TEXT_WORDS_SQL = WORD_COUNT_SQL.format(col="text")
+_DOC_PROBLEM_SQL = (
+    r"CASE WHEN NOT regexp_matches(body, '[^\s\p{Z}\x0b\x1c-\x1f\x{85}]') THEN 'empty' "
+    f"WHEN starts_with(regexp_replace(body, '^{_WS_CLASS}*', ''), 'TRANSLATION FAILED:') THEN 'failed' END"
+)
+
+TRANSLATION_COVERAGE_SQL = f"""
+WITH seg AS (SELECT file_id AS call_id, transcription AS text FROM speech_segments WHERE transcription <> ''),
+s AS (SELECT call_id, 'transcripts/transcript_NO_' || call_id || '.txt' AS doc_path,
+             CAST(sum({_TEXT_WORDS_SQL}) AS BIGINT) AS source_words
+      FROM seg GROUP BY call_id),
+b AS (SELECT doc_path AS stored_path, {_NORM.format(c='doc_path')} AS k, text,
+             regexp_replace(text, '^\\x{{feff}}', '') AS body FROM transcript_docs),
+m AS (SELECT k, stored_path, CAST({_TEXT_WORDS_SQL} AS BIGINT) AS doc_words, {_DOC_PROBLEM_SQL} AS problem FROM b),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY doc_words DESC, stored_path DESC) AS rn FROM m)
+      WHERE rn = 1),
+j AS (SELECT s.call_id, s.doc_path, s.source_words, d.doc_words, d.problem, d.k IS NOT NULL AS found,
+             CASE WHEN s.source_words > 0 THEN d.doc_words / s.source_words END AS word_ratio
+      FROM s LEFT JOIN d ON d.k = s.doc_path)
+SELECT call_id, doc_path, source_words, doc_words, word_ratio,
+       CASE WHEN NOT found THEN 'no_document' WHEN problem IS NOT NULL THEN problem
+            WHEN source_words = 0 THEN 'long' WHEN word_ratio < 0.5 THEN 'short' WHEN word_ratio > 2.0 THEN 'long'
+            ELSE 'ok' END AS status
+FROM j
+"""
+
+
+def translation_coverage(spark: SparkSession, base_dir: str, low: float = 0.5, high: float = 2.0) -> DataFrame:
+    """Each call's translated document against its source transcript, by word count.
+
+    A translation much shorter than its source was likely cut off by the
+    model, one much longer likely carries added text; both should be redone
+    before scoring, as should missing and failed translations.
+    """
+    from callscore.operators.assemble import normalize_segments
+
+    segments = normalize_segments(read_table(spark, base_dir, "speech_segments", ["seg_id", "file_id", "transcription"]))
+    return ops.translation_coverage(segments, _docs(spark, base_dir, ["doc_path", "text"]), low, high)
