@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscore.operators.ordering import number_rows
+from callscore.session import checkpoint_dir
 from callscore.sources.store import VersionedTable
 from callscore.rubric import DRIVERS, NORWEGIAN_NAMES, PATH_CSV_HEADER, REVIEW_CSV_HEADERS, STABILITY_CSV_HEADER
 
@@ -76,13 +77,18 @@ def write_single_csv(spark: SparkSession, df: DataFrame, root: str, order_by: st
     """Publishes ``df`` in ``order_by`` order as one CSV file, the new current version below ``root``.
 
     The file is written into a fresh folder and becomes current only once
-    complete; the previous export stays in its own folder.  Returns the
-    folder holding the file.
+    complete; the previous export stays in its own folder.  Rows are sorted
+    by all executors and checkpointed range by range, so the single task
+    that writes the file does no sorting.  Returns the folder holding the
+    file.
     """
 
     def write(frame: DataFrame, path: str) -> None:
-        ordered = frame.orderBy(order_by).drop(order_by).coalesce(1)
-        ordered.write.mode("errorifexists").options(**WRITE_OPTIONS).option("sep", sep).csv(path)
+        # Sort in parallel and keep the sorted ranges, in order, in the shared
+        # checkpoint folder; the one writing task then only streams them out.
+        checkpoint_dir(spark)
+        ordered = frame.orderBy(order_by).checkpoint(eager=True)
+        ordered.drop(order_by).coalesce(1).write.mode("errorifexists").options(**WRITE_OPTIONS).option("sep", sep).csv(path)
 
     return VersionedTable(spark, "csv", root=root).commit(df, write=write)
 
