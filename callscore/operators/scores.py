@@ -267,6 +267,35 @@ def stability_distribution(scores: DataFrame, column: str = "stability", low: in
     return per_bin.select("score", "n_documents", share.alias("share"))
 
 
+def category_distribution(
+    scores: DataFrame, categories: tuple[str, ...] = CATEGORIES, low: int = SCALE_MIN, high: int = SCALE_MAX
+) -> DataFrame:
+    """Rows per category and score over the fixed scale, empty bins kept.
+
+    category, score, n_rows and share (of the category's on-scale values;
+    0 when it has none).  Null and off-scale values are left out.  All bins
+    of all categories are counters of one global aggregate, which combines
+    on the map side; the result is categories x scale rows.
+    """
+    levels = range(low, high + 1)
+    counters = [F.count_if(F.col(c) == F.lit(k)).alias(f"{c}__{i}") for c in categories for i, k in enumerate(levels)]
+    totals = scores.agg(*counters)
+    cells = []
+    for c in categories:
+        total = sum((F.col(f"{c}__{i}") for i, _ in enumerate(levels)), F.lit(0))
+        for i, k in enumerate(levels):
+            n = F.col(f"{c}__{i}")
+            cells.append(
+                F.struct(
+                    F.lit(c).alias("category"),
+                    F.lit(k).cast("long").alias("score"),
+                    n.cast("long").alias("n_rows"),
+                    F.when(total > 0, n / total).otherwise(F.lit(0.0)).alias("share"),
+                )
+            )
+    return totals.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
+
+
 def run_metrics(scores: DataFrame, drivers: tuple[str, ...] = DRIVERS) -> DataFrame:
     """Metric rows of a scoring run: n_documents and mean_<column>, plus model names."""
     names = ("stability", *drivers)

@@ -68,6 +68,27 @@ FROM j
 """
 
 
+CATEGORY_DISTRIBUTION_SQL = f"""
+WITH l AS ({" UNION ALL ".join(f"SELECT '{c}' AS category, {c} AS score FROM score_rows" for c in CATEGORIES)}),
+cats AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in CATEGORIES)}) AS t(category)),
+grid AS (SELECT category, range AS score FROM cats, range(-2, 3)),
+c AS (SELECT category, score, count(*) AS n FROM l WHERE score BETWEEN -2 AND 2 GROUP BY 1, 2),
+j AS (SELECT grid.category, grid.score, coalesce(c.n, 0) AS n FROM grid LEFT JOIN c USING (category, score))
+SELECT category, score::BIGINT AS score, n::BIGINT AS n_rows,
+       CASE WHEN sum(n) OVER (PARTITION BY category) > 0 THEN n / sum(n) OVER (PARTITION BY category) ELSE 0.0 END AS share
+FROM j
+"""
+
+
+def category_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score rows per category and score -2..+2, empty bins kept.
+
+    The stability histogram extended to every driver: how the model spreads
+    its scores per category shows a driver it always scores the same way.
+    """
+    return ops.category_distribution(_scores(spark, base_dir, list(CATEGORIES)))
+
+
 def stability_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents per stability score -2..+2, empty bins kept."""
     return ops.stability_distribution(_scores(spark, base_dir, ["stability"]))

@@ -90,3 +90,22 @@ def test_rescoring_consistency_without_rescoring(spark):
     rows = ops.rescoring_consistency(once).collect()
     assert len(rows) == 8
     assert all(r.n_documents == 0 and r.share_unchanged is None and r.mean_abs_delta is None for r in rows)
+
+
+def test_category_distribution(spark):
+    rows = GOLDEN + [(4, "e", None, 3, -2, 0, 0, 0, 0, None)]
+    dist = ops.category_distribution(spark.createDataFrame(rows, SCORE_SCHEMA))
+    got = {(r.category, r.score): (r.n_rows, r.share) for r in dist.collect()}
+    assert len(got) == 40
+    assert got[("stability", 1)] == (2, pytest.approx(2 / 3))
+    assert got[("stability", -1)] == (1, pytest.approx(1 / 3))
+    assert got[("stability", 2)] == (0, 0.0)
+    # macro: 1, -1, -2, 0 and a null; supply_chain: -2, -1, -1, 0 and an off-scale 3.
+    assert [got[("macro", k)][0] for k in range(-2, 3)] == [1, 1, 1, 1, 0]
+    assert [got[("supply_chain", k)][0] for k in range(-2, 3)] == [1, 2, 1, 0, 0]
+    assert got[("supply_chain", -1)][1] == pytest.approx(0.5)
+
+
+def test_category_distribution_of_empty_table(spark):
+    rows = ops.category_distribution(spark.createDataFrame([], SCORE_SCHEMA)).collect()
+    assert len(rows) == 40 and all(r.n_rows == 0 and r.share == 0.0 for r in rows)
