@@ -1,9 +1,13 @@
 """Documents as named UTF-8 text files.
 
-Writing: every executor writes its documents straight into a new version
-folder of the output, through a Python data source; the version becomes the
-current one only after every task has succeeded, so readers never see a
-half-written corpus and the previous version stays intact.  Files are
+Writing: each document becomes one file named by the base name of its path.
+Names are checked first (none empty, none taken twice) in one distributed
+pass that also counts the expected files and bytes.  Every executor then
+writes its documents straight into a new version folder of the output,
+through a Python data source whose driver-side commit compares the files and
+bytes the tasks wrote with those totals; the version becomes the current one
+only after that, so readers never see a half-written corpus and the
+previous version stays intact.  Files are
 written through PyArrow's file system layer, so the output may live on any
 file system the cluster shares (HDFS, S3, a mounted volume).
 
