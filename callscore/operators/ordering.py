@@ -55,3 +55,33 @@ def number_rows(
         .withColumn(name, (F.col(offset) + F.row_number().over(inner)).cast("long"))
         .drop(bucket, offset)
     )
+
+
+def running_sums(
+    df: DataFrame, key: str, columns: Sequence[str], suffix: str = "_to_date", width: int | None = None
+) -> DataFrame:
+    """Adds ``<column><suffix>``: the sum of ``column`` over all rows with key up to this row's.
+
+    ``key`` must be an integer column, unique per row.  As in
+    ``number_rows``, sums run inside buckets of ``width`` consecutive keys
+    in parallel, and each bucket adds the totals of all earlier buckets from
+    a table with one row per bucket; the width defaults to the square root
+    of the key range.
+    """
+    bucket = "__bucket"
+    if width is None:
+        span = F.max(F.col(key)) - F.min(F.col(key)) + F.lit(1)
+        step = df.agg(F.coalesce(F.greatest(F.lit(1), F.ceil(F.sqrt(span))), F.lit(1)).cast("long")).scalar()
+    else:
+        step = F.lit(width)
+    tagged = df.withColumn(bucket, F.floor(F.col(key) / step))
+    totals = tagged.groupBy(bucket).agg(*[F.sum(c).alias(f"__total_{i}") for i, c in enumerate(columns)])
+    earlier = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        bucket, *[F.coalesce(F.sum(f"__total_{i}").over(earlier), F.lit(0)).alias(f"__offset_{i}") for i in range(len(columns))]
+    )
+    inner = Window.partitionBy(bucket).orderBy(F.col(key).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = tagged.join(offsets, bucket)
+    for i, c in enumerate(columns):
+        out = out.withColumn(f"{c}{suffix}", F.col(f"__offset_{i}") + F.sum(c).over(inner))
+    return out.drop(bucket, *[f"__offset_{i}" for i in range(len(columns))])

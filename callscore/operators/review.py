@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscore.functions.labels import file_label
-from callscore.functions.text import base_name, is_blank, normalize_path
-from callscore.operators.ordering import number_rows
+from callscore.functions.text import base_name, is_blank, normalize_path, utc_date
+from callscore.operators.ordering import number_rows, running_sums
 from callscore.rubric import CATEGORIES, DOCUMENT_DIR
 
 LOG_COLUMNS = ("seq", "submission_id", "doc_path", "category", "model_score", "human_score", "comment", "logged_at")
@@ -236,3 +236,40 @@ def review_turnaround(scores: DataFrame, log: DataFrame) -> DataFrame:
     return scored.join(reviewed, "doc_path", "left").select(
         "doc_path", "first_scored_at", "first_reviewed_at", hours.alias("hours_to_review")
     )
+
+
+def review_backlog_daily(scores: DataFrame, log: DataFrame) -> DataFrame:
+    """Per UTC day: documents that entered and left the review backlog, and its size.
+
+    A scored document enters on the day of its first score row and leaves on
+    the day of its first review, or on its entry day when it was reviewed
+    before it was scored.  Review rows of unscored paths are ignored.  Days
+    on which nothing entered or left have no row; the backlog carries over.
+    """
+    entered = scores.groupBy("doc_path").agg(F.min("scored_at").alias("scored_at")).select(
+        "doc_path", utc_date(F.col("scored_at")).alias("entered")
+    )
+    reviewed = log.groupBy("doc_path").agg(F.min("logged_at").alias("logged_at"))
+    first_review = utc_date(F.col("logged_at"))
+    # greatest() skips nulls, so an unreviewed document must stay null here.
+    left = F.when(first_review.isNotNull(), F.greatest(F.col("entered"), first_review))
+    docs = entered.join(reviewed, "doc_path", "left").select("entered", left.alias("left"))
+    moves = docs.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("entered").alias("day"), F.lit(1).alias("n_in"), F.lit(0).alias("n_out")),
+                F.struct(F.col("left").alias("day"), F.lit(0).alias("n_in"), F.lit(1).alias("n_out")),
+            )
+        ).alias("m")
+    ).where(F.col("m.day").isNotNull())
+    per_day = moves.groupBy(F.col("m.day").alias("day")).agg(
+        F.sum("m.n_in").cast("long").alias("n_scored"), F.sum("m.n_out").cast("long").alias("n_reviewed")
+    )
+    keyed = per_day.withColumn("day_no", F.datediff(F.col("day"), F.lit("1970-01-01").cast("date")))
+    totals = running_sums(keyed, "day_no", ["n_scored", "n_reviewed"])
+    return totals.select(
+        "day",
+        "n_scored",
+        "n_reviewed",
+        (F.col("n_scored_to_date") - F.col("n_reviewed_to_date")).cast("long").alias("backlog"),
+    )

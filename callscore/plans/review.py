@@ -361,3 +361,28 @@ def agreement_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     log = _log(spark, base_dir, ["seq", "doc_path", "category", "model_score", "human_score", "comment"])
     return mops.agreement_by_model(log, _scores(spark, base_dir, ["seq", "doc_path", "model_name"]))
+
+
+REVIEW_BACKLOG_DAILY_SQL = """
+WITH e AS (SELECT doc_path, CAST(timezone('UTC', min(scored_at)) AS DATE) AS entered FROM score_rows GROUP BY 1),
+r AS (SELECT doc_path, CAST(timezone('UTC', min(logged_at)) AS DATE) AS reviewed FROM review_log GROUP BY 1),
+d AS (SELECT e.entered, CASE WHEN r.reviewed IS NOT NULL THEN greatest(e.entered, r.reviewed) END AS left_day
+      FROM e LEFT JOIN r USING (doc_path)),
+m AS (SELECT entered AS day, 1 AS n_in, 0 AS n_out FROM d
+      UNION ALL SELECT left_day AS day, 0 AS n_in, 1 AS n_out FROM d WHERE left_day IS NOT NULL),
+p AS (SELECT day, sum(n_in)::BIGINT AS n_scored, sum(n_out)::BIGINT AS n_reviewed FROM m GROUP BY day)
+SELECT day, n_scored, n_reviewed,
+       (sum(n_scored) OVER w - sum(n_reviewed) OVER w)::BIGINT AS backlog
+FROM p WINDOW w AS (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def review_backlog_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, scored documents entering and leaving the review queue, and the queue's size.
+
+    Reviewers fall behind when documents are scored faster than reviewed;
+    the daily backlog shows when, and by how much, to plan their capacity.
+    """
+    return ops.review_backlog_daily(
+        _scores(spark, base_dir, ["doc_path", "scored_at"]), _log(spark, base_dir, ["doc_path", "logged_at"])
+    )

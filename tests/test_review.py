@@ -53,3 +53,27 @@ def test_validate_submissions_reasons(spark):
     scores = spark.createDataFrame([("a",)], "doc_path string")
     got = {r.submission_id: r.reason for r in ops.validate_submissions(subs, scores).collect()}
     assert got == {1: "blank_comment", 2: "bad_category", 3: "bad_score", 4: "unscored", 5: None}
+
+
+def test_review_backlog_daily(spark):
+    import datetime as dt
+
+    from callscore.operators import review as rops
+
+    def day(d, h=12):
+        return dt.datetime(2026, 2, d, h, 0)
+
+    scores = spark.createDataFrame(
+        [("a", day(1)), ("a", day(5)), ("b", day(1)), ("c", day(2)), ("d", day(3))],
+        "doc_path string, scored_at timestamp",
+    )
+    log = spark.createDataFrame(
+        [("a", day(3)), ("a", day(4)), ("c", day(1)), ("d", day(3, 20)), ("x", day(2))],
+        "doc_path string, logged_at timestamp",
+    )
+    got = [tuple(r) for r in rops.review_backlog_daily(scores, log).orderBy("day").collect()]
+    assert got == [
+        (dt.date(2026, 2, 1), 2, 0, 2),
+        (dt.date(2026, 2, 2), 1, 1, 2),
+        (dt.date(2026, 2, 3), 1, 2, 1),
+    ]
