@@ -325,3 +325,43 @@ def score_drift_weekly(scores: DataFrame, drivers: tuple[str, ...] = DRIVERS) ->
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         *_means(scores, ("stability", *drivers)),
     )
+
+
+def scores_by_document_length(
+    scores: DataFrame, docs: DataFrame, edges: tuple[int, ...] = (1000, 5000, 20000)
+) -> DataFrame:
+    """Score rows grouped by the word count of the document they scored.
+
+    Bands are '<e1', 'e1-(e2-1)', ... and 'eN+' by the document's words,
+    plus 'no_document' for paths without a stored document (paths compare
+    with '\\' turned into '/'; of several documents on one path the longest
+    counts).  Per band: band_order, n_rows, n_documents, mean_words and the
+    mean of stability and each driver (non-null values, off-scale
+    included).  Words are counted per document before the join, so no text
+    is shuffled.
+    """
+    from callscore.functions.text import normalize_path, word_count
+
+    if list(edges) != sorted(set(edges)) or not edges or edges[0] <= 0:
+        raise ValueError("edges must be increasing positive word counts")
+    lengths = docs.select(normalize_path(F.col("doc_path")).alias("key"), word_count(F.col("text")).alias("words"))
+    lengths = lengths.groupBy("key").agg(F.max("words").alias("words"))
+    keyed = scores.withColumn("key", normalize_path(F.col("doc_path")))
+    joined = keyed.join(lengths, "key", "left")
+    words = F.col("words")
+    labels = [f"<{edges[0]}"] + [f"{lo}-{hi - 1}" for lo, hi in zip(edges, edges[1:])] + [f"{edges[-1]}+"]
+    band_order = F.when(words.isNull(), F.lit(len(labels)))
+    for i, edge in enumerate(edges):
+        band_order = band_order.when(words < F.lit(edge), F.lit(i))
+    band_order = band_order.otherwise(F.lit(len(edges)))
+    band = F.element_at(F.array(*[F.lit(x) for x in (*labels, "no_document")]), band_order + 1)
+    return (
+        joined.groupBy(band_order.cast("long").alias("band_order"), band.alias("band"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("n_rows"),
+            F.count_distinct("doc_path").cast("long").alias("n_documents"),
+            F.avg(words.cast("double")).alias("mean_words"),
+            *_means(joined, CATEGORIES),
+        )
+        .select("band", "band_order", "n_rows", "n_documents", "mean_words", *[f"mean_{c}" for c in CATEGORIES])
+    )

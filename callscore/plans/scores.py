@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscore.operators import scores as ops
+from callscore.plans.assembly import WORD_COUNT_SQL
 from callscore.rubric import CATEGORIES, DRIVERS
 from callscore.session import source_tag
 from callscore.sources.store import VersionedTable
@@ -267,3 +268,29 @@ FROM score_rows GROUP BY 1, 2
 def score_drift_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly means of every score column per model, to watch for drift."""
     return ops.score_drift_weekly(_scores(spark, base_dir, ["scored_at", "model_name", "stability", *DRIVERS]))
+
+
+SCORES_BY_DOCUMENT_LENGTH_SQL = f"""
+WITH l AS (SELECT replace(doc_path, '\\', '/') AS key, max({WORD_COUNT_SQL.format(col="text")}) AS words
+           FROM transcript_docs GROUP BY 1),
+j AS (SELECT s.*, l.words,
+             CASE WHEN l.words IS NULL THEN 4 WHEN l.words < 1000 THEN 0 WHEN l.words < 5000 THEN 1
+                  WHEN l.words < 20000 THEN 2 ELSE 3 END AS band_order
+      FROM score_rows s LEFT JOIN l ON l.key = replace(s.doc_path, '\\', '/'))
+SELECT (['<1000', '1000-4999', '5000-19999', '20000+', 'no_document'])[band_order + 1] AS band,
+       band_order::BIGINT AS band_order, count(*)::BIGINT AS n_rows, count(DISTINCT doc_path)::BIGINT AS n_documents,
+       avg(words) AS mean_words, {", ".join(f"avg({c}) AS mean_{c}" for c in CATEGORIES)}
+FROM j GROUP BY band_order
+"""
+
+
+def scores_by_document_length(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean scores per band of document length in words.
+
+    A model that rates long transcripts systematically higher or lower than
+    short ones is measuring length, not the business; this shows whether it
+    does.
+    """
+    return ops.scores_by_document_length(
+        _scores(spark, base_dir, ["doc_path", *CATEGORIES]), read_table(spark, base_dir, "transcript_docs", ["doc_path", "text"])
+    )

@@ -109,3 +109,23 @@ def test_category_distribution(spark):
 def test_category_distribution_of_empty_table(spark):
     rows = ops.category_distribution(spark.createDataFrame([], SCORE_SCHEMA)).collect()
     assert len(rows) == 40 and all(r.n_rows == 0 and r.share == 0.0 for r in rows)
+
+
+def test_scores_by_document_length(spark):
+    rows = [
+        (0, "t/a.txt", 1, 1, 1, 1, 1, 1, 1, 2),
+        (1, "t\\b.txt", -1, 0, 0, 0, 0, 0, 0, -2),
+        (2, "t/c.txt", 0, 0, 0, 0, 0, 0, 0, 7),
+        (3, "t/a.txt", 1, 1, 1, 1, 1, 1, 1, None),
+    ]
+    # Invented documents: two words, five words, and none stored for c.
+    docs = spark.createDataFrame(
+        [("t/a.txt", "to ord"), ("t/b.txt", "en to tre fire fem")], "doc_path string, text string"
+    )
+    bands = ops.scores_by_document_length(spark.createDataFrame(rows, SCORE_SCHEMA), docs, (3, 5))
+    got = {r.band: r for r in bands.collect()}
+    assert set(got) == {"<3", "5+", "no_document"}
+    short = got["<3"]
+    assert (short.band_order, short.n_rows, short.n_documents, short.mean_words, short.mean_stability) == (0, 2, 1, 2.0, 2.0)
+    assert (got["5+"].band_order, got["5+"].mean_macro) == (2, -1.0)
+    assert (got["no_document"].band_order, got["no_document"].mean_words, got["no_document"].mean_stability) == (3, None, 7.0)
