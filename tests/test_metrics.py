@@ -105,6 +105,7 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 
 def test_agreement_by_model(spark):
+    # Made-up review rows and score rows for the test.
     log = spark.createDataFrame(
         [
             (1, "a", "macro", 1, 1, ""),
