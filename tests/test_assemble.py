@@ -213,3 +213,32 @@ def test_call_stats_equal_stitched_counts(spark):
         want = {r.call_id: (round(r.duration_min, 9), r.word_count) for r in ops.assemble(segs).collect()}
         got = {r.call_id: (round(r.duration_min, 9), r.word_count) for r in ops.call_stats(segs).collect()}
         assert got == want
+
+
+@pytest.mark.parametrize("bucket_seconds,per_group", [(300.0, 1024), (7.0, 3), (2.5, 1), (50.0, 2)])
+def test_segment_gaps_random(spark, bucket_seconds, per_group):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for seg_id in range(400):
+        start = round(rng.uniform(0, 600), 1) if rng.random() > 0.03 else None
+        length = rng.choice([0.0, 0.5, 2.0, 5.0, 30.0, -1.0])
+        end = None if start is None or rng.random() < 0.05 else round(start + length, 1)
+        rows.append((seg_id, f"call{rng.randint(0, 5)}", "t", start, end))
+    segs = ops.normalize_segments(spark.createDataFrame(rows, SEG_SCHEMA))
+    got = {
+        r.call_id: (
+            r.n_segments,
+            r.first_start,
+            r.last_end,
+            r.n_gaps,
+            round(r.total_gap_seconds, 6),
+            round(r.largest_gap_seconds, 6),
+            r.gap_start,
+            r.gap_end,
+            r.next_seg_id,
+        )
+        for r in ops.segment_gaps(segs, bucket_seconds, per_group).collect()
+    }
+    assert got == _gap_profile_brute_force(rows)
