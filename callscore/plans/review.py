@@ -303,7 +303,13 @@ def ingest_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     rows, verdicts = _accepted_rows(spark, base_dir)
     tag = source_tag(base_dir)
     VersionedTable(spark, f"review_quarantine-{tag}").commit(verdicts.where(~F.col("accepted")))
-    append_review_rows(spark, rows.withColumn("logged_at", F.current_timestamp()), root=table_path(spark, f"review_log-{tag}"))
+    bounds = read_table(spark, base_dir, "review_submissions", ["submission_id"]).agg(
+        F.min("submission_id").alias("low"), F.max("submission_id").alias("high")
+    ).first()
+    id_range = (bounds["low"], bounds["high"]) if bounds["low"] is not None else None
+    append_review_rows(
+        spark, rows.withColumn("logged_at", F.current_timestamp()), root=table_path(spark, f"review_log-{tag}"), id_range=id_range
+    )
     return rows
 
 

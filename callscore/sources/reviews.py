@@ -29,17 +29,25 @@ def read_review_log(spark: SparkSession, schema: StructType, root: str | None =
     return stored if stored is not None else _empty(spark, schema)
 
 
-def append_review_rows(spark: SparkSession, rows: DataFrame, root: str | None = None) -> DataFrame:
+def append_review_rows(
+    spark: SparkSession, rows: DataFrame, root: str | None = None, id_range: tuple[int, int] | None = None
+) -> DataFrame:
     """Appends rows of submissions the stored log does not hold yet.
 
     A rerun after a stop finds its submissions already logged and adds
-    nothing, so every submission is appended at most once.
+    nothing, so every submission is appended at most once.  ``id_range``
+    (lowest, highest submission id of ``rows``) limits that check to the
+    log's rows in the range, which Parquet statistics find without reading
+    the rest of the log.
     """
     store = review_log_store(spark, root)
     path = store.latest_path()
     if path is None:
         path = store.commit(rows.limit(0))
-    logged = spark.read.parquet(path).where(F.col("submission_id").isNotNull()).select("submission_id").distinct()
+    logged = spark.read.parquet(path).where(F.col("submission_id").isNotNull())
+    if id_range is not None:
+        logged = logged.where(F.col("submission_id").between(*id_range))
+    logged = logged.select("submission_id").distinct()
     new = rows.join(logged, "submission_id", "left_anti").select(*rows.columns)
     new.write.mode("append").parquet(path)
     return spark.read.parquet(path)

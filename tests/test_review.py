@@ -77,3 +77,18 @@ def test_review_backlog_daily(spark):
         (dt.date(2026, 2, 2), 1, 1, 2),
         (dt.date(2026, 2, 3), 1, 2, 1),
     ]
+
+
+def test_append_review_rows_once_per_submission(spark, tmp_path):
+    from callscore.sources.reviews import append_review_rows
+
+    schema = "seq long, submission_id long, doc_path string, category string, human_score long"
+    # Made-up log rows for the test.
+    first = spark.createDataFrame([(1, 10, "a", "macro", 1), (2, 11, "b", "macro", 0)], schema)
+    root = str(tmp_path / "log")
+    append_review_rows(spark, first, root=root)
+    again = append_review_rows(spark, first, root=root)
+    assert sorted(r.submission_id for r in again.collect()) == [10, 11]
+    mixed = spark.createDataFrame([(2, 11, "b", "macro", 0), (3, 12, "c", "macro", -1)], schema)
+    log = append_review_rows(spark, mixed, root=root, id_range=(11, 12))
+    assert sorted(r.submission_id for r in log.collect()) == [10, 11, 12]
