@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callscore.functions.text import call_document_path, has_text, word_count
+from callscore.functions.text import base_name, call_document_path, has_text, normalize_path, word_count
 
 SEGMENT_COLUMNS = ("seq", "call_id", "text", "start_ts", "end_ts")
 DEFAULT_BUCKET_SECONDS = 300.0
@@ -176,8 +176,6 @@ def ingest_summary(raw: DataFrame) -> DataFrame:
 
 def name_documents(raw: DataFrame, docs: DataFrame, folder: str = "transcripts", lang: str = "NO") -> DataFrame:
     """Each call's document path and base name, and whether that document exists."""
-    from callscore.functions.text import base_name, normalize_path
-
     calls = raw.select(F.col("file_id").alias("call_id")).distinct()
     existing = docs.select(normalize_path(F.col("doc_path")).alias("doc_path")).distinct().withColumn("exists", F.lit(True))
     named = calls.withColumn("doc_path", call_document_path(F.col("call_id"), folder, lang))
@@ -374,8 +372,6 @@ def call_health(
     reduced to one row per call before the joins, and the audio payload is
     never read.
     """
-    from callscore.functions.text import normalize_path
-
     segments = normalize_segments(raw)
     text = F.col("text")
     per_call = segments.groupBy("call_id").agg(
