@@ -364,3 +364,47 @@ def scores_by_document_length(
         )
         .select("band", "band_order", "n_rows", "n_documents", "mean_words", *[f"mean_{c}" for c in CATEGORIES])
     )
+
+
+def driver_stability_correlation(
+    scores: DataFrame, drivers: tuple[str, ...] = DRIVERS, low: int = SCALE_MIN, high: int = SCALE_MAX
+) -> DataFrame:
+    """Pearson correlation of each driver with stability over the documents' current scores.
+
+    Each document counts once, with its latest score row; a pair counts
+    when both values lie on the scale.  Per driver, in reply order: driver,
+    n_documents and correlation, null when fewer than two pairs or either
+    side does not vary.  The correlation comes from exact integer sums of
+    one global aggregate, so it does not depend on how rows are split.
+    """
+    current = current_scores(scores.select("seq", "doc_path", "stability", *drivers))
+    y = F.col("stability")
+    sums = []
+    for d in drivers:
+        x = F.col(d)
+        ok = x.between(low, high) & y.between(low, high)
+        sums += [
+            F.count_if(ok).alias(f"{d}__n"),
+            F.sum(F.when(ok, x)).alias(f"{d}__x"),
+            F.sum(F.when(ok, y)).alias(f"{d}__y"),
+            F.sum(F.when(ok, x * x)).alias(f"{d}__xx"),
+            F.sum(F.when(ok, y * y)).alias(f"{d}__yy"),
+            F.sum(F.when(ok, x * y)).alias(f"{d}__xy"),
+        ]
+    totals = current.agg(*sums)
+    rows = []
+    for i, d in enumerate(drivers):
+        n, sx, sy = (F.col(f"{d}__{k}").cast("double") for k in ("n", "x", "y"))
+        sxx, syy, sxy = (F.col(f"{d}__{k}").cast("double") for k in ("xx", "yy", "xy"))
+        var_x = n * sxx - sx * sx
+        var_y = n * syy - sy * sy
+        corr = F.when((n >= 2) & (var_x > 0) & (var_y > 0), (n * sxy - sx * sy) / F.sqrt(var_x * var_y))
+        rows.append(
+            F.struct(
+                F.lit(i).alias("position"),
+                F.lit(d).alias("driver"),
+                F.col(f"{d}__n").cast("long").alias("n_documents"),
+                corr.alias("correlation"),
+            )
+        )
+    return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.driver", "r.n_documents", "r.correlation")

@@ -128,7 +128,7 @@ def retry_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 SCORE_DOCUMENTS_FROM_REPLIES_SQL = f"""
 WITH s AS (SELECT * FROM model_calls WHERE task IN ('stability', 'drivers')),
-okr AS (SELECT doc_path, task, arg_max(reply, request_id) AS reply FROM s WHERE outcome = 'ok' GROUP BY 1, 2),
+okr AS (SELECT doc_path, task, arg_max_null(reply, request_id) AS reply FROM s WHERE outcome = 'ok' GROUP BY 1, 2),
 last AS (SELECT doc_path, task, arg_max(outcome, attempt * 1000000000000 + request_id) AS outcome FROM s GROUP BY 1, 2),
 docs AS (SELECT DISTINCT doc_path FROM s),
 j AS (SELECT d.doc_path,

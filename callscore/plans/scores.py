@@ -294,3 +294,29 @@ def scores_by_document_length(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.scores_by_document_length(
         _scores(spark, base_dir, ["doc_path", *CATEGORIES]), read_table(spark, base_dir, "transcript_docs", ["doc_path", "text"])
     )
+
+
+DRIVER_STABILITY_CORRELATION_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{d}' AS driver, n::BIGINT AS n_documents,
+       CASE WHEN n >= 2 AND n * sxx - sx * sx > 0 AND n * syy - sy * sy > 0
+            THEN (n * sxy - sx * sy) / sqrt((n * sxx - sx * sx) * (n * syy - sy * sy)) END AS correlation
+FROM (
+  SELECT count(*)::DOUBLE AS n, sum(x)::DOUBLE AS sx, sum(y)::DOUBLE AS sy, sum(x * x)::DOUBLE AS sxx,
+         sum(y * y)::DOUBLE AS syy, sum(x * y)::DOUBLE AS sxy
+  FROM (SELECT {d} AS x, stability AS y
+        FROM (SELECT *, row_number() OVER (PARTITION BY doc_path ORDER BY seq DESC) AS rn FROM score_rows)
+        WHERE rn = 1)
+  WHERE x BETWEEN -2 AND 2 AND y BETWEEN -2 AND 2
+)"""
+    for d in DRIVERS
+)
+
+
+def driver_stability_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely each driver moves with the overall stability score.
+
+    A driver that tracks stability closely adds little of its own; one that
+    does not may be scored without regard to the overall picture.
+    """
+    return ops.driver_stability_correlation(_scores(spark, base_dir, ["seq", "doc_path", "stability", *DRIVERS]))

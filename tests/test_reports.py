@@ -129,3 +129,25 @@ def test_scores_by_document_length(spark):
     assert (short.band_order, short.n_rows, short.n_documents, short.mean_words, short.mean_stability) == (0, 2, 1, 2.0, 2.0)
     assert (got["5+"].band_order, got["5+"].mean_macro) == (2, -1.0)
     assert (got["no_document"].band_order, got["no_document"].mean_words, got["no_document"].mean_stability) == (3, None, 7.0)
+
+
+def test_driver_stability_correlation(spark):
+    rows = [
+        # seq, doc, macro, supply_chain, production_quality, competence, demand, pricing_power, strategy, stability
+        (0, "a", -2, 2, 0, 1, 1, 0, 0, -2),
+        (1, "b", 0, 0, 0, 1, 1, 0, 0, 0),
+        (2, "c", 2, -2, 0, 1, 1, 0, 0, 2),
+        (3, "d", 1, 9, 0, -1, 1, 0, 0, 1),
+        (4, "e", 2, 0, 0, 0, 1, 0, 0, 2),
+        (5, "e", 1, 0, 0, 0, None, 0, 0, 1),
+    ]
+    got = {r.driver: r for r in ops.driver_stability_correlation(spark.createDataFrame(rows, SCORE_SCHEMA)).collect()}
+    assert list(got) == ["macro", "supply_chain", "production_quality", "competence", "demand", "pricing_power",
+                         "strategy_execution"]
+    assert got["macro"].n_documents == 5 and got["macro"].correlation == pytest.approx(1.0)
+    # d's supply_chain 9 is off scale; e's latest row has supply_chain 0.
+    supply = got["supply_chain"]
+    assert supply.n_documents == 4 and supply.correlation == pytest.approx(-32 / 1120**0.5)
+    assert got["production_quality"].correlation is None
+    # e's latest demand is null, so e is left out; the rest is constant.
+    assert got["demand"].n_documents == 4 and got["demand"].correlation is None
