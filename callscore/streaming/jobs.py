@@ -249,21 +249,27 @@ STREAM_SCORES_UPSERT_SQL = (
 
 
 SUBMISSION_WATERMARK = "10 minutes"
+SUBMISSION_GAP = "10 minutes"
 SUBMISSION_FIELDS = ("doc_path", "category", "human_score", "comment")
 
 
-def whole_submissions(rows: DataFrame, watermark: str = SUBMISSION_WATERMARK) -> DataFrame:
+def whole_submissions(
+    rows: DataFrame, watermark: str = SUBMISSION_WATERMARK, gap: str = SUBMISSION_GAP
+) -> DataFrame:
     """Groups a stream of submission rows into whole submissions.
 
-    The rows of one submission share its submitted_at, so a group keyed by
-    both is complete once the watermark has passed that time; append mode
-    emits each group exactly once, however its rows were split across files
-    or batches.  Clock rows (null submission id) add nothing to any group.
+    The rows of one submission come from one saved form, so their
+    submitted_at values lie close together, though not always equal.  A
+    session window per submission id collects rows no more than ``gap``
+    apart; it is complete once the watermark has passed its last row plus
+    the gap, and append mode emits it exactly once, however its rows were
+    split across files or batches.  Clock rows (null submission id) add
+    nothing to any group.
     """
     row = F.struct(*[F.col(c) for c in SUBMISSION_FIELDS])
-    grouped = rows.withWatermark("submitted_at", watermark).groupBy("submission_id", "submitted_at").agg(
-        F.collect_list(F.when(F.col("submission_id").isNotNull(), row)).alias("rows")
-    )
+    grouped = rows.withWatermark("submitted_at", watermark).groupBy(
+        "submission_id", F.session_window("submitted_at", gap)
+    ).agg(F.collect_list(F.when(F.col("submission_id").isNotNull(), row)).alias("rows"))
     # Filter on the aggregate only, so the clock rows still reach the watermark.
     return grouped.where(F.size("rows") > 0)
 

@@ -1,3 +1,4 @@
+import datetime as dt
 import glob
 import shutil
 import tempfile
@@ -63,3 +64,32 @@ def test_submission_split_across_files_is_judged_whole(spark):
     batch = sorted(review.ingest_reviews(spark, source).collect())
     assert final == batch
     assert any(r.submission_id == last for r in final)
+
+
+def test_submission_with_rows_seconds_apart_is_judged_whole(spark):
+    from pyspark.sql import functions as F
+
+    from callscore.plans import review
+
+    source = data_dir("sf0.001")
+    feed = tempfile.mkdtemp(prefix="subs-")
+    for name in ("score_rows", "review_log"):
+        shutil.copy(f"{source}/{name}.parquet", f"{feed}/{name}.parquet")
+    subs = spark.read.parquet(source + "/review_submissions.parquet")
+    accepted = review.submission_validation(spark, source).where("accepted").select("submission_id")
+    chosen = subs.join(accepted, "submission_id", "left_semi").agg(F.min("submission_id")).first()[0]
+    last_row = subs.where(F.col("submission_id") == chosen).agg(F.max("row_id")).first()[0]
+    latest = subs.where(F.col("submission_id") != chosen).agg(F.max("submitted_at")).first()[0]
+    # The chosen form's rows are stamped so that the watermark after the first
+    # batch (latest - 10 minutes) falls between them: seven rows 3 s before
+    # it, the last row 4 s after it.
+    stamp = F.when(F.col("row_id") == last_row, F.lit(latest - dt.timedelta(minutes=10, seconds=-4))).otherwise(
+        F.lit(latest - dt.timedelta(minutes=10, seconds=3))
+    )
+    shifted = subs.withColumn(
+        "submitted_at", F.when(F.col("submission_id") == chosen, stamp).otherwise(F.col("submitted_at"))
+    )
+    _single_file(shifted, feed, "review_submissions.parquet")
+    streamed = jobs.stream_ingest_submissions(spark, feed)
+    assert streamed.where(F.col("submission_id") == chosen).count() == 8
+    assert sorted(streamed.collect()) == sorted(review.ingest_reviews(spark, feed).collect())
