@@ -92,3 +92,16 @@ def test_append_review_rows_once_per_submission(spark, tmp_path):
     mixed = spark.createDataFrame([(2, 11, "b", "macro", 0), (3, 12, "c", "macro", -1)], schema)
     log = append_review_rows(spark, mixed, root=root, id_range=(11, 12))
     assert sorted(r.submission_id for r in log.collect()) == [10, 11, 12]
+
+
+def test_new_submission_below_logged_ids_fails(spark):
+    import pytest
+
+    from callscore.operators import review as rops
+
+    log = spark.createDataFrame([(5, 20)], "seq long, submission_id long")
+    paired = spark.createDataFrame([(21, 0), (19, 0)], "submission_id long, position long")
+    with pytest.raises(Exception, match="not above"):
+        rops.assign_log_seq(paired, log).collect()
+    ok = rops.assign_log_seq(paired.where("submission_id > 20"), log).collect()
+    assert [r.seq for r in ok] == [5 + 8 + 0 + 1]
