@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-from callscore.functions.text import normalize_path, utf8_bytes
+from callscore.functions.text import utf8_bytes
 from callscore.session import ship_library
 from callscore.sources.store import VersionedTable
 
