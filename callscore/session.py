@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 STORAGE_CONF = "spark.callscore.storage"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(
@@ -28,7 +29,9 @@ def build_session(
     AQE re-plans joins and coalesces small shuffle partitions at run time,
     skew-join splitting guards against one call or document holding a large
     share of the rows, and the session time zone is UTC so that dates and
-    hourly windows follow UTC.  The web UI stays off.
+    hourly windows follow UTC.  The web UI stays off.  Streaming state lives
+    in RocksDB, off the JVM heap, because a long call's open session can hold
+    many segments; a restarted stream keeps the store its checkpoint names.
 
     Shuffle partitions: ``shuffle_partitions`` when given.  Otherwise a local
     session uses 8, and a cluster keeps the count it was configured with; a
@@ -46,6 +49,7 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions is None and local:
