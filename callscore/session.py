@@ -19,7 +19,7 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = "local[*]",
     shuffle_partitions: int | None = None,
     app_name: str = "callscore",
     extra: dict[str, str] | None = None,
@@ -33,17 +33,17 @@ def build_session(
     in RocksDB, off the JVM heap, because a long call's open session can hold
     many segments; a restarted stream keeps the store its checkpoint names.
 
-    Shuffle partitions: ``shuffle_partitions`` when given.  Otherwise a local
+    ``master=None`` leaves the master to ``spark-submit``.  Shuffle
+    partitions: ``shuffle_partitions`` when given.  Otherwise a local
     session uses 8, and a cluster keeps the count it was configured with; a
     cluster without one starts at four per executor core (at least 2000), so
     that no reduce task outgrows its memory, and AQE merges the partitions
     that come out small.  AQE can merge partitions but never split them, so
     the start must be on the high side.
     """
-    local = master.startswith("local")
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -52,16 +52,17 @@ def build_session(
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.ui.enabled", "false")
     )
-    if shuffle_partitions is None and local:
-        shuffle_partitions = 8
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if shuffle_partitions is None and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
-        cores = spark.sparkContext.defaultParallelism
-        spark.conf.set("spark.sql.shuffle.partitions", str(max(2000, 4 * cores)))
+    sc = spark.sparkContext
+    if shuffle_partitions is None and "spark.sql.shuffle.partitions" not in (extra or {}) and not sc.getConf().contains(
+        "spark.sql.shuffle.partitions"
+    ):
+        count = 8 if sc.master.startswith("local") else max(2000, 4 * sc.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", str(count))
     return spark
 
 
