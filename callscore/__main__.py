@@ -1,7 +1,9 @@
 """Run one job from the command line.
 
     python -m callscore JOB TABLES_FOLDER [--out PATH] [--show N] [--master URL]
-    spark-submit --py-files callscore.zip -m callscore ...   (or a script calling main())
+
+Under ``spark-submit``, submit a script that calls ``callscore.__main__.main()``
+and ship the package with ``--py-files``.
 
 Jobs are the public functions of ``callscore.plans`` and
 ``callscore.streaming.jobs`` that take ``(spark, base_dir)``.  With
