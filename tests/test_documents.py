@@ -63,3 +63,19 @@ def test_commit_rejects_missing_files():
         writer.commit([WrittenFiles(2, 6)])
     with pytest.raises(RuntimeError):
         writer.commit([WrittenFiles(2, 6), WrittenFiles(1, 5)])
+
+
+def test_read_back_published_files(spark, tmp_path):
+    from callscore.sources.documents import read_document_files
+
+    folder, _ = write_documents(spark, spark.createDataFrame(DOCS, DOC_SCHEMA), str(tmp_path / "out"))
+    raw = {r.doc_path: (r.text, r.n_bytes) for r in read_document_files(spark, folder, unify_newlines=False).collect()}
+    # Spark's file scan skips empty files and names starting with '_'.
+    want = {
+        p.replace("\\", "/").rsplit("/", 1)[-1]: (t, len(t.encode("utf-8")))
+        for p, t in DOCS
+        if t and not p.replace("\\", "/").rsplit("/", 1)[-1].startswith("_")
+    }
+    assert raw == want
+    unified = {r.doc_path: r.text for r in read_document_files(spark, folder, pattern="transcript_NO_2*").collect()}
+    assert unified == {"transcript_NO_2.txt": "\ufeffstarter med BOM\nog CRLF\n"}
