@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"(?U)[^\s\x{1c}-\x{1f}]+"
 # Leading white space, for "starts with" checks that skip it.
 LEADING_SPACE_PATTERN = r"(?U)^[\s\x{1c}-\x{1f}]*"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def word_count(text: Column) -> Column:

@@ -53,8 +53,8 @@ def test_ingest_summary_golden(spark):
 
 def test_word_count_matches_python_split(spark):
     # Made-up texts with every kind of white space Python splits on.
-    texts = ["a\tb\nc", " lead and trail ", "x\x1cy\x1dz\x1e\x1fw", "nb\xa0sp　ideo ls", "\x85\x0b\x0c", "one", "",
-             "zero​width", "᠎mongol"]
+    texts = ["a\tb\nc", " lead and trail ", "x\x1cy\x1dz\x1e\x1fw", "nb\xa0sp\u3000ideo\u2028ls", "\x85\x0b\x0c", "one", "",
+             "zero\u200bwidth", "\u180emongol"]
     rows = [(i, "K", t, float(i), float(i)) for i, t in enumerate(texts)]
     segs = ops.normalize_segments(spark.createDataFrame(rows, SEG_SCHEMA))
     got = ops.assemble(segs).first()
@@ -201,7 +201,7 @@ def test_call_stats_equal_stitched_counts(spark):
         # Padded, multi-space, tab, no-break and ideographic space texts, and white space alone.
         (9, "E", "  two  words ", 0.0, 3.0),
         (10, "E", "tab\there", 3.0, None),
-        (11, "E", "nb sp　ideo", None, 1.0),
+        (11, "E", "nb\u00a0sp\u3000ideo", None, 1.0),
         (12, "F", " \t\n", 0.0, 2.0),
     ]
     built = spark.createDataFrame(rows, SEG_SCHEMA)

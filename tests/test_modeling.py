@@ -17,7 +17,7 @@ def _numbers(reply):
 
 
 def _usable(text):
-    body = text[1:] if text.startswith("﻿") else text
+    body = text[1:] if text.startswith("\ufeff") else text
     return body.strip() != "" and not body.lstrip().startswith("TRANSLATION FAILED:")
 
 

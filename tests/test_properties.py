@@ -9,7 +9,7 @@ from callscore.functions.text import is_blank, word_count
 
 # Characters that stress white-space and digit handling: ASCII and Unicode
 # spaces, separators, signs, digits and their look-alikes.
-ALPHABET = st.sampled_from(list("ab1-2+ 9\t\n\r\x0b\x0c\x1c\x1f\x85\xa0    　​−٣.,:"))
+ALPHABET = st.sampled_from(list("ab1-2+ 9\t\n\r\x0b\x0c\x1c\x1f\x85\xa0\u1680\u2000\u2028\u202f\u3000\u200b−٣.,:"))
 TEXTS = st.lists(st.text(alphabet=ALPHABET, max_size=25), min_size=1, max_size=40)
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 

@@ -47,7 +47,7 @@ def test_validate_submissions_reasons(spark):
 
     # Made-up submissions: one blank comment (ideographic space), a repeated
     # category, an off-scale score, an unscored document and a good one.
-    rows = (sub(1, "a", comments={"macro": "　\t"}) + sub(2, "a", categories=cats[:7] + ["macro"])
+    rows = (sub(1, "a", comments={"macro": "\u3000\t"}) + sub(2, "a", categories=cats[:7] + ["macro"])
             + sub(3, "a", scores={"demand": 3}) + sub(4, "zz") + sub(5, "a"))
     subs = spark.createDataFrame(rows, "submission_id long, doc_path string, category string, human_score long, comment string")
     scores = spark.createDataFrame([("a",)], "doc_path string")
