@@ -27,6 +27,10 @@ def job_root(spark: SparkSession, name: str, source_dir: str) -> str:
     return table_path(spark, f"streams/{name}-{source_tag(source_dir)}")
 
 
+def _feed_files(name: str) -> str:
+    return f"{{{name}.parquet,{name}-*.parquet}}"
+
+
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """One service table as a file stream.
 
@@ -34,12 +38,18 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int |
     in the same folder are read; each new part arrives as new rows.
     """
     schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", _feed_files(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(base_dir)
 
 
+def read_feed(spark: SparkSession, base_dir: str, name: str, columns: list[str]) -> DataFrame:
+    """The rows the stream of ``name`` has available now, read as a batch (all part files)."""
+    schema = read_table(spark, base_dir, name).schema
+    return spark.read.schema(schema).option("pathGlobFilter", _feed_files(name)).parquet(base_dir).select(*columns)
+
+
 def clock_stream(spark: SparkSession, root: str) -> DataFrame:
     """The job's clock source: rows of one timestamp column ``ts``."""
     folder = f"{root}/clock"

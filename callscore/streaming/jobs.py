@@ -23,7 +23,7 @@ from callscore.plans.model_calls import SCORE_DOCUMENTS_FROM_REPLIES_SQL
 from callscore.rubric import CATEGORIES, DRIVERS
 from callscore.sources.store import VersionedTable
 from callscore.sources.tables import read_table
-from callscore.streaming.feed import advance_clock, clock_stream, job_root, read_stream, run_until_idle
+from callscore.streaming.feed import advance_clock, clock_stream, job_root, read_feed, read_stream, run_until_idle
 
 SESSION_GAP = datetime.timedelta(minutes=30)
 SESSION_WATERMARK = "3 days"
@@ -86,7 +86,7 @@ def stream_transcripts(spark: SparkSession, base_dir: str, close_open: bool = Tr
     run_until_idle(writer)
     if close_open:
         margin = datetime.timedelta(days=4) + SESSION_GAP
-        advance_clock(spark, root, F.col("arrived_at"), read_table(spark, base_dir, "speech_segments", ["arrived_at"]), margin)
+        advance_clock(spark, root, F.col("arrived_at"), read_feed(spark, base_dir, "speech_segments", ["arrived_at"]), margin)
         run_until_idle(writer)
     return spark.read.parquet(f"{root}/sessions")
 
@@ -137,7 +137,7 @@ def stream_rate_limit_monitor(spark: SparkSession, base_dir: str, close_open: bo
     run_until_idle(writer)
     if close_open:
         margin = datetime.timedelta(days=2, hours=1)
-        advance_clock(spark, root, F.col("requested_at"), read_table(spark, base_dir, "model_calls", ["requested_at"]), margin)
+        advance_clock(spark, root, F.col("requested_at"), read_feed(spark, base_dir, "model_calls", ["requested_at"]), margin)
         run_until_idle(writer)
     return spark.read.parquet(f"{root}/windows")
 
@@ -337,7 +337,7 @@ def stream_ingest_submissions(spark: SparkSession, base_dir: str, close_open: bo
     run_until_idle(writer)
     if close_open:
         margin = datetime.timedelta(hours=1)
-        advance_clock(spark, root, F.col("submitted_at"), read_table(spark, base_dir, "review_submissions", ["submitted_at"]), margin)
+        advance_clock(spark, root, F.col("submitted_at"), read_feed(spark, base_dir, "review_submissions", ["submitted_at"]), margin)
         run_until_idle(writer)
     try:
         return spark.read.parquet(log_root).select(*out_cols)

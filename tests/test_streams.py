@@ -93,3 +93,65 @@ def test_submission_with_rows_seconds_apart_is_judged_whole(spark):
     streamed = jobs.stream_ingest_submissions(spark, feed)
     assert streamed.where(F.col("submission_id") == chosen).count() == 8
     assert sorted(streamed.collect()) == sorted(review.ingest_reviews(spark, feed).collect())
+
+
+def _feed_with(spark, source, copies, name, parts):
+    feed = tempfile.mkdtemp(prefix="feed-")
+    for table in copies:
+        shutil.copy(f"{source}/{table}.parquet", f"{feed}/{table}.parquet")
+    _single_file(parts[0], feed, f"{name}.parquet")
+    return feed
+
+
+def test_stream_agreement_resumes_and_takes_new_parts(spark):
+    from callscore.operators import metrics as mops
+
+    log = spark.read.parquet(data_dir("sf0.001") + "/review_log.parquet")
+    first, second = log.randomSplit([0.5, 0.5], seed=3)
+    feed = _feed_with(spark, data_dir("sf0.001"), (), "review_log", (first,))
+    assert jobs.stream_agreement(spark, feed).collect() == mops.agreement_metrics(first).collect()
+    assert jobs.stream_agreement(spark, feed).collect() == mops.agreement_metrics(first).collect()
+    _single_file(second, feed, "review_log-2.parquet")
+    assert jobs.stream_agreement(spark, feed).collect() == mops.agreement_metrics(log).collect()
+
+
+def test_stream_scores_upsert_resumes_and_takes_new_parts(spark):
+    from callscore.operators import model_calls as cops
+    from callscore.rubric import DRIVERS
+
+    calls = spark.read.parquet(data_dir("sf0.001") + "/model_calls.parquet")
+    first, second = calls.randomSplit([0.5, 0.5], seed=5)
+    feed = _feed_with(spark, data_dir("sf0.001"), (), "model_calls", (first,))
+    cols = ["doc_path", *DRIVERS, "stability"]
+
+    def batch(df):
+        return sorted(cops.scores_from_replies(df).select(*cols).collect())
+
+    assert sorted(jobs.stream_scores_upsert(spark, feed).collect()) == batch(first)
+    _single_file(second, feed, "model_calls-2.parquet")
+    assert sorted(jobs.stream_scores_upsert(spark, feed).collect()) == batch(calls)
+    assert sorted(jobs.stream_scores_upsert(spark, feed).collect()) == batch(calls)
+
+
+def test_stream_rate_limit_monitor_emits_each_window_once(spark):
+    import duckdb
+    from pyspark.sql import functions as F
+
+    source = data_dir("sf0.001")
+    calls = spark.read.parquet(source + "/model_calls.parquet")
+    middle = calls.agg(F.percentile_approx(F.unix_micros("requested_at"), 0.5)).first()[0]
+    early = calls.where(F.unix_micros("requested_at") <= middle)
+    late = calls.where(F.unix_micros("requested_at") > middle)
+    feed = _feed_with(spark, source, (), "model_calls", (early,))
+    partial = jobs.stream_rate_limit_monitor(spark, feed, close_open=False).collect()
+    _single_file(late, feed, "model_calls-2.parquet")
+    final = sorted(tuple(r) for r in jobs.stream_rate_limit_monitor(spark, feed).collect())
+    assert len(final) == len({r[0] for r in final})
+    assert {tuple(r) for r in partial} <= set(final)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW model_calls AS SELECT * FROM '{source}/model_calls.parquet'")
+    want = sorted(tuple(r) for r in con.execute(jobs.STREAM_RATE_LIMIT_MONITOR_SQL).fetchall())
+    assert [tuple(x.replace(tzinfo=None) if hasattr(x, "tzinfo") else x for x in r) for r in final] == [
+        tuple(x.replace(tzinfo=None) if hasattr(x, "tzinfo") else x for x in r) for r in want
+    ]
