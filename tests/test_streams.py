@@ -155,3 +155,30 @@ def test_stream_rate_limit_monitor_emits_each_window_once(spark):
     assert [tuple(x.replace(tzinfo=None) if hasattr(x, "tzinfo") else x for x in r) for r in final] == [
         tuple(x.replace(tzinfo=None) if hasattr(x, "tzinfo") else x for x in r) for r in want
     ]
+
+
+def test_stream_transcripts_across_parts_equal_sql(spark):
+    import math
+
+    import duckdb
+    from pyspark.sql import functions as F
+
+    source = data_dir("sf0.001")
+    segs = spark.read.parquet(source + "/speech_segments.parquet")
+    middle = segs.agg(F.percentile_approx(F.unix_micros("arrived_at"), 0.5)).first()[0]
+    feed = _feed_with(spark, source, (), "speech_segments", (segs.where(F.unix_micros("arrived_at") <= middle),))
+    jobs.stream_transcripts(spark, feed, close_open=False)
+    _single_file(segs.where(F.unix_micros("arrived_at") > middle), feed, "speech_segments-2.parquet")
+    final = jobs.stream_transcripts(spark, feed)
+
+    def norm(rows):
+        out = []
+        for r in rows:
+            vals = [x.replace(tzinfo=None) if hasattr(x, "tzinfo") else x for x in r]
+            out.append(tuple(round(x, 6) if isinstance(x, float) and not math.isnan(x) else x for x in vals))
+        return sorted(out, key=str)
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW speech_segments AS SELECT * FROM '{source}/speech_segments.parquet'")
+    assert norm(final.collect()) == norm(con.execute(jobs.STREAM_TRANSCRIPTS_SQL).fetchall())
