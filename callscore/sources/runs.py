@@ -14,6 +14,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RUN_COLUMNS = ["run_id", "experiment", "metric", "value", "params", "artifact_path"]
+# Partition columns are typed here: inferred from folder names, a run id such
+# as "0042" would come back as the number 42.
+RUN_SCHEMA = (
+    "experiment string, metric string, value double, params map<string,string>, artifact_path string, "
+    "run_id string, version long"
+)
+
+
+def _read(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(RUN_SCHEMA).parquet(root)
 
 
 def log_run(
@@ -39,13 +49,13 @@ def log_run(
         F.lit(version).alias("version"),
     )
     rows.write.mode("append").partitionBy("run_id", "version").parquet(root)
-    stored = spark.read.parquet(root).where((F.col("run_id") == F.lit(run_id)) & (F.col("version") == F.lit(version)))
+    stored = _read(spark, root).where((F.col("run_id") == F.lit(run_id)) & (F.col("version") == F.lit(version)))
     return stored.select(*RUN_COLUMNS)
 
 
 def read_runs(spark: SparkSession, root: str) -> DataFrame:
     """Every run's rows from its latest version."""
-    runs = spark.read.parquet(root)
+    runs = _read(spark, root)
     latest = runs.groupBy("run_id").agg(F.max("version").alias("version"))
     return runs.join(latest, ["run_id", "version"], "left_semi").select(*RUN_COLUMNS)
 
@@ -53,4 +63,4 @@ def read_runs(spark: SparkSession, root: str) -> DataFrame:
 def run_history(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     """All versions of one run, newest first."""
     w = Window.partitionBy("metric").orderBy(F.col("version").desc())
-    return spark.read.parquet(root).where(F.col("run_id") == run_id).withColumn("rank", F.row_number().over(w))
+    return _read(spark, root).where(F.col("run_id") == run_id).withColumn("rank", F.row_number().over(w))
