@@ -408,3 +408,26 @@ def driver_stability_correlation(
             )
         )
     return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.driver", "r.n_documents", "r.correlation")
+
+
+def stale_scores(scores: DataFrame, docs: DataFrame) -> DataFrame:
+    """Stored documents whose text changed after the latest score of their path.
+
+    Such a score rates text that no longer exists, so the document needs
+    scoring again.  Paths compare with '\\' turned into '/'.  Per stale
+    document: doc_path as stored, modified_at, last_scored_at (latest
+    non-null scored_at of its score rows), n_score_rows and stale_hours
+    (hours from that score to the change).  Documents never scored are not
+    stale here; they are in the unscored list.  Score rows shrink to one row
+    per path map-side before the shuffle, and no text is read.
+    """
+    scored = scores.groupBy(normalize_path(F.col("doc_path")).alias("key")).agg(
+        F.max("scored_at").alias("last_scored_at"), F.count(F.lit(1)).cast("long").alias("n_score_rows")
+    )
+    stored = docs.select("doc_path", "modified_at", normalize_path(F.col("doc_path")).alias("key"))
+    hours = (F.unix_micros(F.col("modified_at")) - F.unix_micros(F.col("last_scored_at"))) / F.lit(3_600_000_000.0)
+    return (
+        stored.join(scored, "key")
+        .where(F.col("modified_at") > F.col("last_scored_at"))
+        .select("doc_path", "modified_at", "last_scored_at", "n_score_rows", hours.alias("stale_hours"))
+    )

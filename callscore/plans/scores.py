@@ -320,3 +320,21 @@ def driver_stability_correlation(spark: SparkSession, base_dir: str) -> DataFram
     does not may be scored without regard to the overall picture.
     """
     return ops.driver_stability_correlation(_scores(spark, base_dir, ["seq", "doc_path", "stability", *DRIVERS]))
+
+
+STALE_SCORES_SQL = """
+WITH s AS (SELECT replace(doc_path, '\\', '/') AS key, max(scored_at) AS last_scored_at, count(*)::BIGINT AS n_score_rows
+           FROM score_rows GROUP BY 1)
+SELECT d.doc_path, d.modified_at, s.last_scored_at, s.n_score_rows,
+       (epoch_us(d.modified_at) - epoch_us(s.last_scored_at)) / 3600000000.0 AS stale_hours
+FROM transcript_docs d JOIN s ON s.key = replace(d.doc_path, '\\', '/')
+WHERE d.modified_at > s.last_scored_at
+"""
+
+
+def stale_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents edited after their latest score, to queue for scoring again."""
+    return ops.stale_scores(
+        _scores(spark, base_dir, ["doc_path", "scored_at"]),
+        read_table(spark, base_dir, "transcript_docs", ["doc_path", "modified_at"]),
+    )

@@ -151,3 +151,58 @@ def test_driver_stability_correlation(spark):
     assert got["production_quality"].correlation is None
     # e's latest demand is null, so e is left out; the rest is constant.
     assert got["demand"].n_documents == 4 and got["demand"].correlation is None
+
+
+def test_stale_scores(spark):
+    from datetime import datetime
+
+    scores = spark.createDataFrame(
+        [
+            ("t/a.txt", datetime(2026, 1, 1, 0, 0)),
+            ("t\\a.txt", datetime(2026, 1, 2, 0, 0)),
+            ("t/a.txt", None),
+            ("t/b.txt", datetime(2026, 1, 5, 0, 0)),
+            ("t/c.txt", datetime(2026, 1, 3, 0, 0)),
+            ("t/d.txt", None),
+            ("t/gone.txt", datetime(2026, 1, 1, 0, 0)),
+        ],
+        "doc_path string, scored_at timestamp",
+    )
+    # Invented documents: a changed after its latest score, b before its score,
+    # c at the very moment of its score, d only scored without a time, e never scored.
+    docs = spark.createDataFrame(
+        [
+            ("t/a.txt", datetime(2026, 1, 2, 6, 30)),
+            ("t/b.txt", datetime(2026, 1, 4, 0, 0)),
+            ("t/c.txt", datetime(2026, 1, 3, 0, 0)),
+            ("t/d.txt", datetime(2026, 1, 3, 0, 0)),
+            ("t/e.txt", datetime(2026, 1, 3, 0, 0)),
+        ],
+        "doc_path string, modified_at timestamp",
+    )
+    rows = ops.stale_scores(scores, docs).collect()
+    assert [(r.doc_path, r.last_scored_at, r.n_score_rows, r.stale_hours) for r in rows] == [
+        ("t/a.txt", datetime(2026, 1, 2, 0, 0), 3, 6.5)
+    ]
+
+
+def test_stale_scores_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    paths = [f"d/{i}.txt" for i in range(40)]
+    score_rows = [(rng.choice(paths), rng.randrange(0, 1000)) for _ in range(300)]
+    doc_rows = [(p, rng.randrange(0, 1000)) for p in paths if rng.random() < 0.8]
+    scores = spark.createDataFrame(score_rows, "doc_path string, t long").selectExpr(
+        "doc_path", "timestamp_seconds(t * 60) AS scored_at"
+    )
+    docs = spark.createDataFrame(doc_rows, "doc_path string, t long").selectExpr(
+        "doc_path", "timestamp_seconds(t * 60) AS modified_at"
+    )
+    got = {(r.doc_path, r.n_score_rows, r.stale_hours) for r in ops.stale_scores(scores, docs).collect()}
+    expected = set()
+    for path, modified in doc_rows:
+        times = [t for p, t in score_rows if p == path]
+        if times and modified > max(times):
+            expected.add((path, len(times), (modified - max(times)) / 60.0))
+    assert got == expected and expected
