@@ -280,3 +280,34 @@ def review_backlog_daily(scores: DataFrame, log: DataFrame) -> DataFrame:
         "n_reviewed",
         (F.col("n_scored_to_date") - F.col("n_reviewed_to_date")).cast("long").alias("backlog"),
     )
+
+
+def agreement_weekly(log: DataFrame) -> DataFrame:
+    """Per UTC week (starting Monday): how closely the model agreed with its reviewers.
+
+    Each document and category counts once, with its latest review, in the
+    week that review was logged.  Per week: n_pairs, n_documents, n_agree
+    (human score equal to model score), accuracy (n_agree / n_pairs),
+    mean_abs_error and bias (mean of model minus human), the last two over
+    pairs with both scores.  A falling accuracy or a growing bias from week
+    to week shows the model drifting away from the reviewers.  The latest
+    row per key is picked by a partial aggregate, so a heavily revised
+    document never lands whole in one task.
+    """
+    latest = latest_reviews(log.select("seq", "doc_path", "category", "model_score", "human_score", "logged_at"), False)
+    week = F.date_trunc("week", utc_date(F.col("logged_at"))).cast("date")
+    human, model = F.col("human_score"), F.col("model_score")
+    return (
+        latest.groupBy(week.alias("week"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("n_pairs"),
+            F.count_distinct("doc_path").cast("long").alias("n_documents"),
+            F.count_if(human == model).cast("long").alias("n_agree"),
+            F.avg(F.abs(model - human).cast("double")).alias("mean_abs_error"),
+            F.avg((model - human).cast("double")).alias("bias"),
+        )
+        .select(
+            "week", "n_pairs", "n_documents", "n_agree",
+            (F.col("n_agree") / F.col("n_pairs")).alias("accuracy"), "mean_abs_error", "bias",
+        )
+    )

@@ -392,3 +392,21 @@ def review_backlog_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.review_backlog_daily(
         _scores(spark, base_dir, ["doc_path", "scored_at"]), _log(spark, base_dir, ["doc_path", "logged_at"])
     )
+
+
+AGREEMENT_WEEKLY_SQL = f"""
+WITH {_LATEST_SQL}
+SELECT CAST(date_trunc('week', CAST(timezone('UTC', logged_at) AS DATE)) AS DATE) AS week,
+       count(*)::BIGINT AS n_pairs, count(DISTINCT doc_path)::BIGINT AS n_documents,
+       count(*) FILTER (WHERE human_score = model_score)::BIGINT AS n_agree,
+       count(*) FILTER (WHERE human_score = model_score) / count(*) AS accuracy,
+       avg(abs(model_score - human_score)) AS mean_abs_error, avg(model_score - human_score) AS bias
+FROM latest GROUP BY 1
+"""
+
+
+def agreement_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly agreement between the model and its reviewers, to watch it over time."""
+    return ops.agreement_weekly(
+        _log(spark, base_dir, ["seq", "doc_path", "category", "model_score", "human_score", "logged_at"])
+    )

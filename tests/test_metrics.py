@@ -128,3 +128,33 @@ def test_agreement_by_model(spark):
     m2 = got["m2"]
     assert (m2.n_pairs, m2.accuracy, m2.bias) == (1, 0.0, -2.0)
     assert (got[None].n_pairs, got[None].accuracy) == (1, 1.0)
+
+
+def test_agreement_weekly(spark):
+    from datetime import datetime
+
+    from callscore.operators import review as rops
+
+    # Invented reviews.  2026-01-04 is a Sunday, 2026-01-05 a Monday.
+    rows = [
+        (1, "a", "stability", 1, 0, datetime(2026, 1, 4, 23, 59)),
+        (2, "b", "stability", 2, 2, datetime(2026, 1, 4, 12, 0)),
+        (3, "a", "macro", -1, -2, datetime(2026, 1, 5, 0, 0)),
+        (4, "c", "macro", 0, None, datetime(2026, 1, 6, 9, 0)),
+        # Revises a/stability a week later: the pair moves to that week.
+        (5, "a", "stability", 1, 1, datetime(2026, 1, 12, 8, 0)),
+    ]
+    log = spark.createDataFrame(
+        rows, "seq long, doc_path string, category string, model_score long, human_score long, logged_at timestamp"
+    )
+    got = {r.week.isoformat(): r for r in rops.agreement_weekly(log).collect()}
+    assert sorted(got) == ["2025-12-29", "2026-01-05", "2026-01-12"]
+    first = got["2025-12-29"]
+    assert (first.n_pairs, first.n_documents, first.n_agree, first.accuracy, first.mean_abs_error, first.bias) == (
+        1, 1, 1, 1.0, 0.0, 0.0
+    )
+    second = got["2026-01-05"]
+    assert (second.n_pairs, second.n_documents, second.n_agree, second.accuracy) == (2, 2, 0, 0.0)
+    assert (second.mean_abs_error, second.bias) == (1.0, 1.0)
+    third = got["2026-01-12"]
+    assert (third.n_pairs, third.n_agree, third.accuracy) == (1, 1, 1.0)
