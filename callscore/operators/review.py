@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from callscore.functions.labels import file_label
 from callscore.functions.text import base_name, is_blank, normalize_path, utc_date
 from callscore.operators.ordering import number_rows, running_sums
+from callscore.operators.scores import current_scores
 from callscore.rubric import CATEGORIES, DOCUMENT_DIR
 
 LOG_COLUMNS = ("seq", "submission_id", "doc_path", "category", "model_score", "human_score", "comment", "logged_at")
@@ -311,3 +312,37 @@ def agreement_weekly(log: DataFrame) -> DataFrame:
             (F.col("n_agree") / F.col("n_pairs")).alias("accuracy"), "mean_abs_error", "bias",
         )
     )
+
+
+def outdated_reviews(log: DataFrame, scores: DataFrame) -> DataFrame:
+    """Latest reviews that judged a model score which is no longer the current one.
+
+    The current score of a document and category comes from its latest
+    score row (largest seq).  A latest review (largest seq per document and
+    category) is outdated when its model_score differs from that current
+    score, nulls compared as values.  Per such review: doc_path, category,
+    reviewed_score (the model score the reviewer saw), current_score,
+    human_score, logged_at, current_scored_at and human_agrees_now (the
+    reviewer's score equals the current score, so no new review is needed
+    to confirm it).  Reviews of paths never scored are left out.  Both sides
+    reduce to one row per key map-side before they meet in the join.
+    """
+    current = current_scores(scores.select("seq", "doc_path", "scored_at", *CATEGORIES))
+    entries = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).cast("long").alias("current_score")) for c in CATEGORIES])
+    )
+    current_long = current.select("doc_path", F.col("scored_at").alias("current_scored_at"), entries.alias("e")).select(
+        "doc_path", "e.category", "e.current_score", "current_scored_at"
+    )
+    reviews = latest_reviews(log.select("seq", "doc_path", "category", "model_score", "human_score", "logged_at"), False)
+    joined = reviews.alias("r").join(current_long, ["doc_path", "category"])
+    return joined.where(~F.col("r.model_score").eqNullSafe(F.col("current_score"))).select(
+        "doc_path",
+        "category",
+        F.col("r.model_score").alias("reviewed_score"),
+        "current_score",
+        "human_score",
+        "logged_at",
+        "current_scored_at",
+        F.coalesce(F.col("human_score") == F.col("current_score"), F.lit(False)).alias("human_agrees_now"),
+    )

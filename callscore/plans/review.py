@@ -410,3 +410,23 @@ def agreement_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.agreement_weekly(
         _log(spark, base_dir, ["seq", "doc_path", "category", "model_score", "human_score", "logged_at"])
     )
+
+
+OUTDATED_REVIEWS_SQL = f"""
+WITH {_LATEST_SQL},
+cur AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_path ORDER BY seq DESC) AS rn FROM score_rows) WHERE rn = 1),
+c AS ({" UNION ALL ".join(f"SELECT doc_path, '{c}' AS category, {c}::BIGINT AS current_score, scored_at FROM cur" for c in CATEGORIES)})
+SELECT l.doc_path, l.category, l.model_score AS reviewed_score, c.current_score, l.human_score, l.logged_at,
+       c.scored_at AS current_scored_at, coalesce(l.human_score = c.current_score, false) AS human_agrees_now
+FROM latest l JOIN c ON c.doc_path = l.doc_path AND c.category = l.category
+WHERE l.model_score IS DISTINCT FROM c.current_score
+"""
+
+
+def outdated_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest reviews of a model score that rescoring has since replaced, to review again."""
+    return ops.outdated_reviews(
+        _log(spark, base_dir, ["seq", "doc_path", "category", "model_score", "human_score", "logged_at"]),
+        _scores(spark, base_dir, ["seq", "doc_path", "scored_at", *CATEGORIES]),
+    )

@@ -158,3 +158,43 @@ def test_agreement_weekly(spark):
     assert (second.mean_abs_error, second.bias) == (1.0, 1.0)
     third = got["2026-01-12"]
     assert (third.n_pairs, third.n_agree, third.accuracy) == (1, 1, 1.0)
+
+
+def test_outdated_reviews(spark):
+    from datetime import datetime
+
+    from callscore.operators import review as rops
+
+    t = datetime(2026, 1, 1)
+    # Invented score rows: a rescored (seq 2 replaces seq 0), b scored once with a null macro.
+    scores = spark.createDataFrame(
+        [
+            (0, "a", 1, 0, 0, 0, 0, 0, 0, 1, t),
+            (1, "b", None, 0, 0, 0, 0, 0, 0, -1, t),
+            (2, "a", 2, 0, 0, 0, 0, 0, 0, -1, datetime(2026, 2, 1)),
+        ],
+        "seq long, doc_path string, macro long, supply_chain long, production_quality long, competence long, "
+        "demand long, pricing_power long, strategy_execution long, stability long, scored_at timestamp",
+    )
+    # Invented reviews.
+    log = spark.createDataFrame(
+        [
+            (10, "a", "stability", 1, 0, t),
+            (11, "a", "stability", 1, -1, t),  # revision: the latest review counts
+            (12, "a", "macro", 1, 1, t),
+            (13, "a", "demand", 0, 0, t),  # still current
+            (14, "b", "macro", None, 1, t),  # null against null: current
+            (15, "b", "stability", 2, None, t),
+            (16, "z", "macro", 0, 0, t),  # never scored
+        ],
+        "seq long, doc_path string, category string, model_score long, human_score long, logged_at timestamp",
+    )
+    got = sorted(
+        (r.doc_path, r.category, r.reviewed_score, r.current_score, r.human_score, r.human_agrees_now)
+        for r in rops.outdated_reviews(log, scores).collect()
+    )
+    assert got == [
+        ("a", "macro", 1, 2, 1, False),
+        ("a", "stability", 1, -1, -1, True),
+        ("b", "stability", 2, -1, None, False),
+    ]
