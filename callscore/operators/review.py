@@ -324,7 +324,9 @@ def outdated_reviews(log: DataFrame, scores: DataFrame) -> DataFrame:
     reviewed_score (the model score the reviewer saw), current_score,
     human_score, logged_at, current_scored_at and human_agrees_now (the
     reviewer's score equals the current score, so no new review is needed
-    to confirm it).  Reviews of paths never scored are left out.  Both sides
+    to confirm it).  The mismatch may come from rescoring after the review
+    or from a review of a score that was never the current one; either way
+    the review does not judge the score now in use.  Reviews of paths never scored are left out.  Both sides
     reduce to one row per key map-side before they meet in the join.
     """
     current = current_scores(scores.select("seq", "doc_path", "scored_at", *CATEGORIES))

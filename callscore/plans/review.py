@@ -425,7 +425,7 @@ WHERE l.model_score IS DISTINCT FROM c.current_score
 
 
 def outdated_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest reviews of a model score that rescoring has since replaced, to review again."""
+    """Latest reviews whose model score is not the current score of the document, to review again."""
     return ops.outdated_reviews(
         _log(spark, base_dir, ["seq", "doc_path", "category", "model_score", "human_score", "logged_at"]),
         _scores(spark, base_dir, ["seq", "doc_path", "scored_at", *CATEGORIES]),
