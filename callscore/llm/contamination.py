@@ -10,6 +10,7 @@ benchmark words that are long enough for a window.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -118,6 +119,29 @@ def _parts(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
         yield [tuple(row) for row in own.toLocalIterator()]
 
 
+def _search(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """Hits for each row of ``texts``, whose columns are ``document``, passed on as it is, and ``text``."""
+    kind = texts.schema["document"].dataType.simpleString()
+    first, *more = (phrases(part, window) for part in _parts(benchmark))
+    if not more:
+        return texts.mapInArrow(_find(first), f"document {kind}, {HITS}")
+    # Spans of several parts may overlap, so their words are counted once.
+    numbered = stored(texts.withColumn("row", F.monotonically_increasing_id()), "documents")
+    found = [numbered.select("row", "text").mapInArrow(_find(part), f"row long, {HITS}") for part in (first, *more)]
+    merged = reduce(DataFrame.union, found).groupBy("row").agg(
+        F.first("n_words").alias("n_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.array_sort(F.flatten(F.collect_list("spans"))).alias("found"))
+    spans = F.expr("""aggregate(found, cast(array() as array<struct<first:bigint,last:bigint>>), (done, s) ->
+        if(size(done) > 0 and s.first <= element_at(done, -1).last + 1,
+           concat(slice(done, 1, size(done) - 1), array(named_struct('first', element_at(done, -1).first,
+                  'last', greatest(element_at(done, -1).last, s.last)))),
+           concat(done, array(s))))""")
+    merged = merged.select("row", "n_words", "items", spans.alias("spans"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["last"] - s["first"] + 1)
+    return numbered.join(merged, "row").select("document", "n_words", hit.alias("n_hit"), "items", "spans")
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """Benchmark passages in the texts of ``docs``, a row per input row.
 
@@ -132,30 +156,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Da
     first and last word number from 0).  Null and empty texts have no words;
     items without id, text or words find nothing.
     """
-    own = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    kind = own.schema["doc_id"].dataType.simpleString()
-    parts = [own.mapInArrow(_find(phrases(part, window)), f"doc_id {kind}, {HITS}") for part in _parts(benchmark)]
-    if len(parts) == 1:
-        return parts[0]
-    # Every part saw each document; spans of several parts may overlap, so their words are counted once.
-    numbered = own.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    numbered = stored(numbered, "documents")
-    parts = [numbered.mapInArrow(_find(phrases(part, window)), f"row long, doc_id {kind}, {HITS}") for part in _parts(benchmark)]
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.union(part)
-    merged = every.groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("found"))
-    spans = F.expr("""aggregate(found, cast(array() as array<struct<first:bigint,last:bigint>>), (done, s) ->
-        if(size(done) > 0 and s.first <= element_at(done, -1).last + 1,
-           concat(slice(done, 1, size(done) - 1), array(named_struct('first', element_at(done, -1).first,
-                  'last', greatest(element_at(done, -1).last, s.last)))),
-           concat(done, array(s))))""")
-    merged = merged.select("doc_id", "n_words", "items", spans.alias("spans"))
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["last"] - s["first"] + 1)
-    return merged.select("doc_id", "n_words", hit.alias("n_hit"), "items", "spans")
+    texts = docs.select(F.col("doc_id").alias("document"), F.col("text").cast("string").alias("text"))
+    return _search(texts, benchmark, window).withColumnRenamed("document", "doc_id")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
+    """``docs``, with all columns, without the documents that benchmark passages make up to a twentieth or more."""
+    texts = docs.select(F.struct(*docs.columns).alias("document"), F.col("text").cast("string").alias("text"))
+    return _search(texts, benchmark, window).where(~contaminated()).select("document.*")
 
 
 def contaminated() -> F.Column:

@@ -111,6 +111,17 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return judged.select(*names, "counts", verdict.alias("verdict"))
 
 
+def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs``, with all columns, without the documents that a rule rejects.
+
+    The kept rows come out of a generator: the optimizer would move a filter
+    below the steps that build the verdict and repeat them for every word.
+    """
+    judged = judge_quality(docs, labels)
+    row = F.struct(*docs.columns)
+    return judged.select(F.explode(F.when(F.col("verdict.kept"), F.array(row))).alias("document")).select("document.*")
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdict of every document, with the table's labels naming trusted ones."""
     judged = judge_quality(read_table(spark, base_dir, "documents", ["doc_id", "text"]),
