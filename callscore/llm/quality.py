@@ -88,8 +88,9 @@ def shape_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
     every, target = sum(r[1] for r in rows), sum(r[2] for r in rows)
     ratios = [0.0] * BUCKETS
     if target:
+        scale = every / target  # one trusted n-gram stands for so many; added to both sides, it damps rare buckets
         for bucket, n, own in rows:
-            ratios[bucket] = math.log((own + 0.5) / (target + 0.5 * BUCKETS)) - math.log((n + 0.5) / (every + 0.5 * BUCKETS))
+            ratios[bucket] = math.log((own * scale + scale) / (n + scale))
     return ratios
 
 
