@@ -109,7 +109,7 @@ def generate(
     prompt_col: str,
     backend_factory: Callable[[], object],
     policy: RetryPolicy,
-    tasks: int = 8,
+    tasks: int | None = None,
     requests_per_second: float | None = None,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
@@ -122,6 +122,7 @@ def generate(
     ship_library()
     keep = [f for f in df.schema.fields if f.name != prompt_col]
     schema = StructType(keep + RESULT_FIELDS)
+    tasks = tasks or df.sparkSession.sparkContext.defaultParallelism
     interval = tasks / requests_per_second if requests_per_second else 0.0
     names = [f.name for f in keep]
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from callscore.operators.review import latest_reviews
 
 
-def latest_pairs(log: DataFrame) -> DataFrame:
-    return latest_reviews(log.select("seq", "doc_path", "category", "model_score", "human_score", "comment"), with_revisions=False)
+def latest_pairs(log: DataFrame, *others: str) -> DataFrame:
+    """The scores of each latest review, with the columns ``others``."""
+    return latest_reviews(log.select("seq", "doc_path", "category", "model_score", "human_score", *others), with_revisions=False)
 
 
 def confusion(pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -149,7 +150,7 @@ def model_human_bias(log: DataFrame) -> DataFrame:
 
 def disagreements(log: DataFrame, min_gap: int = 2) -> DataFrame:
     """Latest answers where human and model differ by ``min_gap`` or more."""
-    pairs = latest_pairs(log)
+    pairs = latest_pairs(log, "comment")
     gap = F.col("human_score") - F.col("model_score")
     return pairs.where(F.abs(gap) >= F.lit(min_gap)).select(
         "doc_path", "category", "seq", "model_score", "human_score", gap.alias("gap"), "comment"

@@ -32,10 +32,10 @@ def read_review_log(spark: SparkSession, schema: StructType, root: str | None =
 def append_review_rows(
     spark: SparkSession, rows: DataFrame, root: str | None = None, id_range: tuple[int, int] | None = None
 ) -> DataFrame:
-    """Appends rows of submissions the stored log does not hold yet.
+    """Appends the answers, by submission and category, that the stored log does not hold yet.
 
-    A rerun after a stop finds its submissions already logged and adds
-    nothing, so every submission is appended at most once.  ``id_range``
+    A rerun after a stop adds what the stopped append left out and nothing
+    else, so every submission ends up in the log whole and once.  ``id_range``
     (lowest, highest submission id of ``rows``) limits that check to the
     log's rows in the range, which Parquet statistics find without reading
     the rest of the log.
@@ -47,8 +47,8 @@ def append_review_rows(
     logged = spark.read.parquet(path).where(F.col("submission_id").isNotNull())
     if id_range is not None:
         logged = logged.where(F.col("submission_id").between(*id_range))
-    logged = logged.select("submission_id").distinct()
-    new = rows.join(logged, "submission_id", "left_anti").select(*rows.columns)
+    logged = logged.select("submission_id", "category").distinct()
+    new = rows.join(logged, ["submission_id", "category"], "left_anti").select(*rows.columns)
     new.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 

@@ -5,22 +5,17 @@ the storage root, named after the job and its source folder, so a restart
 with the same source resumes exactly where it stopped.
 
 Event-time operators emit a window or session only once the watermark has
-passed it.  When a feed is known to be complete, ``advance_clock`` appends
-one row to the job's clock source with an event time beyond every window;
-the next run then closes and emits everything still open.  Clock rows carry
-no data and never reach the output.
+passed it.  Jobs never move the watermark beyond the data: what is still open
+is added to their result from the feed, and a later run goes on with it.
 """
 
 from __future__ import annotations
 
-import datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from callscore.session import source_tag, table_path
-from callscore.sources.tables import read_table
+from callscore.sources.tables import read_table, table_location
 
 
 def job_root(spark: SparkSession, name: str, source_dir: str) -> str:
@@ -31,38 +26,33 @@ def _feed_files(name: str) -> str:
     return f"{{{name}.parquet,{name}-*.parquet}}"
 
 
-def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """One service table as a file stream.
+def _feed(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern of a table's files, now and later.
 
-    The table's file and any later part files named ``<name>-<part>.parquet``
-    in the same folder are read; each new part arrives as new rows.
+    A table that is a folder takes new files in that folder, a single file
+    part files named ``<name>-<part>.parquet`` beside it.
     """
-    schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", _feed_files(name))
+    location = table_location(base_dir, name)
+    files = spark.read.parquet(location).inputFiles()
+    if files and all(file.endswith(f"/{name}.parquet") for file in files):
+        return base_dir, _feed_files(name)
+    return location, "*.parquet"
+
+
+def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """One service table as a file stream; each new file arrives as new rows."""
+    folder, pattern = _feed(spark, base_dir, name)
+    reader = spark.readStream.schema(read_table(spark, base_dir, name).schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base_dir)
+    return reader.parquet(folder)
 
 
 def read_feed(spark: SparkSession, base_dir: str, name: str, columns: list[str]) -> DataFrame:
-    """The rows the stream of ``name`` has available now, read as a batch (all part files)."""
+    """The rows the stream of ``name`` has available now, read as a batch."""
+    folder, pattern = _feed(spark, base_dir, name)
     schema = read_table(spark, base_dir, name).schema
-    return spark.read.schema(schema).option("pathGlobFilter", _feed_files(name)).parquet(base_dir).select(*columns)
-
-
-def clock_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The job's clock source: rows of one timestamp column ``ts``."""
-    folder = f"{root}/clock"
-    spark.createDataFrame([], "ts timestamp").write.mode("append").parquet(folder)
-    return spark.readStream.schema("ts timestamp").parquet(folder)
-
-
-def advance_clock(spark: SparkSession, root: str, after: Column, source: DataFrame, margin: datetime.timedelta) -> None:
-    """Appends a clock row ``margin`` after the latest event time of ``source``."""
-    latest = source.agg(F.max(after).alias("ts")).first()["ts"]
-    if latest is None:
-        return
-    spark.createDataFrame([(latest + margin,)], "ts timestamp").write.mode("append").parquet(f"{root}/clock")
+    return spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(folder).select(*columns)
 
 
 def run_until_idle(writer: DataStreamWriter) -> None:

@@ -23,7 +23,7 @@ from callscore.plans.model_calls import SCORE_DOCUMENTS_FROM_REPLIES_SQL
 from callscore.rubric import CATEGORIES, DRIVERS
 from callscore.sources.store import VersionedTable
 from callscore.sources.tables import read_table
-from callscore.streaming.feed import advance_clock, clock_stream, job_root, read_feed, read_stream, run_until_idle
+from callscore.streaming.feed import job_root, read_feed, read_stream, run_until_idle
 
 SESSION_GAP = datetime.timedelta(minutes=30)
 SESSION_WATERMARK = "3 days"
@@ -38,8 +38,7 @@ def transcript_sessions(segments: DataFrame, gap: datetime.timedelta = SESSION_G
     """Session-window assembly of segments that arrive as a stream.
 
     A session holds the segments of one call whose arrivals are at most
-    ``gap`` apart (so the window gap is one microsecond wider).  Rows with a
-    null call id are clock rows and produce nothing.
+    ``gap`` apart (so the window gap is one microsecond wider).
     """
     start = F.coalesce(F.col("start_ts"), F.lit(0.0))
     end = F.coalesce(F.col("end_ts"), start)
@@ -57,8 +56,6 @@ def transcript_sessions(segments: DataFrame, gap: datetime.timedelta = SESSION_G
         F.max("end_ts").alias("max_end"),
         F.sum("words").alias("words"),
     )
-    # Filter on the aggregate only: a filter on the key would be pushed below
-    # the watermark and hide the clock rows from it.
     return sessions.where(F.size("segments") > 0).select(
         "call_id",
         F.col("session.start").alias("session_start"),
@@ -69,26 +66,22 @@ def transcript_sessions(segments: DataFrame, gap: datetime.timedelta = SESSION_G
     )
 
 
-def stream_transcripts(spark: SparkSession, base_dir: str, close_open: bool = True) -> DataFrame:
-    """Transcripts of call sessions, appended once each session has been quiet for the gap."""
+def stream_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transcripts of call sessions, stored once each session has been quiet for the gap.
+
+    The result also has the sessions that may still go on, as they stand now;
+    those aren't stored, and a later run continues them.
+    """
     root = job_root(spark, "transcripts", base_dir)
-    feed = read_stream(spark, base_dir, "speech_segments").drop("audio")
-    clock = clock_stream(spark, root).select(
-        F.lit(None).cast("string").alias("file_id"), F.col("ts").alias("arrived_at"),
-        F.lit(None).cast("string").alias("transcription"), F.lit(None).cast("double").alias("start_ts"),
-        F.lit(None).cast("double").alias("end_ts"), F.lit(None).cast("long").alias("seg_id"),
-    )
-    events = feed.select("file_id", "arrived_at", "transcription", "start_ts", "end_ts", "seg_id").unionByName(clock)
-    writer = (
-        transcript_sessions(events).writeStream.outputMode("append").format("parquet")
+    columns = ["file_id", "arrived_at", "transcription", "start_ts", "end_ts", "seg_id"]
+    feed = read_stream(spark, base_dir, "speech_segments").select(*columns)
+    run_until_idle(
+        transcript_sessions(feed).writeStream.outputMode("append").format("parquet")
         .option("path", f"{root}/sessions").option("checkpointLocation", f"{root}/checkpoint")
     )
-    run_until_idle(writer)
-    if close_open:
-        margin = datetime.timedelta(days=4) + SESSION_GAP
-        advance_clock(spark, root, F.col("arrived_at"), read_feed(spark, base_dir, "speech_segments", ["arrived_at"]), margin)
-        run_until_idle(writer)
-    return spark.read.parquet(f"{root}/sessions")
+    now = transcript_sessions(read_feed(spark, base_dir, "speech_segments", columns))
+    closed = spark.read.schema(now.schema).parquet(f"{root}/sessions")
+    return closed.unionByName(now.join(closed, ["call_id", "session_start"], "left_anti"))
 
 
 STREAM_TRANSCRIPTS_SQL = r"""
@@ -109,7 +102,7 @@ SELECT file_id AS call_id, session_start, session_end, text, duration_min, word_
 
 
 def rate_limit_windows(calls: DataFrame, watermark: str = MONITOR_WATERMARK) -> DataFrame:
-    """Hourly request, rate-limit and failure counts; clock rows count nothing."""
+    """Hourly request, rate-limit and failure counts."""
     outcome = F.col("outcome")
     real = F.col("request_id").isNotNull()
     hourly = calls.withWatermark("requested_at", watermark).groupBy(F.window("requested_at", "1 hour").alias("w")).agg(
@@ -122,24 +115,21 @@ def rate_limit_windows(calls: DataFrame, watermark: str = MONITOR_WATERMARK) ->
     )
 
 
-def stream_rate_limit_monitor(spark: SparkSession, base_dir: str, close_open: bool = True) -> DataFrame:
-    """Hourly request and rate-limit counts of the model call log, emitted as each hour closes."""
+def stream_rate_limit_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly request and rate-limit counts of the model call log, stored as each hour closes.
+
+    The result also has the hours that are still open, as they stand now.
+    """
     root = job_root(spark, "rate_limit_monitor", base_dir)
-    feed = read_stream(spark, base_dir, "model_calls").select("request_id", "outcome", "error", "requested_at")
-    clock = clock_stream(spark, root).select(
-        F.lit(None).cast("long").alias("request_id"), F.lit(None).cast("string").alias("outcome"),
-        F.lit(None).cast("string").alias("error"), F.col("ts").alias("requested_at"),
-    )
-    writer = (
-        rate_limit_windows(feed.unionByName(clock)).writeStream.outputMode("append").format("parquet")
+    columns = ["request_id", "outcome", "error", "requested_at"]
+    feed = read_stream(spark, base_dir, "model_calls").select(*columns)
+    run_until_idle(
+        rate_limit_windows(feed).writeStream.outputMode("append").format("parquet")
         .option("path", f"{root}/windows").option("checkpointLocation", f"{root}/checkpoint")
     )
-    run_until_idle(writer)
-    if close_open:
-        margin = datetime.timedelta(days=2, hours=1)
-        advance_clock(spark, root, F.col("requested_at"), read_feed(spark, base_dir, "model_calls", ["requested_at"]), margin)
-        run_until_idle(writer)
-    return spark.read.parquet(f"{root}/windows")
+    now = rate_limit_windows(read_feed(spark, base_dir, "model_calls", columns))
+    closed = spark.read.schema(now.schema).parquet(f"{root}/windows")
+    return closed.unionByName(now.join(closed, "window_start", "left_anti").select(*now.columns))
 
 
 STREAM_RATE_LIMIT_MONITOR_SQL = """
@@ -248,101 +238,28 @@ STREAM_SCORES_UPSERT_SQL = (
 )
 
 
-SUBMISSION_WATERMARK = "10 minutes"
-SUBMISSION_GAP = "10 minutes"
-SUBMISSION_FIELDS = ("doc_path", "category", "human_score", "comment")
-
+def stream_ingest_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review submissions taken in as they arrive, each in the log at most once.
 
-def whole_submissions(
-    rows: DataFrame, watermark: str = SUBMISSION_WATERMARK, gap: str = SUBMISSION_GAP
-) -> DataFrame:
-    """Groups a stream of submission rows into whole submissions.
-
-    The rows of one submission come from one saved form, so their
-    submitted_at values lie close together, though not always equal.  A
-    session window per submission id collects rows no more than ``gap``
-    apart; it is complete once the watermark has passed its last row plus
-    the gap, and append mode emits it exactly once, however its rows were
-    split across files or batches.  Clock rows (null submission id) add
-    nothing to any group.
-    """
-    row = F.struct(*[F.col(c) for c in SUBMISSION_FIELDS])
-    grouped = rows.withWatermark("submitted_at", watermark).groupBy(
-        "submission_id", F.session_window("submitted_at", gap)
-    ).agg(F.collect_list(F.when(F.col("submission_id").isNotNull(), row)).alias("rows"))
-    # Filter on the aggregate only, so the clock rows still reach the watermark.
-    return grouped.where(F.size("rows") > 0)
-
-
-def stream_ingest_submissions(spark: SparkSession, base_dir: str, close_open: bool = True) -> DataFrame:
-    """Review submissions taken in as they arrive, each appended to the log at most once.
-
-    Spark's streaming state gathers each submission's rows until it is whole;
-    each micro-batch then judges whole submissions only.  Accepted rows get
-    the model score shown at review time and seq values that depend only on
-    the submission, so a replayed batch yields the same rows, which the
-    append then skips.
+    Each micro-batch stores its rows below its own number, so a replayed
+    batch replaces itself.  A submission is judged on all rows received so
+    far, however far apart they came; the log and the rejected answers with
+    their reasons are then published as new versions, each as a whole.
     """
     root = job_root(spark, "ingest_submissions", base_dir)
-    log_root = f"{root}/log"
-    quarantine_root = f"{root}/quarantine"
+    feed = read_stream(spark, base_dir, "review_submissions").select("submission_id", "doc_path", "category", "human_score", "comment")
+
+    def receive(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/received/batch={batch_id}")
+
+    run_until_idle(feed.writeStream.foreachBatch(receive).option("checkpointLocation", f"{root}/checkpoint"))
     scores = read_table(spark, base_dir, "score_rows", ["seq", "doc_path", *CATEGORIES])
-    base_log = read_table(spark, base_dir, "review_log", ["seq", "submission_id"])
-    logged_before = base_log.where(F.col("submission_id").isNotNull()).select("submission_id").distinct()
-    out_cols = ["seq", "submission_id", "doc_path", "category", "model_score", "human_score", "comment"]
-
-    def _append_new(df: DataFrame, path: str, low: int, high: int) -> None:
-        # Only rows of this batch's id range can repeat it; submission ids
-        # grow over time, so the range filter lets Parquet skip the row
-        # groups of earlier batches instead of reading the whole output.
-        try:
-            seen = (
-                spark.read.parquet(path)
-                .select("submission_id")
-                .where(F.col("submission_id").between(low, high))
-                .distinct()
-            )
-            df = df.join(seen, "submission_id", "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        df.write.mode("append").parquet(path)
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        # The batch is used by several actions; keep it so the stateful plan runs once.
-        subs = batch.select("submission_id", F.explode("rows").alias("r")).select("submission_id", "r.*").persist()
-        try:
-            bounds = subs.agg(F.min("submission_id").alias("low"), F.max("submission_id").alias("high")).first()
-            if bounds is None or bounds["low"] is None:
-                return
-            verdicts = rops.validate_submissions(subs, scores.select("doc_path"))
-            fresh = subs.join(logged_before, "submission_id", "left_anti")
-            paired = rops.pair_reviews(fresh, verdicts, scores)
-            rows = rops.assign_log_seq(paired, base_log).select(*out_cols)
-            _append_new(rows, log_root, bounds["low"], bounds["high"])
-            _append_new(verdicts.where(~F.col("accepted")), quarantine_root, bounds["low"], bounds["high"])
-        finally:
-            subs.unpersist()
-
-    feed = read_stream(spark, base_dir, "review_submissions").select("submission_id", *SUBMISSION_FIELDS, "submitted_at")
-    clock = clock_stream(spark, root).select(
-        F.lit(None).cast("long").alias("submission_id"),
-        *[F.lit(None).cast(t).alias(c) for c, t in zip(SUBMISSION_FIELDS, ("string", "string", "long", "string"))],
-        F.col("ts").alias("submitted_at"),
-    )
-    writer = (
-        whole_submissions(feed.unionByName(clock)).writeStream.outputMode("append")
-        .foreachBatch(ingest).option("checkpointLocation", f"{root}/checkpoint")
-    )
-    run_until_idle(writer)
-    if close_open:
-        margin = datetime.timedelta(hours=1)
-        advance_clock(spark, root, F.col("submitted_at"), read_feed(spark, base_dir, "review_submissions", ["submitted_at"]), margin)
-        run_until_idle(writer)
-    try:
-        return spark.read.parquet(log_root).select(*out_cols)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return spark.createDataFrame([], "seq long, submission_id long, doc_path string, category string, "
-                                         "model_score long, human_score long, comment string")
+    log = read_table(spark, base_dir, "review_log", ["seq", "submission_id"])
+    rows = spark.read.schema(feed.schema).parquet(f"{root}/received")
+    verdicts = rops.validate_submissions(rows, scores.select("doc_path"))
+    fresh = rows.join(log.where("submission_id is not null").select("submission_id").distinct(), "submission_id", "left_anti")
+    accepted = rops.assign_log_seq(rops.pair_reviews(fresh, verdicts, scores), log)
+    rejected = rows.join(verdicts.where(~F.col("accepted")).drop("doc_path"), "submission_id")
+    VersionedTable(spark, "quarantine", root=f"{root}/quarantine").commit(rejected)
+    return VersionedTable(spark, "log", root=f"{root}/log").commit_and_read(
+        accepted.select("seq", "submission_id", "doc_path", "category", "model_score", "human_score", "comment"))

@@ -1,4 +1,3 @@
-import datetime as dt
 import glob
 import shutil
 import tempfile
@@ -56,7 +55,7 @@ def test_submission_split_across_files_is_judged_whole(spark):
     part2 = split.join(first_half.select("row_id"), "row_id", "left_anti")
     _single_file(part1, feed, "review_submissions.parquet")
 
-    partial = jobs.stream_ingest_submissions(spark, feed, close_open=False)
+    partial = jobs.stream_ingest_submissions(spark, feed)
     assert partial.where(F.col("submission_id") == last).count() == 0
 
     _single_file(part2, feed, "review_submissions-2.parquet")
@@ -66,7 +65,7 @@ def test_submission_split_across_files_is_judged_whole(spark):
     assert any(r.submission_id == last for r in final)
 
 
-def test_submission_with_rows_seconds_apart_is_judged_whole(spark):
+def test_submission_with_rows_hours_apart_is_judged_whole(spark):
     from pyspark.sql import functions as F
 
     from callscore.plans import review
@@ -79,13 +78,8 @@ def test_submission_with_rows_seconds_apart_is_judged_whole(spark):
     accepted = review.submission_validation(spark, source).where("accepted").select("submission_id")
     chosen = subs.join(accepted, "submission_id", "left_semi").agg(F.min("submission_id")).first()[0]
     last_row = subs.where(F.col("submission_id") == chosen).agg(F.max("row_id")).first()[0]
-    latest = subs.where(F.col("submission_id") != chosen).agg(F.max("submitted_at")).first()[0]
-    # The chosen form's rows are stamped so that the watermark after the first
-    # batch (latest - 10 minutes) falls between them: seven rows 3 s before
-    # it, the last row 4 s after it.
-    stamp = F.when(F.col("row_id") == last_row, F.lit(latest - dt.timedelta(minutes=10, seconds=-4))).otherwise(
-        F.lit(latest - dt.timedelta(minutes=10, seconds=3))
-    )
+    # The chosen form's last row comes hours after its other seven.
+    stamp = F.when(F.col("row_id") == last_row, F.col("submitted_at") + F.expr("INTERVAL 5 HOURS")).otherwise(F.col("submitted_at"))
     shifted = subs.withColumn(
         "submitted_at", F.when(F.col("submission_id") == chosen, stamp).otherwise(F.col("submitted_at"))
     )
@@ -143,11 +137,11 @@ def test_stream_rate_limit_monitor_emits_each_window_once(spark):
     early = calls.where(F.unix_micros("requested_at") <= middle)
     late = calls.where(F.unix_micros("requested_at") > middle)
     feed = _feed_with(spark, source, (), "model_calls", (early,))
-    partial = jobs.stream_rate_limit_monitor(spark, feed, close_open=False).collect()
+    partial = jobs.stream_rate_limit_monitor(spark, feed).collect()
     _single_file(late, feed, "model_calls-2.parquet")
     final = sorted(tuple(r) for r in jobs.stream_rate_limit_monitor(spark, feed).collect())
     assert len(final) == len({r[0] for r in final})
-    assert {tuple(r) for r in partial} <= set(final)
+    assert {r.window_start for r in partial} <= {r[0] for r in final}
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     con.execute(f"CREATE VIEW model_calls AS SELECT * FROM '{source}/model_calls.parquet'")
@@ -167,7 +161,7 @@ def test_stream_transcripts_across_parts_equal_sql(spark):
     segs = spark.read.parquet(source + "/speech_segments.parquet")
     middle = segs.agg(F.percentile_approx(F.unix_micros("arrived_at"), 0.5)).first()[0]
     feed = _feed_with(spark, source, (), "speech_segments", (segs.where(F.unix_micros("arrived_at") <= middle),))
-    jobs.stream_transcripts(spark, feed, close_open=False)
+    jobs.stream_transcripts(spark, feed)
     _single_file(segs.where(F.unix_micros("arrived_at") > middle), feed, "speech_segments-2.parquet")
     final = jobs.stream_transcripts(spark, feed)
 
@@ -182,3 +176,38 @@ def test_stream_transcripts_across_parts_equal_sql(spark):
     con.execute("SET TimeZone='UTC'")
     con.execute(f"CREATE VIEW speech_segments AS SELECT * FROM '{source}/speech_segments.parquet'")
     assert norm(final.collect()) == norm(con.execute(jobs.STREAM_TRANSCRIPTS_SQL).fetchall())
+
+
+def _folder_feed(spark, name, copies=()):
+    """A table stored as a folder of part files, the second of which comes later."""
+    source, feed = data_dir("sf0.001"), tempfile.mkdtemp(prefix="feed-")
+    for table in copies:
+        shutil.copy(f"{source}/{table}.parquet", f"{feed}/{table}.parquet")
+    halves = spark.read.parquet(f"{source}/{name}.parquet").randomSplit([0.5, 0.5], seed=3)
+    halves[0].repartition(3).write.parquet(f"{feed}/{name}.parquet")
+    return feed, lambda: halves[1].repartition(2).write.mode("append").parquet(f"{feed}/{name}.parquet")
+
+
+def test_streams_read_tables_stored_as_folders(spark):
+    from callscore.plans import assembly, review
+
+    source = data_dir("sf0.001")
+    for name, stream, batch, copies in (
+        ("speech_segments", jobs.stream_ingest_summary, assembly.ingest_summary, ()),
+        ("review_log", jobs.stream_agreement, review.agreement_metrics, ()),
+        ("review_submissions", jobs.stream_ingest_submissions, review.ingest_reviews, ("score_rows", "review_log")),
+    ):
+        feed, add_rest = _folder_feed(spark, name, copies)
+        stream(spark, feed)
+        add_rest()
+        assert sorted(stream(spark, feed).collect()) == sorted(batch(spark, source).collect())
+
+
+def test_interrupted_append_is_completed_once(spark):
+    from callscore.sources.reviews import append_review_rows
+
+    rows = spark.createDataFrame([(k, 5, f"c{k}") for k in range(8)], "seq long, submission_id long, category string")
+    root = tempfile.mkdtemp(prefix="log-")
+    append_review_rows(spark, rows.where("seq < 3"), root)  # a stopped append leaves some rows
+    for _ in range(2):
+        assert sorted(append_review_rows(spark, rows, root).collect()) == sorted(rows.collect())
