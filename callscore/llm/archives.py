@@ -27,7 +27,7 @@ from callscore.sources.tables import read_table
 
 SKIPPABLE = 0x184D2A5D
 #: Uncompressed size at which a file ends, of the records a dictionary is built from, and of the dictionary.
-FILE_BYTES, SAMPLE_BYTES, DICTIONARY_BYTES = 64 << 20, 4 << 20, 64 << 10
+FILE_BYTES, SAMPLE_BYTES, DICTIONARY_BYTES = 64 << 20, 1 << 20, 32 << 10
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"

@@ -39,7 +39,7 @@ BATCH = 30
 #: A candidate is dropped once it is similar enough with less than this probability.
 MISS_PROBABILITY = 1e-6
 #: Larger buckets are compared in blocks instead of by pairs.
-SMALL_BUCKET = 64
+SMALL_BUCKET = 32
 #: Documents of a block; a task compares two blocks.
 BLOCK = 256
 
@@ -179,19 +179,21 @@ def link_documents(docs: DataFrame, words_per_shingle: int = 5, percent: int = 8
     buckets = bands.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
     members = stored(bands.join(buckets, "key"), "buckets")
 
-    small = members.where(F.col("size") <= SMALL_BUCKET).select("key", "node")
-    pairs = small.join(small.withColumnRenamed("node", "other"), "key").where("node < other").select("node", "other").distinct()
-    signatures = firsts.select("node", "signature")
-    others = signatures.select(F.col("node").alias("other"), F.col("signature").alias("other_signature"))
-    pairs = pairs.join(signatures, "node").join(others, "other").select("node", "other", "signature", "other_signature")
-    pairs = stored(pairs.mapInArrow(_compare_signatures(steps), "node long, other long"), "pairs")
-
     chains = members.where(F.col("size") > SMALL_BUCKET).select("node", "first").distinct()
     family = connected_components(chains)
     family = family.union(family.select("component", "component").distinct()).toDF("node", "family")
     blocks = family.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     large = stored(family.join(blocks, "family"), "families")
 
+    # Members of one family meet in its blocks, so they aren't paired again in small buckets.
+    small = members.where(F.col("size") <= SMALL_BUCKET).select("node", "key").join(large.select("node", "family"), "node", "left")
+    pairs = small.join(small.toDF("other", "key", "other_family"), "key").where("node < other and coalesce(family != other_family, true)")
+    pairs = pairs.select("node", "other").distinct()
+    signatures = firsts.select("node", "signature")
+    others = signatures.select(F.col("node").alias("other"), F.col("signature").alias("other_signature"))
+    pairs = pairs.join(signatures, "node").join(others, "other").select("node", "other", "signature", "other_signature")
+    pairs = stored(pairs.mapInArrow(_compare_signatures(steps), "node long, other long"), "pairs")
+
     needed = pairs.select("node").union(pairs.select("other")).union(large.select("node")).distinct()
     texts = docs.withColumnRenamed("doc_id", "node").join(needed, "node", "left_semi")
     texts = stored(texts, "texts")
