@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -43,16 +44,21 @@ class BytePairs:
             return bytes(map(signs.__getitem__, token))
 
         vocabulary = {spell(token): id for token, id in settings["model"]["vocab"].items() if set(token) <= signs.keys()}
-        merges = [tuple(map(spell, m if isinstance(m, list) else m.split(" "))) for m in settings["model"]["merges"]]
-        ranks = {merge: rank for rank, merge in enumerate(merges)}
-        parts = {left + right: (left, right) for left, right in reversed(merges)}
-        self.automaton = MergeAutomaton(vocabulary, lambda left, right: ranks.get((left, right)), parts)
+        self.vocabulary, self.merges, self.spell = vocabulary, settings["model"]["merges"], spell
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.labels = {id: token for token, id in vocabulary.items()} | {id: text.encode() for text, id in self.special.items()}
         self.word = regex.compile(WORD)
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.words: dict[str, list[int]] = {}
 
+    @cached_property
+    def automaton(self) -> MergeAutomaton:
+        """Built on first use: decoding needs the labels alone."""
+        merges = [tuple(map(self.spell, m if isinstance(m, list) else m.split(" "))) for m in self.merges]
+        ranks = {merge: rank for rank, merge in enumerate(merges)}
+        parts = {left + right: (left, right) for left, right in reversed(merges)}
+        return MergeAutomaton(self.vocabulary, lambda left, right: ranks.get((left, right)), parts)
+
     def _words(self, text: str) -> Iterator[list[int]]:
         words = self.words
         for word in self.word.findall(text):
