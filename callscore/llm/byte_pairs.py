@@ -9,21 +9,27 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscore.llm.merges import TABLE_SIZE, MergeAutomaton
+from callscore.llm.merges import MergeAutomaton, WordTable
 from callscore.llm.words import text_slices
 from callscore.sources.tables import read_table
 
-WORD = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Contractions, letters, digits, other signs, and space that no word takes; {} stand for letters, digits and space.
+WORD = r"'(?:[sdmt]|ll|ve|re)| ?[{0}]+| ?[{1}]+| ?[^{2}{0}{1}]+|[{2}]+(?![^{2}])|[{2}]+"
+CLASSES = (r"\p{L}", r"\p{N}", r"\s")
+#: Ends the words that are encoded together; bytes are spelled as the characters below it.
+BREAK = "\u0100"
 
 
 def byte_signs() -> dict[str, int]:
@@ -33,53 +39,87 @@ def byte_signs() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+def common_ranges(signs: str) -> str:
+    """The class ``signs`` as ranges of characters up to U+FFFF, which ``re`` looks up in a bitmap."""
+    runs = regex.findall(f"[{signs}]+", "".join(map(chr, range(1 << 16))))
+    return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
+
+
 class BytePairs:
     """Encoder and decoder for one tokenizer file of the ``tokenizers`` library, in JSON."""
 
     def __init__(self, source: str):
         settings = json.loads(source)
-        signs = byte_signs()
-
-        def spell(token: str) -> bytes:
-            return bytes(map(signs.__getitem__, token))
-
-        vocabulary = {spell(token): id for token, id in settings["model"]["vocab"].items() if set(token) <= signs.keys()}
-        self.vocabulary, self.merges, self.spell = vocabulary, settings["model"]["merges"], spell
+        spelling = str.maketrans({sign: chr(b) for sign, b in byte_signs().items()})
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        self.labels = {id: token for token, id in vocabulary.items()} | {id: text.encode() for text, id in self.special.items()}
-        self.word = regex.compile(WORD)
+        self.ids = {token.translate(spelling): id for token, id in settings["model"]["vocab"].items() if token not in self.special}
+        merges = (m if isinstance(m, list) else m.split(" ") for m in settings["model"]["merges"])
+        self.merges = [(left.translate(spelling), right.translate(spelling)) for left, right in merges]
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.words: dict[str, list[int]] = {}
+        self.word, self.rare = regex.compile(WORD.format(*CLASSES)), re.compile("[\U00010000-\U0010ffff]")
+        self.common_word = re.compile(WORD.format(*map(common_ranges, CLASSES)))
+        self.table = WordTable(self._encode_words)
 
     @cached_property
     def automaton(self) -> MergeAutomaton:
         """Built on first use: decoding needs the labels alone."""
-        merges = [tuple(map(self.spell, m if isinstance(m, list) else m.split(" "))) for m in self.merges]
-        ranks = {merge: rank for rank, merge in enumerate(merges)}
-        parts = {left + right: (left, right) for left, right in reversed(merges)}
-        return MergeAutomaton(self.vocabulary, lambda left, right: ranks.get((left, right)), parts)
-
-    def _words(self, text: str) -> Iterator[list[int]]:
-        words = self.words
-        for word in self.word.findall(text):
-            ids = words.get(word)
-            if ids is None:
-                if len(words) >= TABLE_SIZE:
-                    words.clear()
-                ids = words[word] = self.automaton.encode(word.encode())
-            yield ids
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text; the tokenizer's special strings become their own ids."""
-        if self.split is None or not any(special in text for special in self.special):
-            return np.fromiter(chain.from_iterable(self._words(text)), np.int32)
-        parts = self.split.split(text)
-        return np.fromiter(chain.from_iterable([self.special[part]] if part in self.special else chain.from_iterable(
-            self._words(part)) for part in parts), np.int32)
-
-    def decode(self, ids: list[int]) -> str:
-        """The text that the ids' labels spell; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.labels.__getitem__, ids)).decode(errors="replace")
+        ranks = {merge: rank for rank, merge in enumerate(self.merges)}
+        parts = {left + right: (left, right) for left, right in reversed(self.merges)}
+        return MergeAutomaton([token for token in self.ids if len(token) == 1], parts, lambda left, right: ranks.get((left, right)))
+
+    @cached_property
+    def numbers(self) -> list[int]:
+        """The id of each of the automaton's tokens."""
+        return [self.ids[token] for token in self.automaton.tokens]
+
+    @cached_property
+    def labels(self) -> pa.Array:
+        """The bytes that each id stands for."""
+        spelled = {id: token.encode("latin-1") for token, id in self.ids.items()} | {id: text.encode() for text, id in self.special.items()}
+        return pa.array([spelled.get(id, b"") for id in range(max(spelled) + 1)], pa.large_binary())
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        automaton, sizes, values = self.automaton, [], []
+        spelled = [word.encode().decode("latin-1") for word in words]
+        last, _ = automaton.prefixes(BREAK.join(spelled))
+        end = -1
+        for word, signs in zip(words, spelled):
+            start, end = end + 1, end + 1 + len(signs)
+            if word in self.special:
+                sizes.append(1), values.append(self.special[word])
+                continue
+            place, path = end, []
+            while place > start:
+                path.append(self.numbers[last[place]])
+                place -= automaton.sizes[last[place]]
+            sizes.append(len(path)), values.extend(reversed(path))
+        return np.array(sizes, np.int64), np.array(values, np.int32)
+
+    def words(self, text: str) -> list[str]:
+        """The parts of a text that are encoded on their own; special strings are parts as well."""
+        if self.split is not None and any(special in text for special in self.special):
+            parts = self.split.split(text)
+            return list(chain.from_iterable([part] if part in self.special else self.word.findall(part) for part in parts))
+        return (self.word if self.rare.search(text) else self.common_word).findall(text)
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """Token ids of each text; the tokenizer's special strings become their own ids."""
+        words = list(map(self.words, texts))
+        sizes, ids = self.table(list(chain.from_iterable(words)))
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, words)])]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that the ids' labels spell; bytes that aren't UTF-8 become replacement characters."""
+        spelled = self.labels.take(ids.flatten())
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        ends = pc.binary_length(spelled).to_numpy().cumsum()
+        ends = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int64)), spelled.buffers()[2]])
+        try:
+            return texts.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
 def _tokenizer(sent: dict) -> BytePairs:
@@ -100,10 +140,8 @@ def encode_texts(docs: DataFrame, source: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(sent.value)
         for batch in (part for whole in batches for part in text_slices(whole, "text", 1 << 20)):
-            ids = [tokenizer.encode(text or "") for text in batch.column("text").to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            values = pa.array(np.concatenate(ids), pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "ids"])
+            ids = tokenizer.encode([text or "" for text in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
     own = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return own.mapInArrow(run, f"doc_id {own.schema['doc_id'].dataType.simpleString()}, ids array<int>")
@@ -118,8 +156,7 @@ def decode_ids(encoded: DataFrame, source: str) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
-                texts = [tokenizer.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column("ids")]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, tokenizer.decode(batch.column("ids"))], [*batch.schema.names, "text"])
 
     own = encoded.select("doc_id", "ids")
     return own.mapInArrow(run, f"doc_id {own.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")

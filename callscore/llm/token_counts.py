@@ -9,20 +9,23 @@ budget, without encoding again.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from callscore.llm.merges import TABLE_SIZE, MergeAutomaton
+from callscore.llm.merges import MergeAutomaton, WordTable, can_follow
 from callscore.llm.words import text_slices
 from callscore.sources.tables import read_table
 
 SPACE = "▁"
+#: Separates the words that are counted together; the model turns it into ``SPACE``, so no word has it.
+BREAK = " "
 TOKEN_LIMIT = 4096
 
 
@@ -39,26 +42,21 @@ class PieceMerges(MergeAutomaton):
         score = {pieces.id_to_piece(i): pieces.get_score(i) for i in range(pieces.get_piece_size())
                  if not (pieces.is_control(i) or pieces.is_byte(i) or pieces.is_unknown(i) or pieces.is_unused(i))}
         self.runs = {len(piece) for piece in score if set(piece) == {SPACE}} | {1}
-        words = {piece: -s for piece, s in score.items() if set(piece) != {SPACE} or len(piece) == 1}
-        self.words = words
-        super().__init__({piece: k for k, piece in enumerate(piece for piece in words if len(piece) == 1)}, self._rank, {})
-        self.longest = max(map(len, words))
-        names = list(self.ids)
+        order = {piece: -s for piece, s in score.items() if len(piece) > 1 and set(piece) != {SPACE}}
+        signs = dict.fromkeys(piece for piece in score if len(piece) == 1)
+        parts, birth = {}, {}
+
+        def rank(left: str, right: str) -> float | None:
+            return birth.get(left + right)
+
         # In the order of merging, each piece is made of the two tokens that spell it so far.
-        for piece in sorted((piece for piece in words if len(piece) > 1), key=words.__getitem__):
-            if all(sign in self.ids for sign in piece):
-                self.arcs.clear()
-                halves = self.encode(piece)
-                if len(halves) == 2:
-                    self.parts[piece] = (names[halves[0]], names[halves[1]])
-                    self.birth[piece] = words[piece]
-                    self.ids[piece] = len(names)
-                    names.append(piece)
-        self.arcs.clear()
-
-    def _rank(self, one: str, other: str) -> float | None:
-        joined = one + other
-        return self.words[joined] if joined in self.ids else None
+        for piece in sorted(order, key=order.__getitem__):
+            for k in range(1, len(piece)):
+                halves = piece[:k], piece[k:]
+                if all(half in signs or half in parts for half in halves) and can_follow(*halves, rank, parts, birth):
+                    parts[piece], birth[piece] = halves, order[piece]
+                    break
+        super().__init__(list(signs), parts, rank)
 
 
 def joined_spaces(count: int, runs: set[int]) -> int:
@@ -78,57 +76,66 @@ class PrefixCounts:
 
     def __init__(self, model: bytes):
         self.merges = PieceMerges(model)
-        self.unit = regex.compile(f"({SPACE}+)([^{SPACE}]*)")
-        self.units: dict[tuple[str, str], np.ndarray] = {}
+        self.signs = {token for token in self.merges.tokens if len(token) == 1}
         self.most = max(self.merges.runs)
         self.spaces = [joined_spaces(k, self.merges.runs) for k in range(self.most)]
+        # A word with the spaces before it, but for the first.
+        self.word = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]*)")
+        self.words = WordTable(self._count_words)
 
     def _spaces(self, count: int) -> int:
         return count // self.most + self.spaces[count % self.most]
 
-    def _unit(self, spaces: str, word: str) -> np.ndarray:
-        """Counts after each character of some spaces and the word behind them."""
-        text, ids = SPACE + word, self.merges.ids
-        begin, done, counts, tokens = 0, 0, [], []
-        for end, sign in enumerate(text + "\0"):
-            if end == len(text) or sign not in ids:  # without a piece, so nothing joins across it
-                last, own = self.merges.prefixes(text[begin:end])
-                counts += [done + count for count in own[1:]]
-                tokens = tokens or last
-                if end < len(text):
-                    done = (counts[-1] if counts else 0) + len(sign.encode())
-                    counts.append(done)
-                begin = end + 1
-        table, before = np.array(counts, np.int32), len(spaces) - 1
-        if before:
-            # The last space joins the word or, if it is a token of its own, the spaces before it.
-            alone = [True] * (len(text) + 1)
-            for end in range(1, len(tokens)):
-                start = end - len(tokens[end])
-                alone[end] = alone[start] if start else tokens[end] == SPACE
-            alone[len(tokens):] = [alone[len(tokens) - 1]] * (len(alone) - len(tokens))
-            table += np.where(alone[1:], self._spaces(before + 1) - 1, self._spaces(before)).astype(np.int32)
-            table = np.concatenate([np.array([self._spaces(k) for k in range(1, before + 1)], np.int32), table])
-        return table
-
-    def table(self, text: str) -> np.ndarray:
-        """Tokens of the first 0, 1, 2, ... characters of ``text``."""
-        if not text:
-            return np.zeros(1, np.int32)
-        found = []
-        for key in self.unit.findall(SPACE + text.replace(" ", SPACE)):
-            counts = self.units.get(key)
-            if counts is None:
-                if len(self.units) >= TABLE_SIZE:
-                    self.units.clear()
-                counts = self.units[key] = self._unit(*key)
-            found.append(counts)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        table = np.concatenate(found)
-        before = np.cumsum(table[np.cumsum(sizes) - 1]) - table[np.cumsum(sizes) - 1]
-        table += np.repeat(before, sizes).astype(np.int32)
-        table[0] = 0  # the space that the model puts before a text is no token of an empty one
-        return table
+    def _count_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Counts after each character of the words, each with one more space before it."""
+        bare = [word.lstrip(SPACE) for word in words]
+        text = BREAK.join(SPACE + word for word in bare) + BREAK
+        last, count = self.merges.prefixes(text)
+        ends = np.cumsum([len(word) + 2 for word in bare])
+        # Nothing joins across a character without a piece: counts go on from what was before it.
+        counts, done = np.array(count, np.int64), np.zeros(len(text) + 1, np.int64)
+        for sign in set(text) - self.signs - {BREAK}:
+            for found in re.finditer(re.escape(sign), text):
+                done[found.end()] = counts[found.start()] + len(sign.encode())
+        counts += np.cumsum(done)
+        starts = np.concatenate([[0], ends[:-1]])
+        counts -= np.repeat(np.cumsum(done)[starts], np.diff(np.append(starts, len(text) + 1)))
+        inside = np.ones(len(text) + 1, bool)
+        inside[starts] = inside[ends] = False
+        sizes, values = ends - starts - 1, counts[inside].astype(np.int32)
+        if any(map(str.startswith, words, repeat(SPACE))):
+            rows = np.split(values, np.cumsum(sizes)[:-1])
+            for k, (word, own) in enumerate(zip(words, bare)):
+                if len(word) > len(own):
+                    rows[k] = self._after_spaces(len(word) - len(own), last[starts[k]:ends[k]], rows[k])
+            sizes, values = np.array(list(map(len, rows)), np.int64), np.concatenate(rows)
+        return sizes, values
+
+    def _after_spaces(self, before: int, last: list[int], counts: np.ndarray) -> np.ndarray:
+        """The counts of a word with ``before`` more spaces in front.
+
+        The last space joins the word or, if it is a token of its own, the
+        spaces before it.
+        """
+        alone = [True] * len(last)
+        for end in range(2, len(last)):
+            start = end - self.merges.sizes[last[end]] if last[end] >= 0 else end - 1
+            alone[end] = alone[start] if start else False
+        counts = counts + np.where(alone[1:], self._spaces(before + 1) - 1, self._spaces(before)).astype(np.int32)
+        return np.concatenate([np.array([self._spaces(k) for k in range(1, before + 1)], np.int32), counts])
+
+    def tables(self, texts: list[str]) -> pa.ListArray:
+        """For each text, the tokens of its first 0, 1, 2, ... characters."""
+        words = [self.word.findall(SPACE + text.replace(" ", SPACE)) for text in texts]
+        sizes, counts = self.words(list(chain.from_iterable(words)))
+        ends = np.cumsum(sizes)
+        before = np.cumsum(counts[ends - 1], dtype=np.int64) - counts[ends - 1]
+        firsts = np.cumsum([0, *map(len, words)])  # each text begins with a word
+        before -= np.repeat(before[firsts[:-1]], np.diff(firsts))
+        counts += np.repeat(before, sizes).astype(np.int32)
+        starts = np.concatenate([[0], ends])[firsts]
+        counts[starts[:-1]] = 0  # the space that the model puts before a text is no token of an empty one
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(counts, pa.int32()))
 
 
 def prefix_tables(docs: DataFrame, model: bytes) -> DataFrame:
@@ -146,11 +153,8 @@ def prefix_tables(docs: DataFrame, model: bytes) -> DataFrame:
         sent.value["counter"] = counter  # the tables of earlier tasks of this process
         for batch in (part for whole in batches for part in text_slices(whole, "text", 1 << 20)):
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            tables = [counter.table(text) for text in texts]
-            ends = np.cumsum([0, *map(len, tables)], dtype=np.int32)
-            counts = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tables), pa.int32()))
             sizes = pa.array([len(text.encode()) for text in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, counts], ["doc_id", "n_bytes", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, counter.tables(texts)], ["doc_id", "n_bytes", "counts"])
 
     own = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return own.mapInArrow(run, f"doc_id {own.schema['doc_id'].dataType.simpleString()}, n_bytes long, counts array<int>")
