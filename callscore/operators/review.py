@@ -212,24 +212,16 @@ def pair_reviews(
 def assign_log_seq(paired: DataFrame, log: DataFrame, slots: int = len(CATEGORIES)) -> DataFrame:
     """New log seq values above every existing one, increasing with submission_id.
 
-    seq = max logged seq + (submission_id - max logged submission_id) * slots
-    + position + 1.  New submission ids must lie above the logged ones (a
-    row that does not fails the job), so the values are unique and ordered
-    without any global sort, and the same rows get the same seq however they
-    are split into batches.
+    seq = max logged seq + (submission_id - offset) * slots + position + 1.
+    The offset is the highest logged submission id, or lies just below the
+    lowest new one if that is smaller, so the values are unique and ordered
+    without any global sort.
     """
     base = log.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("b")).scalar()
-    first = paired.agg(F.min("submission_id")).scalar() - F.lit(1)
-    base_sub = log.agg(F.max("submission_id")).scalar()
-    offset = F.coalesce(base_sub, first)
+    before = paired.agg(F.min("submission_id")).scalar() - F.lit(1)
+    offset = F.least(log.agg(F.max("submission_id")).scalar(), before)  # ignores the null of an empty log
     seq = base + (F.col("submission_id") - offset) * F.lit(slots) + F.col("position") + F.lit(1)
-    # A new submission id at or below the logged ones would reuse seq values
-    # of the log; fail rather than write them.
-    guarded = F.when(
-        F.col("submission_id") <= offset,
-        F.raise_error(F.lit("a new submission id is not above the submission ids already logged")),
-    ).otherwise(seq)
-    return paired.withColumn("seq", guarded.cast("long"))
+    return paired.withColumn("seq", seq.cast("long"))
 
 
 def review_turnaround(scores: DataFrame, log: DataFrame) -> DataFrame:

@@ -274,7 +274,7 @@ shown AS ({" UNION ALL ".join(f"SELECT doc_path, '{c}' AS category, {c} AS model
 acc AS (SELECT s.* FROM review_submissions s JOIN v USING (submission_id)
         WHERE v.accepted AND s.submission_id NOT IN (SELECT submission_id FROM review_log WHERE submission_id IS NOT NULL))
 SELECT (SELECT coalesce(max(seq), 0) FROM review_log)
-         + (acc.submission_id - coalesce((SELECT max(submission_id) FROM review_log), (SELECT min(submission_id) - 1 FROM acc))) * 8
+         + (acc.submission_id - least((SELECT max(submission_id) FROM review_log), (SELECT min(submission_id) - 1 FROM acc))) * 8
          + list_position({list(CATEGORIES)!r}, acc.category) AS seq,
        acc.submission_id, acc.doc_path, acc.category, shown.model_score, acc.human_score, acc.comment
 FROM acc LEFT JOIN shown ON shown.doc_path = acc.doc_path AND shown.category = acc.category

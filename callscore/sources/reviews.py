@@ -35,7 +35,10 @@ def append_review_rows(
     """Appends the answers, by submission and category, that the stored log does not hold yet.
 
     A rerun after a stop adds what the stopped append left out and nothing
-    else, so every submission ends up in the log whole and once.  ``id_range``
+    else, so every submission ends up in the log whole and once.  If the log
+    already uses one of the new ``seq`` values, as it may when a submission
+    with a lower id comes later, the new rows are numbered on from its end.
+    ``id_range``
     (lowest, highest submission id of ``rows``) limits that check to the
     log's rows in the range, which Parquet statistics find without reading
     the rest of the log.
@@ -44,11 +47,16 @@ def append_review_rows(
     path = store.latest_path()
     if path is None:
         path = store.commit(rows.limit(0))
-    logged = spark.read.parquet(path).where(F.col("submission_id").isNotNull())
+    log = spark.read.parquet(path)
+    logged = log.where(F.col("submission_id").isNotNull())
     if id_range is not None:
         logged = logged.where(F.col("submission_id").between(*id_range))
     logged = logged.select("submission_id", "category").distinct()
     new = rows.join(logged, ["submission_id", "category"], "left_anti").select(*rows.columns)
+    first = new.agg(F.min("seq")).first()[0]
+    if first is not None and not log.where(F.col("seq") >= first).join(new, "seq", "left_semi").isEmpty():
+        last = log.agg(F.max("seq")).first()[0]
+        new = new.withColumn("seq", F.col("seq") + F.lit(last - first + 1))
     new.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 

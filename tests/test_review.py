@@ -94,14 +94,21 @@ def test_append_review_rows_once_per_submission(spark, tmp_path):
     assert sorted(r.submission_id for r in log.collect()) == [10, 11, 12]
 
 
-def test_new_submission_below_logged_ids_fails(spark):
-    import pytest
-
+def test_new_submission_below_logged_ids_is_numbered_above_the_log(spark, tmp_path):
     from callscore.operators import review as rops
+    from callscore.sources.reviews import append_review_rows
 
+    # Made-up log and submission rows for the test.
     log = spark.createDataFrame([(5, 20)], "seq long, submission_id long")
-    paired = spark.createDataFrame([(21, 0), (19, 0)], "submission_id long, position long")
-    with pytest.raises(Exception, match="not above"):
-        rops.assign_log_seq(paired, log).collect()
+    paired = spark.createDataFrame([(21, 0), (19, 1), (19, 0)], "submission_id long, position long")
+    low = {(r.submission_id, r.position): r.seq for r in rops.assign_log_seq(paired, log).collect()}
+    assert 5 < low[19, 0] < low[19, 1] < low[21, 0]
     ok = rops.assign_log_seq(paired.where("submission_id > 20"), log).collect()
     assert [r.seq for r in ok] == [5 + 8 + 0 + 1]
+    empty = rops.assign_log_seq(paired, log.limit(0)).where("submission_id = 19").collect()
+    assert sorted(r.seq for r in empty) == [9, 10]
+
+    schema, root = "seq long, submission_id long, category string", str(tmp_path / "log")
+    append_review_rows(spark, spark.createDataFrame([(14, 21, "macro"), (15, 21, "demand")], schema), root=root)
+    later = append_review_rows(spark, spark.createDataFrame([(14, 19, "macro"), (15, 19, "demand")], schema), root=root)
+    assert sorted(later.collect()) == [(14, 21, "macro"), (15, 21, "demand"), (16, 19, "macro"), (17, 19, "demand")]
