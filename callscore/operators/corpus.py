@@ -152,11 +152,11 @@ def dataset_manifest(docs: DataFrame) -> DataFrame:
 
     Each (path, text) pair is hashed with MD5 over a length-prefixed
     encoding; the two 64-bit halves are summed as decimals across rows, so
-    the digest ignores row order and partitioning.
+    the digest ignores row order and partitioning.  Null differs from empty.
     """
     path = F.col("doc_path")
-    encoded = F.concat(F.length(path).cast("string"), F.lit(":"), path, F.col("text"))
-    h = F.md5(encoded)
+    named = F.coalesce(F.concat(F.length(path).cast("string"), F.lit(":"), path), F.lit("null"))
+    h = F.md5(F.concat(named, F.coalesce(F.concat(F.lit("="), F.col("text")), F.lit(""))))
     hi = F.conv(F.substring(h, 1, 16), 16, 10).cast("decimal(20,0)")
     lo = F.conv(F.substring(h, 17, 16), 16, 10).cast("decimal(20,0)")
     agg = docs.agg(

@@ -50,3 +50,17 @@ def test_translation_coverage_ratio(spark):
     docs = spark.createDataFrame(DOCS[:2], DOC_SCHEMA)
     ratios = {r.call_id: r.word_ratio for r in ops.translation_coverage(segments, docs, low=0.2, high=3.0).collect()}
     assert ratios == {"1": 1.0, "2": 0.25}
+
+
+def test_dataset_manifest_ignores_order_and_sees_every_change(spark):
+    # Invented documents for the test.
+    rows = [("a", "one"), ("ab", "é"), ("b", None), ("c", ""), (None, "x")]
+
+    def manifest(rows, parts=1):
+        return tuple(ops.dataset_manifest(spark.createDataFrame(rows, DOC_SCHEMA).repartition(parts)).first())
+
+    whole = manifest(rows)
+    assert whole[1:] == (6, 5) and manifest(rows[::-1], 4) == whole
+    changed = [("a", "onE"), ("a", "bé"), ("d", None), ("c", None), ("", "x")]
+    digests = {manifest(rows[:k] + [row] + rows[k + 1:])[0] for k, row in enumerate(changed)}
+    assert len(digests | {whole[0]}) == 6
