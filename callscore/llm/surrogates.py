@@ -10,6 +10,7 @@ a real value, is drawn again.  All steps are built-in expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,17 +31,24 @@ _NAME = r"\p{Lu}[\p{L}'’-]++"
 _TITLE = rf"(?:{'|'.join(FEMALE + MALE + EITHER)})\.? "
 _SECRET = r"(?i:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)[\"']?\s?[:=]\s?[\"']?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_IP = rf"(?<![\p{{N}}.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\p{{N}})"
+_SSN = r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\d-])"
+_LOCAL_PHONE = r"(?<![\p{N}-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
+_PHONE_GROUP = r"(?:[ .-]?\(?\d{1,4}\)?)"
+# A telephone number ends where a number written like a card begins.
+_BEFORE_CARD = r"(?=[ -](?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\d|[ -]\d{4}(?!\d)))"
 PATTERNS = (
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     rf"(?<![\p{{L}}\p{{N}}]){_SECRET}[\p{{L}}\p{{N}}+/_=-]{{6,}}",
     rf"(?<![\p{{L}}\p{{N}}]){_TITLE}{_NAME}(?: {_NAME}){{0,2}}",
     r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    rf"(?<![\p{{N}}.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\p{{N}})",
-    r"\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\d)",
+    _IP,
+    rf"\+\d{{1,3}}(?:{_PHONE_GROUP}{{2,5}}?{_BEFORE_CARD}|{_PHONE_GROUP}{{2,5}}(?!\d))",
     r"(?<![\p{N}+])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
-    r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    r"(?<![\p{N}-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
-    r"(?<![\p{N}-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    _SSN,
+    _LOCAL_PHONE,
+    # Numbers side by side, in which _card_pieces looks for cards.
+    rf"(?<!\p{{N}})\d(?:(?:[ -](?!{_IP}|{_SSN}|{_LOCAL_PHONE}))?\d){{12,}}+",
 )
 ANY = "|".join(PATTERNS)
 #: What every match has; most texts don't, and this is much quicker to find out.
@@ -88,11 +96,50 @@ def _name_pieces(found: Column) -> Column:
     return F.concat(F.array(_piece(title)), F.flatten(tagged))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _is_card(digits: Column) -> Column:
+    return F.length(digits).between(13, 19) & (_luhn_sum(digits, 1) % 10 == 0)
+
+
+def _card_pieces(found: Column) -> Column:
+    """Cards among numbers side by side, such as a card and its expiry date; the other numbers stay.
+
+    A card is one number or several in a row, all but the last of four digits
+    or more; the fewest that pass the checksum count.  Without any, all
+    numbers together may be a card in an unusual spelling.
+    """
+    def split(numbers: Column) -> Column:
+        def joined(start: Column, count: Column) -> Column:
+            return F.array_join(F.slice(numbers, start + 1, count), "")
+
+        def passes(run: Column) -> Column:
+            return run.rlike(r"^[ -]?(?:\d{4,19}[ -])*\d{1,19}$") & _is_card(_digits(run))
+
+        sizes = F.array(*map(F.lit, range(1, 6)))
+        runs = F.transform(numbers, lambda _, i: F.struct(
+            i.alias("at"), F.get(F.filter(sizes, lambda n: passes(joined(i, n))), F.lit(0)).alias("size")))
+        start = F.struct(F.lit(0).alias("end"), F.array(_piece(F.lit(""))).alias("pieces"))
+        return F.aggregate(F.filter(runs, lambda run: run["size"].isNotNull()), start, lambda done, run: F.when(
+            run["at"] < done["end"], done).otherwise(F.struct(
+                (run["at"] + run["size"]).alias("end"),
+                F.concat(done["pieces"], F.array(
+                    _piece(joined(done["end"], run["at"] - done["end"])),
+                    _piece(joined(run["at"], run["size"]), "card", _digits(joined(run["at"], run["size"]))))).alias("pieces"))),
+            lambda done: F.concat(done["pieces"], F.array(_piece(joined(done["end"], F.size(numbers))))))
+
+    whole = F.array(_piece(found, F.when(_is_card(_digits(found)), "card"), _digits(found)))
+    cards = _bound(F.regexp_extract_all(found, F.lit(r"[ -]?\d+"), F.lit(0)), split)
+    return _bound(cards, lambda pieces: F.when(F.size(pieces) > 2, pieces).otherwise(whole))
+
+
 def _pieces(found: Column) -> Column:
     """What a match consists of: parts to replace, with their kind, and parts that stay."""
     label = F.regexp_extract(found, f"^{_SECRET}", 0)
     secret = F.regexp_replace(found, f"^{_SECRET}", "")
-    card = F.when(_luhn_sum(_digits(found), 1) % 10 == 0, "card")
     return (
         F.when(found.contains("@"), F.array(_piece(found, "email", F.lower(found))))
         .when(found.rlike(f"^{_SECRET}"), F.array(_piece(label), _piece(secret, "secret", secret)))
@@ -101,7 +148,7 @@ def _pieces(found: Column) -> Column:
         .when(found.rlike(r"^\d+\.\d+\.\d+\.\d+$"), F.array(_piece(found, "ip", found)))
         .when(found.rlike(r"^\d{3}-\d{2}-\d{4}$"), F.array(_piece(found, "ssn", _digits(found))))
         .when(found.rlike(r"^[+(]|^\d{3}[.-]\d{3}[.-]\d{4}$"), F.array(_piece(found, "phone", _digits(found))))
-        .otherwise(F.array(_piece(found, card, _digits(found)))))
+        .otherwise(_card_pieces(found)))
 
 
 def _like(value: Column, stream: Column) -> Column:
@@ -185,7 +232,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     The same ``key`` and corpus give the same surrogates.  Texts without
     personal data, null and empty ones included, are returned as they are.
-    Numbers that fail the card checksum aren't cards and stay.
+    Numbers without a part that passes the card checksum aren't cards and stay.
     """
     names = docs.columns
     private = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ANY), F.lit(False))

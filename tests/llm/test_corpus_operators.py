@@ -149,6 +149,28 @@ def test_surrogates_keep_identity_and_format(spark):
     assert re.fullmatch(r"ssn \d{3}-\d{2}-\d{4}", out[7].text) and out[7].text != rows[7]
 
 
+def test_cards_beside_other_numbers_get_their_surrogate(spark):
+    # All numbers are made up for this test; the cards only pass the checksum.
+    card, spaced, amex = "4785380592391139", "4785 3805 9239 1139", "3782 822463 10005"
+    texts = [
+        f"{card}", f"{card} 12/26", f"{card} 123", f"2 {card}", f"12 26 {card} 123 7", f"{spaced} 12/26", f"{spaced} 123",
+        f"7 {spaced}", f"no-{card}-1", f"{card} {card}", f"{spaced} {spaced} 99", f"{card} 192.168.10.7", f"{card} 123-45-6789",
+        f"{spaced} 555-123-4567", f"+47 1234 5678 {spaced}", f"+1 555 123 4567 {spaced} 12/26", f"{amex} 1226",
+        "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17", "9" * 20_000, "7 " * 20_000,
+    ]
+    found = surrogates.replace_personal_data(frame(spark, dict(enumerate(texts))), "key").collect()
+    out = [r.text for r in sorted(found, key=lambda r: r.doc_id)]
+    new = out[0]
+    grouped = " ".join(new[k:k + 4] for k in range(0, 16, 4))
+    assert new != card and len(new) == 16
+    assert out[1:11] == [f"{new} 12/26", f"{new} 123", f"2 {new}", f"12 26 {new} 123 7", f"{grouped} 12/26", f"{grouped} 123",
+                         f"7 {grouped}", f"no-{new}-1", f"{new} {new}", f"{grouped} {grouped} 99"]
+    for at, private in ((11, "192.168.10.7"), (12, "123-45-6789"), (13, "555-123-4567"), (14, "1234 5678"), (15, "555 123 4567")):
+        assert (new in out[at] or grouped in out[at]) and private not in out[at]
+    assert amex not in out[16] and out[16].endswith(" 1226")
+    assert out[17:] == texts[17:]
+
+
 def test_surrogates_stay_distinct_when_draws_collide(spark):
     values = spark.createDataFrame([("email", f"{a}{b}@x.test") for a in "abcdefgh" for b in "abcdefgh"], "kind string, value string")
     found = surrogates.assign_surrogates(values, "key").collect()
