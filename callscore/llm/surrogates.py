@@ -29,7 +29,11 @@ EITHER = ("Dr", "Prof")
 
 _NAME = r"\p{Lu}[\p{L}'’-]++"
 _TITLE = rf"(?:{'|'.join(FEMALE + MALE + EITHER)})\.? "
-_SECRET = r"(?i:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)[\"']?\s?[:=]\s?[\"']?"
+_SECRET = r"(?i:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)[\"']?\s?[:=]\s?[\"']?+"
+# Up to the closing quote; without one up to the next white space.
+_SECRET_VALUE = (
+    r"(?:(?<=\")(?:\\.|[^\"\\\r\n]){6,}+(?=\")|(?<=')(?:\\.|[^'\\\r\n]){6,}+(?=')"
+    r"|(?:(?<![\"'])|(?<=\")(?![^\"\r\n]*+\")|(?<=')(?![^'\r\n]*+'))\S{6,}+)")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _IP = rf"(?<![\p{{N}}.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\p{{N}})"
 _SSN = r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\d-])"
@@ -39,7 +43,7 @@ _PHONE_GROUP = r"(?:[ .-]?\(?\d{1,4}\)?)"
 _BEFORE_CARD = r"(?=[ -](?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\d|[ -]\d{4}(?!\d)))"
 PATTERNS = (
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    rf"(?<![\p{{L}}\p{{N}}]){_SECRET}[\p{{L}}\p{{N}}+/_=-]{{6,}}",
+    rf"(?<![\p{{L}}\p{{N}}]){_SECRET}{_SECRET_VALUE}",
     rf"(?<![\p{{L}}\p{{N}}]){_TITLE}{_NAME}(?: {_NAME}){{0,2}}",
     r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     _IP,
@@ -136,13 +140,19 @@ def _card_pieces(found: Column) -> Column:
     return _bound(cards, lambda pieces: F.when(F.size(pieces) > 2, pieces).otherwise(whole))
 
 
+def _secret_pieces(found: Column) -> Column:
+    """The label, the secret and the punctuation after it; signs alone, as in ``password: ******``, are a mask and stay."""
+    label = F.regexp_extract(found, f"^{_SECRET}", 0)
+    value = F.regexp_replace(found, f"^{_SECRET}", "")
+    secret = F.regexp_extract(value, r"(?s)^.*[\p{L}\p{N}](?:[^\p{L}\p{N}]*[^\p{L}\p{N}\"'.,;:!?)\]}>])?", 0)
+    return F.array(_piece(label), _piece(secret, F.when(secret != "", "secret"), secret), _piece(F.substring(value, F.length(secret) + 1, F.length(value))))
+
+
 def _pieces(found: Column) -> Column:
     """What a match consists of: parts to replace, with their kind, and parts that stay."""
-    label = F.regexp_extract(found, f"^{_SECRET}", 0)
-    secret = F.regexp_replace(found, f"^{_SECRET}", "")
     return (
-        F.when(found.contains("@"), F.array(_piece(found, "email", F.lower(found))))
-        .when(found.rlike(f"^{_SECRET}"), F.array(_piece(label), _piece(secret, "secret", secret)))
+        F.when(found.rlike(f"^{_SECRET}"), _secret_pieces(found))
+        .when(found.contains("@"), F.array(_piece(found, "email", F.lower(found))))
         .when(found.rlike(f"^{_TITLE}"), _name_pieces(found))
         .when(found.rlike("^[A-Z]"), F.array(_piece(found, "iban", F.regexp_replace(found, " ", ""))))
         .when(found.rlike(r"^\d+\.\d+\.\d+\.\d+$"), F.array(_piece(found, "ip", found)))
@@ -183,6 +193,8 @@ def _surrogate(key: str, attempt: int) -> Column:
     body = F.concat(F.substring(value, 1, 1), F.substring(numbers, F.lit(2), size - 2))
     card = F.concat(body, ((10 - _luhn_sum(body, 0) % 10) % 10).cast("string"))
     ip = F.concat_ws(".", (byte(0) % 223 + 1).cast("string"), *(byte(i).cast("string") for i in (1, 2, 3)))
+    # Later attempts get longer, as few letters and digits among other signs run out.
+    secret = F.concat(_like(value, stream), F.substring(F.translate(stream, "0123456789", "ghjkmnpqrs"), 33, 2 * attempt))
     iban = F.concat(F.substring(value, 1, 2), _like(F.expr("substring(value, 3)"), stream))
 
     def name(script: str) -> Column:
@@ -193,7 +205,7 @@ def _surrogate(key: str, attempt: int) -> Column:
 
     person = F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).when(value.rlike(r"\p{IsGreek}"), name("greek")).otherwise(name("latin"))
     return (F.when(kind == "email", email).when(kind == "phone", phone).when(kind == "card", card).when(kind == "ip", ip)
-            .when(kind == "iban", iban).when(kind.isin("secret", "ssn"), _like(value, stream)).otherwise(person))
+            .when(kind == "iban", iban).when(kind == "secret", secret).when(kind == "ssn", _like(value, stream)).otherwise(person))
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:

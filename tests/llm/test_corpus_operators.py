@@ -171,6 +171,22 @@ def test_cards_beside_other_numbers_get_their_surrogate(spark):
     assert out[17:] == texts[17:]
 
 
+def test_secrets_are_replaced_whole(spark):
+    # Invented passwords and tokens.
+    texts = {
+        "password=pa$$word1 next": "pa word1", "token=eyJhbGci.eyJzdWIi.c2ln": "eyJhbGci eyJzdWIi c2ln", "password=hunter!secret, next": "hunter secret",
+        'pwd: "open the gate" next': "open the gate", "{'token': 'ab\\'cdefg', 'n': 1}": "ab cdefg", 'secret = "never.closed next': "never closed",
+        "password: p@ssw0rd.x": "ssw0rd", "password=hunter!secret": "hunter secret", "password=----1-": "1",
+    }
+    found = surrogates.replace_personal_data(frame(spark, dict(enumerate([*texts, "password: ****** next", 'token: "" next']))), "key").collect()
+    out = [r.text for r in sorted(found, key=lambda r: r.doc_id)]
+    for (text, parts), new in zip(texts.items(), out):
+        assert not set(parts.split()) & set(re.findall(r"\w+", new)), new
+        assert text.endswith(" next") == new.endswith(" next")
+    assert out[2] == out[7] + ", next" and out[4].endswith("', 'n': 1}")
+    assert out[-2:] == ["password: ****** next", 'token: "" next']
+
+
 def test_surrogates_stay_distinct_when_draws_collide(spark):
     values = spark.createDataFrame([("email", f"{a}{b}@x.test") for a in "abcdefgh" for b in "abcdefgh"], "kind string, value string")
     found = surrogates.assign_surrogates(values, "key").collect()
