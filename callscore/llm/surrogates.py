@@ -2,8 +2,9 @@
 
 Found are e-mail addresses, telephone numbers, IPv4 addresses, payment card
 numbers, IBANs, US social security numbers, passwords and tokens after their
-label, and names after a form of address.  Every distinct value gets one
-surrogate across the corpus, so mentions of the same person or account still
+label, and names after a form of address with their other mentions in the same
+text.  Every distinct value of a kind gets one surrogate across the corpus, so
+mentions of the same person or account still
 belong together; a surrogate that another value has, or that itself occurs as
 a real value, is drawn again.  All steps are built-in expressions.
 """
@@ -27,6 +28,7 @@ FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Го
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "господин", "Г-н", "г-н", "Κύριος")
 EITHER = ("Dr", "Prof")
 
+NAME_KINDS = ("given_f", "given_m", "given", "surname")
 _NAME = r"\p{Lu}[\p{L}'’-]++"
 _TITLE = rf"(?:{'|'.join(FEMALE + MALE + EITHER)})\.? "
 _SECRET = r"(?i:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)[\"']?\s?[:=]\s?[\"']?+"
@@ -94,10 +96,50 @@ def _name_pieces(found: Column) -> Column:
     names = F.split(F.regexp_replace(found, rf"^{_TITLE}", ""), " ")
     given = F.when(title.rlike(f"^(?:{'|'.join(FEMALE)})\\b"), "given_f").when(
         title.rlike(f"^(?:{'|'.join(MALE)})\\b"), "given_m").otherwise("given")
-    tagged = F.transform(names, lambda name, i: F.array(
-        _piece(F.when(i > 0, " ").otherwise("")),
-        _piece(name, F.when(i == F.size(names) - 1, "surname").otherwise(given), F.lower(name))))
-    return F.concat(F.array(_piece(title)), F.flatten(tagged))
+    ending = r"(?:['’][sS])?['’-]*$"  # as in "Smith's"
+
+    def tagged(name: Column, i: Column) -> Column:
+        bare = F.regexp_replace(name, ending, "")
+        return F.array(_piece(F.when(i > 0, " ").otherwise("")),
+                       _piece(bare, F.when(i == F.size(names) - 1, "surname").otherwise(given), F.lower(bare)),
+                       _piece(F.regexp_extract(name, ending, 0)))
+
+    return F.concat(F.array(_piece(title)), F.flatten(F.transform(names, tagged)))
+
+
+def _with_mentions(pieces: Column) -> Column:
+    """``pieces`` of a text with every capitalised mention of its names tagged, and one kind for each name.
+
+    A name is a given name if it is one anywhere in the text, and neutral if
+    forms of address of both genders stand before it.
+    """
+    def names(*kinds: str) -> Column:
+        return F.array_distinct(F.transform(F.filter(pieces, lambda piece: piece["kind"].isin(*kinds)), lambda piece: piece["value"]))
+
+    def tagged(known: Column) -> Column:
+        # Of names that begin alike the longer one comes first.
+        words = F.array_join(F.sort_array(known["all"], asc=False), "|")
+        pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"), words, F.lit(r")(?![\p{L}\p{N}])"))
+
+        def kind(name: Column) -> Column:
+            female, male = F.array_contains(known["given_f"], name), F.array_contains(known["given_m"], name)
+            return F.when(female & ~male, "given_f").when(male & ~female, "given_m").when(
+                female | F.array_contains(known["given"], name), "given").otherwise("surname")
+
+        def named(shown: Column) -> Column:
+            shown = F.coalesce(shown, F.lit(""))
+            return _piece(shown, F.when(shown != "", kind(F.lower(shown))), F.lower(shown))
+
+        def mentions(piece: Column) -> Column:
+            gaps, found = F.split(piece["shown"], pattern, -1), F.regexp_extract_all(piece["shown"], pattern, F.lit(0))
+            return _bound(F.struct(gaps.alias("gaps"), found.alias("found")), lambda parts: F.flatten(F.transform(
+                parts["gaps"], lambda gap, i: F.array(_piece(gap), named(F.get(parts["found"], i))))))
+
+        return F.flatten(F.transform(pieces, lambda piece: F.when(piece["kind"].isNull(), mentions(piece)).when(
+            piece["kind"].isin(*NAME_KINDS), F.array(named(piece["shown"]))).otherwise(F.array(piece))))
+
+    known = F.struct(names(*NAME_KINDS).alias("all"), *(names(kind).alias(kind) for kind in NAME_KINDS[:3]))
+    return F.when(F.exists(pieces, lambda piece: F.coalesce(piece["kind"].isin(*NAME_KINDS), F.lit(False))), _bound(known, tagged)).otherwise(pieces)
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -235,7 +277,7 @@ def _as_shown(shown: Column, kind: Column, surrogate: Column) -> Column:
     filled = F.aggregate(F.split(surrogate, ""), F.regexp_replace(shown, r"\d", "\x00"), lambda done, digit: F.overlay(
         done, digit, F.instr(done, "\x00"), F.lit(1)))
     return (F.when(kind.isin("phone", "card", "ssn"), filled)
-            .when(kind.isin("given", "given_f", "given_m", "surname"), F.when(shown == F.upper(shown), F.upper(surrogate)).otherwise(F.initcap(surrogate)))
+            .when(kind.isin(*NAME_KINDS), F.when(shown == F.upper(shown), F.upper(surrogate)).otherwise(F.initcap(surrogate)))
             .otherwise(surrogate))
 
 
@@ -253,7 +295,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     rest = F.element_at("gaps", -1)
     pieces = F.concat(F.flatten(F.transform("matches", lambda match, i: F.concat(
         F.array(_piece(F.get("gaps", i))), _pieces(match)))), F.array(_piece(rest)))
-    found = stored(found.select(F.monotonically_increasing_id().alias("row"), "document", pieces.alias("pieces")), "found")
+    found = found.select("document", pieces.alias("pieces"))
+    found = stored(found.select(F.monotonically_increasing_id().alias("row"), "document", _with_mentions(F.col("pieces")).alias("pieces")), "found")
 
     values = found.select("row", F.posexplode("pieces").alias("at", "piece")).where("piece.kind is not null")
     values = values.select("row", "at", "piece.*")

@@ -187,6 +187,23 @@ def test_secrets_are_replaced_whole(spark):
     assert out[-2:] == ["password: ****** next", 'token: "" next']
 
 
+def test_every_mention_of_a_name_gets_the_same_surrogate(spark):
+    # Invented people.
+    texts = {
+        1: "Mr John Smith called. Smith said that John's smith, SMITH & Smithson, paid. Write to smith@corp.test, Smith!",
+        2: "Dr Anna Smith and Mrs Anna Smith's car: Anna", 3: "Smith and John are not addressed here: 12:30",
+        4: "Доктор Иванов, г-н Иванов. Иванов", 5: "Mr Andrea Rossi, Mrs Andrea Weber, Dr Andrea Jones",
+    }
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(frame(spark, texts), "key").collect()}
+    one = re.fullmatch(r"Mr (\w+) (\w+) called. (\w+) said that (\w+)'s smith, (\w+) & Smithson, paid. Write to \S+@\S+, (\w+)!", out[1])
+    assert one and one[1] == one[4] != "John" and one[2] == one[3] == one[6] != "Smith" and one[5] == one[2].upper()
+    two = re.fullmatch(r"Dr (\w+) (\w+) and Mrs (\w+) (\w+)'s car: (\w+)", out[2])
+    assert two and two[1] == two[3] == two[5] != "Anna" and two[2] == two[4] == one[2]
+    assert out[3] == texts[3]
+    assert "Иванов" not in out[4] and len(set(re.findall(r"[А-Я]\w+", out[4]))) == 2
+    assert len(set(re.findall(r"(?:Mr|Mrs|Dr) (\w+)", out[5]))) == 1
+
+
 def test_surrogates_stay_distinct_when_draws_collide(spark):
     values = spark.createDataFrame([("email", f"{a}{b}@x.test") for a in "abcdefgh" for b in "abcdefgh"], "kind string, value string")
     found = surrogates.assign_surrogates(values, "key").collect()
