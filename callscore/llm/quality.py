@@ -1,10 +1,12 @@
-"""Quality rules: simple text counts, then a likelihood ratio of hashed n-grams.
-
-The ratio compares two multinomials over hashed n-grams: one of trusted
-documents, one of the whole corpus.  The n-grams are made of word shapes, in
-which letters and digits shrink to one sign and plain words in a row to one
-word: what remains is how a text is written (punctuation, symbols, lists), in
-any language.  All steps are built-in expressions.
+"""Quality rules: simple text counts, then likelihood ratios of hashed n-grams.
+
+The ratios compare two multinomials over hashed n-grams: one of trusted
+documents, one of the whole corpus.  There are n-grams of lower-cased words,
+which tell what is written, and of word shapes, in which letters and digits
+shrink to one sign and plain words in a row to one word: what remains is how a
+text is written (punctuation, symbols, lists), in any language.  Each kind has
+its own ratio, so that many normal words don't outweigh symbols.  All steps
+are built-in expressions.
 """
 
 from __future__ import annotations
@@ -18,11 +20,12 @@ from callscore.sources.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"#*$%&|<>"
-BUCKETS = 4096
+#: Hash buckets for pairs of shapes, and after them those for pairs of words.
+SHAPE_BUCKETS, WORD_BUCKETS = 4096, 65_536
 #: Trusted documents that the target multinomial is taken from; which ones depends on their ids alone.
 TRUSTED_DOCUMENTS = 20_000
-#: Documents whose mean log ratio per n-gram lies below this are rejected.
-LEAST_RATIO = -1.0
+#: Documents whose mean log ratio per pair of shapes or of words lies below these are rejected.
+LEAST_RATIO, LEAST_WORD_RATIO = -1.0, -0.4
 
 
 def _text() -> Column:
@@ -33,12 +36,19 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACE), "")
 
 
-def _buckets() -> Column:
-    """Hash buckets of all pairs of neighbouring shapes of a text, the last shape alone."""
+def _pairs(words: Column, first: int, size: int) -> Column:
+    """Hash buckets, ``size`` from ``first`` on, of all pairs of neighbouring words, the last word alone."""
+    return F.zip_with(words, F.slice(words, 2, 2_000_000_000), lambda one, other: F.pmod(F.hash(one, other), F.lit(size)) + first)
+
+
+def _shape_buckets() -> Column:
     shape = F.regexp_replace(_text(), r"[\p{L}\p{Nd}]++", "a")
-    words = _words(F.regexp_replace(shape, r"(?:a[ \n])++", "a "))
-    pairs = F.zip_with(words, F.slice(words, 2, 2_000_000_000), lambda one, other: F.hash(one, other))
-    return F.transform(pairs, lambda value: F.pmod(value, F.lit(BUCKETS)))
+    return _pairs(_words(F.regexp_replace(shape, r"(?:a[ \n])++", "a ")), 0, SHAPE_BUCKETS)
+
+
+def _word_buckets() -> Column:
+    words = F.array_remove(F.split(F.lower(_text()), r"[^\p{L}\p{M}\p{Nd}]++"), "")
+    return _pairs(words, SHAPE_BUCKETS, WORD_BUCKETS)
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -74,7 +84,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return out.select("document", counts.alias("counts")).select("document.*", "counts")
 
 
-def shape_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
+def bucket_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
     """Log ratio of trusted to corpus frequency for each hash bucket, all documents counted.
 
     ``labels`` marks trusted documents by ``quality`` 1.  Buckets that
@@ -83,14 +93,15 @@ def shape_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
     trusted = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").alias("trusted_id")).distinct()
     trusted = trusted.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED_DOCUMENTS)
     marked = docs.select("doc_id", "text").join(F.broadcast(trusted), F.col("doc_id") == F.col("trusted_id"), "left")
-    found = marked.select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"), F.explode(_buckets()).alias("bucket"))
+    found = marked.select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"), F.explode(F.concat(_shape_buckets(), _word_buckets())).alias("bucket"))
     rows = found.groupBy("bucket").agg(F.count("*"), F.sum("trusted")).collect()  # one row per bucket at most
-    every, target = sum(r[1] for r in rows), sum(r[2] for r in rows)
-    ratios = [0.0] * BUCKETS
-    if target:
-        scale = every / target  # one trusted n-gram stands for so many; added to both sides, it damps rare buckets
-        for bucket, n, own in rows:
-            ratios[bucket] = math.log((own * scale + scale) / (n + scale))
+    ratios = [0.0] * (SHAPE_BUCKETS + WORD_BUCKETS)
+    for kind in ([r for r in rows if r[0] < SHAPE_BUCKETS], [r for r in rows if r[0] >= SHAPE_BUCKETS]):
+        every, target = sum(r[1] for r in kind), sum(r[2] for r in kind)
+        if target:
+            scale = every / target  # one trusted n-gram stands for so many; added to both sides, it damps rare buckets
+            for bucket, n, own in kind:
+                ratios[bucket] = math.log((own * scale + scale) / (n + scale))
     return ratios
 
 
@@ -98,17 +109,22 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with the struct columns ``counts``, see ``text_counts``, and ``verdict``.
 
     ``verdict.base_failed``: fewer than 10 words, or over a fifth of them in
-    repeated windows.  ``verdict.ratio``: mean log ratio of the text's
-    n-grams, 0 without any.  ``verdict.kept``: neither rule rejects it.
+    repeated windows.  ``verdict.ratio`` and ``verdict.word_ratio``: mean log
+    ratio of the text's pairs of shapes and of words, 0 without any.
+    ``verdict.kept``: no rule rejects it.
     """
-    ratios = F.split(F.lit(",".join(map(repr, shape_ratios(docs, labels)))), ",").cast("array<double>")
+    ratios = F.split(F.lit(",".join(map(repr, bucket_ratios(docs, labels)))), ",").cast("array<double>")
     names = docs.columns
-    judged = text_counts(docs).select(*names, "counts", _buckets().alias("buckets"))
-    total = F.aggregate("buckets", F.lit(0.0), lambda total, bucket: total + F.get(ratios, bucket))
-    ratio = F.when(F.size("buckets") > 0, total / F.size("buckets")).otherwise(0.0)
+    judged = text_counts(docs).select(*names, "counts", _shape_buckets().alias("shape_buckets"), _word_buckets().alias("word_buckets"))
+
+    def mean(buckets: str) -> Column:
+        total = F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + F.get(ratios, bucket))
+        return F.when(F.size(buckets) > 0, total / F.size(buckets)).otherwise(0.0)
+
     failed = (F.col("counts.n_words") < 10) | (100 * F.col("counts.n_repeat_words") > 20 * F.col("counts.n_words"))
-    judged = judged.select(*names, "counts", failed.alias("failed"), ratio.alias("ratio"))
-    verdict = F.struct(F.col("failed").alias("base_failed"), F.col("ratio"), (~F.col("failed") & (F.col("ratio") >= LEAST_RATIO)).alias("kept"))
+    judged = judged.select(*names, "counts", failed.alias("failed"), mean("shape_buckets").alias("ratio"), mean("word_buckets").alias("word_ratio"))
+    kept = ~F.col("failed") & (F.col("ratio") >= LEAST_RATIO) & (F.col("word_ratio") >= LEAST_WORD_RATIO)
+    verdict = F.struct(F.col("failed").alias("base_failed"), "ratio", "word_ratio", kept.alias("kept"))
     return judged.select(*names, "counts", verdict.alias("verdict"))
 
 
@@ -127,4 +143,4 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdict of every document, with the table's labels naming trusted ones."""
     judged = judge_quality(read_table(spark, base_dir, "documents", ["doc_id", "text"]),
                            read_table(spark, base_dir, "labels", ["doc_id", "quality"]))
-    return judged.select("doc_id", "counts.*", "verdict.base_failed", "verdict.kept", "verdict.ratio")
+    return judged.select("doc_id", "counts.*", "verdict.base_failed", "verdict.kept", "verdict.ratio", "verdict.word_ratio")

@@ -312,6 +312,23 @@ def test_quality_counts_and_verdicts(spark, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {k for k, r in found.items() if r.verdict.kept}
 
 
+def test_quality_rejects_junk_in_plain_words(spark):
+    # Made-up prose, and made-up spam with the same punctuation.
+    def sentences(seed: int, words: str) -> str:
+        draw = random.Random(seed)
+        at = [draw.randrange(12) for _ in range(12)]
+        return " ".join(f"{' '.join(words.split()[k:k + 5]).capitalize()}." for k in at)
+
+    prose_words = "the old ferry left its quiet harbour at dawn while two gulls followed over grey water"
+    spam_words = "buy cheap pills online now win free casino bonus today click here best price loans fast"
+    texts = {k: sentences(k, prose_words) for k in range(60)} | {k: sentences(k, spam_words) for k in range(100, 130)}
+    labels = spark.createDataFrame([(k, 1) for k in range(30)], "doc_id long, quality int")
+    found = {r.doc_id: r.verdict for r in quality.judge_quality(frame(spark, texts), labels).collect()}
+    assert all(found[k].ratio >= quality.LEAST_RATIO for k in texts)
+    assert {k for k in texts if found[k].word_ratio >= quality.LEAST_WORD_RATIO} == set(range(60))
+    assert not any(found[k].kept for k in range(100, 130))
+
+
 def test_url_rules(spark):
     urls = {
         "http://WWW.Example.com/en/1?x#y": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
