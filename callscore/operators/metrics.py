@@ -200,3 +200,37 @@ def agreement_by_model(log: DataFrame, scores: DataFrame) -> DataFrame:
         (F.col("s.abs_error") / n).alias("mean_abs_error"),
         F.col("e.bias"),
     )
+
+
+def review_round_measures(log: DataFrame, rows: DataFrame, scores: DataFrame) -> DataFrame:
+    """Agreement and pending work before and after ``rows`` join the log, from one pass over both.
+
+    Five rows: ``measure``, ``before``, ``after``.  The new rows have higher
+    ``seq`` values than the log.  Pairs without a model score count only in
+    ``n_documents``; ``n_pending`` counts documents of ``scores`` without a
+    review.  Everything is 0 for an empty log, but for the pending documents.
+    """
+    columns = ["seq", "doc_path", "category", "model_score", "human_score"]
+    answer = F.struct("seq", "model_score", "human_score")
+    both = log.select(*columns, F.lit(False).alias("new")).unionByName(rows.select(*columns, F.lit(True).alias("new")))
+    latest = both.groupBy("doc_path", "category").agg(F.max(F.when(~F.col("new"), answer)).alias("before"), F.max(answer).alias("after"))
+
+    stages = F.explode(F.array(*[F.struct(F.lit(name).alias("stage"), F.col(name).alias("row")) for name in ("before", "after")]))
+    pairs = latest.select(stages.alias("s")).select("s.stage", "s.row.*").where("model_score is not null and human_score is not null")
+    agreement = _class_scores(confusion(pairs, ("stage",)), ("stage",))
+    shares = {"precision": F.col("weighted") / F.col("n"), "recall": F.col("tp") / F.col("n"), "accuracy": F.col("tp") / F.col("n")}
+    values = F.explode(F.array(*[F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in shares.items()]))
+    shares_by_stage = agreement.select("stage", values.alias("v")).groupBy("v.measure").agg(
+        *[F.max(F.when(F.col("stage") == name, F.col("v.value"))).alias(name) for name in ("before", "after")])
+
+    reviewed = latest.groupBy("doc_path").agg(F.max(F.col("before").isNotNull()).alias("before")).withColumn("after", F.lit(True))
+    scored = scores.select("doc_path").distinct().withColumn("scored", F.lit(True))
+    documents = reviewed.join(scored, "doc_path", "full_outer")
+    done = {name: F.coalesce(name, F.lit(False)) for name in ("before", "after")}
+    counts = documents.agg(F.array(
+        F.struct(F.lit("n_documents").alias("measure"), *[F.count_if(x).cast("double").alias(name) for name, x in done.items()]),
+        F.struct(F.lit("n_pending").alias("measure"), *[F.count_if(F.col("scored") & ~x).cast("double").alias(name) for name, x in done.items()]),
+        *[F.struct(F.lit(name).alias("measure"), F.lit(0.0).alias("before"), F.lit(0.0).alias("after")) for name in shares],
+    ).alias("rows")).select(F.inline("rows"))
+    joined = counts.unionByName(shares_by_stage).groupBy("measure")
+    return joined.agg(*[F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("before", "after")])

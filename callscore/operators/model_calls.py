@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscore.functions.numbers import all_within, first_number, padded_vector, reply_numbers, within
-from callscore.functions.text import utc_date
-from callscore.rubric import DRIVERS
+from callscore.functions.text import normalize_path, utc_date
+from callscore.rubric import DRIVERS, SCORING_TASKS
 
 MAX_ATTEMPTS = 5
 RATE_LIMIT_WAIT = 30
@@ -237,3 +237,17 @@ def scores_from_replies(calls: DataFrame, drivers: tuple[str, ...] = DRIVERS) ->
     the highest request_id; one aggregate per document collects both tasks.
     """
     return scores_from_state(reply_state(calls), drivers)
+
+
+def recorded_answers(calls: DataFrame) -> DataFrame:
+    """What earlier scoring calls have settled: ``key``, ``task``, ``source`` and ``reply``.
+
+    ``key`` is the document's path with '/' as separator.  The source is
+    'recorded' with the latest reply of an ok call (highest request_id), or
+    'blocked', without a reply, where no call was ok and one was refused.
+    """
+    settled = calls.where(F.col("task").isin(*SCORING_TASKS) & F.col("outcome").isin("ok", "blocked"))
+    latest = settled.groupBy(normalize_path(F.col("doc_path")).alias("key"), "task").agg(
+        F.max(F.struct((F.col("outcome") == "ok").alias("ok"), "request_id", "reply")).alias("call"))
+    return latest.select("key", "task", F.when(F.col("call.ok"), "recorded").otherwise("blocked").alias("source"),
+                         F.when(F.col("call.ok"), F.col("call.reply")).alias("reply"))

@@ -9,15 +9,28 @@ from callscore.operators import metrics as mops
 from callscore.operators import review as ops
 from callscore.rubric import CATEGORIES
 from callscore.session import source_tag, table_path
-from callscore.sources.reviews import append_review_rows, reset_review_log
+from callscore.sources.reviews import append_review_rows, reset_review_log, review_log_store, seed_review_log
 from callscore.sources.store import VersionedTable
 from callscore.sources.tables import read_table
 
 LOG_COLUMNS = ["seq", "submission_id", "doc_path", "category", "model_score", "human_score", "comment", "logged_at"]
 
 
+#: Set to true, all reports on reviews read the stored log, with what has been taken in since it was started.
+LIVE_CONF = "spark.callscore.liveReviews"
+
+
+def log_root(spark: SparkSession, base_dir: str) -> str:
+    """Where the stored review log for the tables of ``base_dir`` lies."""
+    return table_path(spark, f"review_log-{source_tag(base_dir)}")
+
+
 def _log(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, base_dir, "review_log", columns)
+    log = read_table(spark, base_dir, "review_log", columns)
+    if spark.conf.get(LIVE_CONF, "false").lower() != "true":
+        return log
+    stored = review_log_store(spark, log_root(spark, base_dir)).read()
+    return log if stored is None else stored.select(*log.columns)
 
 
 def _scores(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
@@ -281,9 +294,12 @@ FROM acc LEFT JOIN shown ON shown.doc_path = acc.doc_path AND shown.category = a
 """
 
 
-def _accepted_rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+SUBMISSION_COLUMNS = ["submission_id", "doc_path", "category", "human_score", "comment"]
+
+
+def accepted_rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Log rows of accepted submissions not in the review log yet, and every verdict."""
-    subs = read_table(spark, base_dir, "review_submissions", ["submission_id", "doc_path", "category", "human_score", "comment"])
+    subs = read_table(spark, base_dir, "review_submissions", SUBMISSION_COLUMNS)
     scores = _scores(spark, base_dir, ["seq", "doc_path", *CATEGORIES])
     log = _log(spark, base_dir, ["seq", "submission_id"])
     verdicts = ops.validate_submissions(subs, scores.select("doc_path"))
@@ -294,22 +310,30 @@ def _accepted_rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
     return rows, verdicts
 
 
+def take_in(spark: SparkSession, base_dir: str, rows: DataFrame, verdicts: DataFrame) -> None:
+    """Appends accepted rows to the stored log, each submission once, and puts rejected submissions in quarantine.
+
+    The stored log starts as a copy of the review log.  The quarantine holds
+    every row of a rejected submission with the reason.
+    """
+    subs = read_table(spark, base_dir, "review_submissions", SUBMISSION_COLUMNS)
+    rejected = subs.join(verdicts.where(~F.col("accepted")).select("submission_id", "reason"), "submission_id")
+    VersionedTable(spark, f"review_quarantine-{source_tag(base_dir)}").commit(rejected)
+    bounds = subs.agg(F.min("submission_id").alias("low"), F.max("submission_id").alias("high")).first()
+    id_range = (bounds["low"], bounds["high"]) if bounds["low"] is not None else None
+    root = log_root(spark, base_dir)
+    seed_review_log(spark, read_table(spark, base_dir, "review_log", LOG_COLUMNS), root)
+    append_review_rows(spark, rows.withColumn("logged_at", F.current_timestamp()), root=root, id_range=id_range)
+
+
 def ingest_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validates submissions, quarantines rejected ones and appends accepted rows to the stored log.
 
     Returns the accepted rows.  Each is appended at most once: a rerun
     finds its submissions already in the stored log.
     """
-    rows, verdicts = _accepted_rows(spark, base_dir)
-    tag = source_tag(base_dir)
-    VersionedTable(spark, f"review_quarantine-{tag}").commit(verdicts.where(~F.col("accepted")))
-    bounds = read_table(spark, base_dir, "review_submissions", ["submission_id"]).agg(
-        F.min("submission_id").alias("low"), F.max("submission_id").alias("high")
-    ).first()
-    id_range = (bounds["low"], bounds["high"]) if bounds["low"] is not None else None
-    append_review_rows(
-        spark, rows.withColumn("logged_at", F.current_timestamp()), root=table_path(spark, f"review_log-{tag}"), id_range=id_range
-    )
+    rows, verdicts = accepted_rows(spark, base_dir)
+    take_in(spark, base_dir, rows, verdicts)
     return rows
 
 
@@ -319,7 +343,7 @@ RESET_REVIEWS_SQL = "SELECT * FROM review_log WHERE false"
 def reset_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overwrites the stored review log with an empty table of the log's columns and types."""
     schema = _log(spark, base_dir, LOG_COLUMNS).schema
-    return reset_review_log(spark, schema, root=table_path(spark, f"review_log-{source_tag(base_dir)}"))
+    return reset_review_log(spark, schema, root=log_root(spark, base_dir))
 
 
 REVIEW_TURNAROUND_SQL = """

@@ -29,6 +29,13 @@ def read_review_log(spark: SparkSession, schema: StructType, root: str | None =
     return stored if stored is not None else _empty(spark, schema)
 
 
+def seed_review_log(spark: SparkSession, log: DataFrame, root: str | None = None) -> None:
+    """Starts the stored log with the rows of ``log``, unless there is a stored log already."""
+    store = review_log_store(spark, root)
+    if store.latest_path() is None:
+        store.commit(log)
+
+
 def append_review_rows(
     spark: SparkSession, rows: DataFrame, root: str | None = None, id_range: tuple[int, int] | None = None
 ) -> DataFrame:
