@@ -5,10 +5,11 @@ Documents are compared as sets of word shingles.  The steps:
 1. One pass over the texts sketches every document: set size, a digest of the
    set, a MinHash signature and the keys of its bands.  Documents with equal
    sets form a class; only the member with the smallest id goes on.
-2. Classes that share a band key are candidates.  Buckets of up to
-   ``SMALL_BUCKET`` classes give their pairs directly.  Larger buckets chain
-   their classes into families, which are compared in blocks inside tasks, so
-   neither the pairs nor a whole family are ever held in one place.
+2. Classes that share a band key are candidates.  In buckets of up to
+   ``SMALL_BUCKET`` classes, each is compared with the first; then those that
+   are still in different components are compared by pairs.  Larger buckets
+   chain their classes into families, which are compared in blocks inside
+   tasks, so neither the pairs nor a whole family are ever held in one place.
 3. Candidates compare their signatures batch by batch and drop out once the
    posterior probability of enough similarity falls below ``MISS_PROBABILITY``.
 4. Survivors are checked exactly on their full shingle sets.
@@ -185,23 +186,32 @@ def link_documents(docs: DataFrame, words_per_shingle: int = 5, percent: int = 8
     blocks = family.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     large = stored(family.join(blocks, "family"), "families")
 
-    # Members of one family meet in its blocks, so they aren't paired again in small buckets.
-    small = members.where(F.col("size") <= SMALL_BUCKET).select("node", "key").join(large.select("node", "family"), "node", "left")
-    pairs = small.join(small.toDF("other", "key", "other_family"), "key").where("node < other and coalesce(family != other_family, true)")
-    pairs = pairs.select("node", "other").distinct()
     signatures = firsts.select("node", "signature")
     others = signatures.select(F.col("node").alias("other"), F.col("signature").alias("other_signature"))
-    pairs = pairs.join(signatures, "node").join(others, "other").select("node", "other", "signature", "other_signature")
-    pairs = stored(pairs.mapInArrow(_compare_signatures(steps), "node long, other long"), "pairs")
-
-    needed = pairs.select("node").union(pairs.select("other")).union(large.select("node")).distinct()
-    texts = docs.withColumnRenamed("doc_id", "node").join(needed, "node", "left_semi")
-    texts = stored(texts, "texts")
-    compared = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
-    confirmed = compared.select("node", "other", "text", "other_text").mapInArrow(
-        _confirm(words_per_shingle, percent), "node long, other long")
+    texts = docs.withColumnRenamed("doc_id", "node")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar, by their signatures and then by their full sets."""
+        compared = pairs.join(signatures, "node").join(others, "other").select("node", "other", "signature", "other_signature")
+        likely = stored(compared.mapInArrow(_compare_signatures(steps), "node long, other long"), "pairs")
+        own = stored(texts.join(likely.select("node").union(likely.select("other")).distinct(), "node", "left_semi"), "texts")
+        both = likely.join(own, "node").join(own.toDF("other", "other_text"), "other").select("node", "other", "text", "other_text")
+        return stored(both.mapInArrow(_confirm(words_per_shingle, percent), "node long, other long"), "links")
+
+    # Members of one family meet in its blocks, so they aren't paired again in small buckets.
+    small = members.where(F.col("size") <= SMALL_BUCKET).select("node", "key", "first").join(large.select("node", "family"), "node", "left")
+    apart = F.expr("coalesce(family != other_family, true)")
+    leads = large.select(F.col("node").alias("other"), F.col("family").alias("other_family"))
+    star = small.where("node != first").select("node", F.col("first").alias("other"), "family").distinct()
+    near = confirmed(star.join(leads, "other", "left").where(apart).select("node", "other"))
+
+    # What the first of a bucket has joined needs no further links; only classes still apart are compared.
+    group = connected_components(near)
+    small = small.join(group, "node", "left").withColumn("component", F.coalesce("component", "node")).where("node != first")
+    rest = small.join(small.toDF("other", "key", "other_first", "other_family", "other_component"), "key")
+    rest = rest.where(apart & F.expr("node < other and component != other_component")).select("node", "other").distinct()
     joined = _family_links(large, texts, signatures, _link_blocks(words_per_shingle, percent, steps))
-    links = confirmed.union(joined).union(copies)
+    links = near.union(confirmed(rest)).union(joined).union(copies)
 
     component = F.coalesce("component", "doc_id")
     return sketches.select("doc_id", "n_shingles").join(
@@ -216,8 +226,7 @@ def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: i
     without an id all stay.  All columns are kept as they are.
     """
     groups = link_documents(docs, words_per_shingle, percent)
-    kept = groups.where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id"))
-    named = docs.join(kept.distinct(), docs["doc_id"] == F.col("kept_id"), "left_semi")
+    named = docs.join(groups.where("kept and doc_id is not null").select("doc_id").distinct(), "doc_id", "left_semi")
     order = Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last())
     first = named.select(F.struct(*docs.columns).alias("document"), F.row_number().over(order).alias("place")).where("place = 1")
     return first.select("document.*").unionByName(docs.where("doc_id is null"))
