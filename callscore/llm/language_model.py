@@ -26,7 +26,7 @@ from callscore.llm.words import WHITE_SPACE, chain, find_words, row_bounds, text
 from callscore.sources.tables import read_table
 
 #: Text of a chunk, and words and pairs that one bucket adds up.
-CHUNK_BYTES, BUCKET_ENTRIES = 8 << 20, 8_000_000
+CHUNK_BYTES, BUCKET_ENTRIES = 8 << 20, 2_000_000
 #: Weight of the estimate without context, as if so many words had been seen in it.
 PRIOR = 100.0
 END = np.uint64(0x2545F4914F6CDD1D)
@@ -91,7 +91,10 @@ def _ask(buckets: int):
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """Answers each chunk of a bucket with the counts over all chunks, in the order in which it asked."""
+    """Answers each chunk of a bucket with the counts over all chunks, in the order in which it asked.
+
+    Counts are exact up to 16 million and have 24 significant bits beyond.
+    """
     out = {"chunk": table.column("chunk").to_pylist(), "bucket": table.column("bucket").to_pylist()}
     for kind in ("word", "pair"):
         hashes = [np.frombuffer(x, np.uint64) for x in table.column(f"{kind}s").to_pylist()]
@@ -99,7 +102,7 @@ def _add_up(table: pa.Table) -> pa.Table:
         values, place = np.unique(np.concatenate(hashes), return_inverse=True)
         total = np.bincount(place, counts, len(values))
         ends = np.cumsum([len(x) for x in hashes])
-        out[f"{kind}_totals"] = [x.tobytes() for x in np.split(total[place].astype(np.uint32), ends[:-1])]
+        out[f"{kind}_totals"] = [x.tobytes() for x in np.split(total[place].astype(np.float32), ends[:-1])]
         if kind == "word":
             out["distinct"] = [int((total > 0).sum())] + [0] * (len(hashes) - 1)
     return pa.table(out, pa.schema([("chunk", pa.string()), ("bucket", pa.int32()), ("word_totals", pa.binary()),
@@ -114,7 +117,7 @@ def _traverse(total: int, distinct: int):
             for row in batch.to_pylist():
                 chunk = _Chunk(row)
                 answers = sorted(row["answers"], key=lambda x: x["bucket"])
-                word, pair = (np.concatenate([np.frombuffer(x[name], np.uint32) for x in answers]).astype(np.float64)
+                word, pair = (np.concatenate([np.frombuffer(x[name], np.float32) for x in answers]).astype(np.float64)
                               for name in ("word_totals", "pair_totals"))
                 seen = word[chunk.sequence]
                 free = (seen + 0.1) / (total + 0.1 * (distinct + 1))  # arcs of the state without context
