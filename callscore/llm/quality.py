@@ -134,9 +134,10 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     The kept rows come out of a generator: the optimizer would move a filter
     below the steps that build the verdict and repeat them for every word.
     """
-    judged = judge_quality(docs, labels)
-    row = F.struct(*docs.columns)
-    return judged.select(F.explode(F.when(F.col("verdict.kept"), F.array(row))).alias("document")).select("document.*")
+    # Packed, so that no column's name can meet one of the judgement.
+    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    judged = judge_quality(packed, labels)
+    return judged.select(F.explode(F.when(F.col("verdict.kept"), F.array("row"))).alias("kept_row")).select("kept_row.*")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -90,6 +90,16 @@ def test_near_duplicates_of_rows_without_or_with_repeated_ids(spark):
     assert near_duplicates.link_documents(docs.limit(0)).count() == 0
 
 
+def test_columns_may_have_any_name(spark, texts):
+    """Names that the operators use inside, made up as columns of the documents."""
+    clash = dict.fromkeys(["counts", "ratio", "failed", "verdict", "shape_buckets", "kept_id", "kept", "row", "document", "place", "component_id"], "x")
+    docs = frame(spark, texts, **clash)
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    for left in (quality.drop_low_quality(docs, labels), near_duplicates.drop_near_duplicates(docs)):
+        assert set(left.columns) == set(docs.columns)
+        assert {row.counts for row in left.collect()} == {"x"}
+
+
 def test_bayesian_bounds_keep_pairs_at_the_threshold():
     for n, needed in near_duplicates.least_matches(80):
         missed = sum(math.comb(n, m) * 0.8**m * 0.2 ** (n - m) for m in range(needed))
