@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from callscore.functions.numbers import all_within, first_number, padded_vector, reply_numbers, within
 from callscore.functions.text import normalize_path, utc_date
-from callscore.rubric import DRIVERS, SCORING_TASKS
+from callscore.rubric import DRIVERS, SCALE_MAX, SCALE_MIN, SCORING_TASKS
 
 MAX_ATTEMPTS = 5
 RATE_LIMIT_WAIT = 30
@@ -251,3 +251,23 @@ def recorded_answers(calls: DataFrame) -> DataFrame:
         F.max(F.struct((F.col("outcome") == "ok").alias("ok"), "request_id", "reply")).alias("call"))
     return latest.select("key", "task", F.when(F.col("call.ok"), "recorded").otherwise("blocked").alias("source"),
                          F.when(F.col("call.ok"), F.col("call.reply")).alias("reply"))
+
+
+def prompt_version_report(calls: DataFrame, templates: DataFrame, low: int = SCALE_MIN, high: int = SCALE_MAX) -> DataFrame:
+    """Per task and prompt template: how many requests gave a reply that needs no repair.
+
+    ``templates`` names the ``template_id`` of each ``request_id``; without one
+    it is 'unknown'.  A usable stability reply has its first number on the
+    scale, a usable drivers reply has exactly as many numbers as there are
+    drivers, all on the scale; for other tasks every ok request is usable.
+    """
+    once = dedup_model_calls(calls.select("request_id", "doc_path", "task", "attempt", "outcome", "reply"))
+    numbers = reply_numbers(F.col("reply"))
+    usable = (F.when(F.col("task") == "stability", F.coalesce(F.get(numbers, 0).between(low, high), F.lit(False)))
+              .when(F.col("task") == "drivers", (F.size(numbers) == len(DRIVERS)) & all_within(numbers, low, high)).otherwise(True))
+    ok = F.col("outcome") == "ok"
+    judged = once.select("request_id", "task", ok.alias("ok"), (ok & usable).alias("usable"))
+    named = judged.join(templates.select("request_id", "template_id"), "request_id", "left")
+    out = named.groupBy("task", F.coalesce("template_id", F.lit("unknown")).alias("template_id")).agg(
+        F.count("*").alias("n_requests"), F.count_if("ok").alias("n_ok"), F.count_if("usable").alias("n_usable"))
+    return out.withColumn("usable_share", F.col("n_usable") / F.col("n_requests"))

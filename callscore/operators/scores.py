@@ -431,3 +431,14 @@ def stale_scores(scores: DataFrame, docs: DataFrame) -> DataFrame:
         .where(F.col("modified_at") > F.col("last_scored_at"))
         .select("doc_path", "modified_at", "last_scored_at", "n_score_rows", hours.alias("stale_hours"))
     )
+
+
+def score_file_report(scores: DataFrame, drivers: tuple[str, ...] = DRIVERS) -> DataFrame:
+    """The driver ranking and the stability histogram as one table: ``part``, ``position``, ``item``, ``value``, ``label``."""
+    ranked = driver_report(scores, drivers).select(
+        F.lit("driver").alias("part"), "position", F.col("driver").alias("item"), F.col("mean_score").alias("value"), F.col("polarity").alias("label"))
+    score = F.col("score")
+    bins = stability_distribution(scores).select(
+        F.lit("stability").alias("part"), (score - SCALE_MIN + 1).alias("position"), score.cast("string").alias("item"),
+        F.col("n_documents").cast("double").alias("value"), category_label(signed_label(score)).alias("label"))
+    return ranked.unionByName(bins)

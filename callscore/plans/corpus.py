@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callscore.operators import corpus as ops
 from callscore.operators.assemble import normalize_segments
-from callscore.operators.scores import run_metrics
+from callscore.operators.scores import run_metrics, score_file_report
 from callscore.plans.assembly import WORD_COUNT_SQL
 from callscore.rubric import DRIVERS
 from callscore.session import table_path
@@ -171,10 +171,28 @@ def log_scoring_run(
     return log_run(spark, metrics, table_path(spark, "runs"), run_id, experiment, artifact_path)
 
 
-def published_score_rows(spark: SparkSession) -> DataFrame:
-    """The score rows of the current CSV export, read by header name."""
-    return csv_io.read_score_csv(spark, csv_io.current_csv(spark, table_path(spark, "score_csv")))
+def report_from_score_csv(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The driver ranking and the stability histogram from an exported score file.
 
+    ``path`` names the file; without it, the score table is exported first.
+    Columns are found by their headers, in any order; a missing file or
+    column is an error.
+    """
+    if path is None:
+        publish_score_csv(spark, base_dir)
+        path = csv_io.current_csv(spark, table_path(spark, "score_csv"))
+    return score_file_report(csv_io.read_score_csv(spark, path))
+
+
+REPORT_FROM_SCORE_CSV_SQL = f"""
+WITH means AS ({' UNION ALL '.join(f"SELECT {k} AS i, '{d}' AS item, avg(CAST({d} AS DOUBLE)) AS value FROM score_rows" for k, d in enumerate(DRIVERS))}),
+scale AS (SELECT unnest([-2, -1, 0, 1, 2]) AS score)
+SELECT 'driver' AS part, row_number() OVER (ORDER BY value NULLS LAST, i) AS position, item, value,
+       CASE WHEN value < 0 THEN 'Negative' ELSE 'Positive' END AS label FROM means
+UNION ALL
+SELECT 'stability', score + 3, CAST(score AS VARCHAR), CAST((SELECT count(*) FROM score_rows WHERE stability = score) AS DOUBLE),
+       'Kategori: ' || CASE WHEN score > 0 THEN '+' ELSE '' END || score FROM scale
+"""
 
 
 def write_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -154,3 +154,22 @@ def score_documents_from_replies(spark: SparkSession, base_dir: str) -> DataFram
     return ops.scores_from_replies(
         _calls(spark, base_dir, ["request_id", "doc_path", "task", "attempt", "outcome", "reply"])
     )
+
+
+PROMPT_VERSION_REPORT_SQL = f"""
+WITH {_DEDUP_SQL},
+n AS (SELECT k.task, coalesce(t.template_id, 'unknown') AS template_id, outcome = 'ok' AS ok, {_NUMS_SQL.format(r='reply')} AS nums
+      FROM kept k LEFT JOIN request_templates t ON k.request_id = t.request_id),
+u AS (SELECT task, template_id, ok, ok AND CASE
+        WHEN task = 'stability' THEN len(nums) > 0 AND nums[1] BETWEEN -2 AND 2
+        WHEN task = 'drivers' THEN len(nums) = 7 AND list_bool_and(list_transform(nums, lambda x: x BETWEEN -2 AND 2))
+        ELSE true END AS usable FROM n)
+SELECT task, template_id, count(*) AS n_requests, count(*) FILTER (WHERE ok) AS n_ok, count(*) FILTER (WHERE usable) AS n_usable,
+       CAST(count(*) FILTER (WHERE usable) AS DOUBLE) / count(*) AS usable_share FROM u GROUP BY 1, 2
+"""
+
+
+def prompt_version_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often the replies to each prompt template can be used, to compare its versions."""
+    calls = _calls(spark, base_dir, ["request_id", "doc_path", "task", "attempt", "outcome", "reply"])
+    return ops.prompt_version_report(calls, read_table(spark, base_dir, "request_templates", ["request_id", "template_id"]))

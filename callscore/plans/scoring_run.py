@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from callscore.functions.numbers import first_number, padded_vector, reply_numbers
 from callscore.functions.templates import render
-from callscore.functions.text import normalize_path
+from callscore.functions.text import base_name, normalize_path
 from callscore.operators.backends import DryRunFactory
 from callscore.operators.corpus import good_documents
 from callscore.operators.model_calls import recorded_answers
+from callscore.operators.review import latest_reviews
 from callscore.operators.scoring import active_templates
 from callscore.plans.modeling import small_arrow_batches
-from callscore.rubric import DRIVERS, SCORING_TASKS
+from callscore.rubric import CATEGORIES, DOCUMENT_DIR, DRIVERS, SCORING_TASKS
 from callscore.session import source_tag
 from callscore.sources.requests import WAVE, RequestRecord
 from callscore.sources.store import replace_table
@@ -87,3 +89,51 @@ def resume_scoring_run(
     scores = score_missing(docs.select("key", "text"), recorded_answers(calls), templates, record, backends, tasks, requests_per_second, wave)
     wide = docs.select("doc_path", "key").join(scores, "key").drop("key")
     return replace_table(spark, f"resumed_scores-{source_tag(base_dir)}", wide)
+
+
+def prompt_backtest(
+    spark: SparkSession,
+    base_dir: str,
+    candidates: dict[str, str] | None = None,
+    backends: Backends = DryRunFactory,
+    tasks: int | None = None,
+    requests_per_second: float | None = None,
+) -> DataFrame:
+    """Scores all reviewed documents with candidate templates and sets the new scores beside the reviewers' answers.
+
+    ``candidates`` gives the template text of the tasks 'stability' and
+    'drivers'; the default is each task's highest version.  Every document is
+    scored once, however often it was reviewed, in a table of its own:
+    current scores and active templates stay as they are.  Answers are
+    recorded per pair of templates, so a second run with the same ones asks
+    nothing again.  The accuracy of old and new scores is stored as
+    ``backtest_accuracy``.
+    """
+    if candidates is None:
+        templates = read_table(spark, base_dir, "prompt_templates", ["task", "version", "body"]).where(F.col("task").isin(*SCORING_TASKS))
+        newest = templates.groupBy("task").agg(F.max_by("body", "version").alias("body"))
+        candidates = {row["task"]: row["body"] for row in newest.collect()}  # a row per scoring task
+    log = read_table(spark, base_dir, "review_log", ["seq", "doc_path", "category", "human_score", "model_score"])
+    reviews = latest_reviews(log, with_revisions=False).select("doc_path", "category", "human_score", F.col("model_score").alias("old_score"))
+
+    # Which stored document a reviewed path means is settled on paths alone; then each text is read once.
+    docs = read_table(spark, base_dir, "transcript_docs", ["doc_path", "text"]).withColumn("key", normalize_path(F.col("doc_path")))
+    stored = docs.select("key").distinct()
+    own = normalize_path(F.col("doc_path"))
+    paths = reviews.select("doc_path").distinct().select("doc_path", own.alias("own"), F.concat(F.lit(f"{DOCUMENT_DIR}/"), base_name(own)).alias("other"))
+    paths = paths.join(stored.select(F.col("key").alias("own"), F.lit(True).alias("exact")), "own", "left")
+    paths = paths.select("doc_path", F.when(F.col("exact"), F.col("own")).otherwise(F.col("other")).alias("key"))
+
+    usable = good_documents(docs.join(paths.select("key").distinct(), "key", "left_semi")).select("key", "text")
+    tag = hashlib.sha256(repr(sorted(candidates.items())).encode()).hexdigest()[:12]
+    record = RequestRecord(spark, f"backtest_requests-{source_tag(base_dir)}-{tag}")
+    nothing = spark.createDataFrame([], "key string, task string, source string, reply string")
+    scores = score_missing(usable, nothing, candidates, record, backends, tasks, requests_per_second)
+    vector = F.create_map(*[x for name in CATEGORIES for x in (F.lit(name), F.col(name))])
+    new = paths.join(scores.select("key", vector.alias("scores")), "key").select("doc_path", "scores")
+    compared = reviews.join(new, "doc_path", "left").select(
+        "doc_path", "category", "human_score", "old_score", F.col("scores")[F.col("category")].alias("new_score"), F.col("scores").isNotNull().alias("scored"))
+    compared = replace_table(spark, f"backtest-{source_tag(base_dir)}-{tag}", compared)
+    accuracy = [F.coalesce(F.avg((F.col("human_score") == F.col(name)).cast("double")), F.lit(0.0)).alias(name) for name in ("old_score", "new_score")]
+    replace_table(spark, f"backtest_accuracy-{source_tag(base_dir)}-{tag}", compared.where("scored").agg(F.count("*").alias("n_answers"), *accuracy))
+    return compared

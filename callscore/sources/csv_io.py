@@ -158,6 +158,9 @@ def read_score_csv(spark: SparkSession, path: str, drivers: tuple[str, ...] = DR
             return spark.createDataFrame([], SCORE_TABLE_SCHEMA)
         raise
     stability = STABILITY_CSV_HEADER if STABILITY_CSV_HEADER in back.columns else NORWEGIAN_NAMES["stability"]
+    lost = [name for name in (PATH_CSV_HEADER, *(NORWEGIAN_NAMES[d] for d in drivers), stability) if name not in back.columns]
+    if lost:
+        raise ValueError(f"the score file {path} has no column {', '.join(lost)}")
     return back.select(
         F.col("row").alias("seq"),
         F.col(PATH_CSV_HEADER).alias("doc_path"),
