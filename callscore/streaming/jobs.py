@@ -63,6 +63,7 @@ def transcript_sessions(segments: DataFrame, gap: datetime.timedelta = SESSION_G
         F.array_join(F.transform(F.array_sort("segments"), lambda s: s["text"]), " ").alias("text"),
         (F.col("max_end") / F.lit(60.0)).alias("duration_min"),
         F.col("words").cast("long").alias("word_count"),
+        F.col("segments")["seq"].alias("seg_ids"),
     )
 
 
@@ -70,7 +71,11 @@ def stream_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transcripts of call sessions, stored once each session has been quiet for the gap.
 
     The result also has the sessions that may still go on, as they stand now;
-    those aren't stored, and a later run continues them.
+    those aren't stored, and a later run continues them.  A call's sessions
+    are stored in order, so whatever arrived up to the end of its last stored
+    one is part of a stored session or came too late.  Segments that came too
+    late are no longer added to any session but listed in the table ``late``
+    of the job's folder.
     """
     root = job_root(spark, "transcripts", base_dir)
     columns = ["file_id", "arrived_at", "transcription", "start_ts", "end_ts", "seg_id"]
@@ -79,9 +84,14 @@ def stream_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
         transcript_sessions(feed).writeStream.outputMode("append").format("parquet")
         .option("path", f"{root}/sessions").option("checkpointLocation", f"{root}/checkpoint")
     )
-    now = transcript_sessions(read_feed(spark, base_dir, "speech_segments", columns))
-    closed = spark.read.schema(now.schema).parquet(f"{root}/sessions")
-    return closed.unionByName(now.join(closed, ["call_id", "session_start"], "left_anti"))
+    rows = read_feed(spark, base_dir, "speech_segments", columns)
+    closed = spark.read.schema(transcript_sessions(rows).schema).parquet(f"{root}/sessions")
+    ends = closed.groupBy(F.col("call_id").alias("file_id")).agg(F.max("session_end").alias("stored_to"))
+    rows = rows.join(ends, "file_id", "left").withColumn("open", F.coalesce(F.col("arrived_at") > F.col("stored_to"), F.lit(True)))
+    late = rows.where(~F.col("open") & has_text(F.col("transcription"))).select("seg_id", "file_id", "arrived_at")
+    late = late.join(closed.select(F.explode("seg_ids").alias("seg_id")), "seg_id", "left_anti")
+    VersionedTable(spark, "late", root=f"{root}/late").commit(late)
+    return closed.unionByName(transcript_sessions(rows.where("open"))).drop("seg_ids")
 
 
 STREAM_TRANSCRIPTS_SQL = r"""

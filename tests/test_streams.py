@@ -36,6 +36,25 @@ def test_stream_transcripts_equal_across_restart(spark):
     assert len(once) > 0
 
 
+def test_late_segments_are_stored_apart_and_no_text_repeats(spark):
+    """Segments dealt at random over two deliveries, so that many come long after their session was stored."""
+    from callscore.functions.text import has_text
+    from callscore.sources.store import VersionedTable
+    from callscore.streaming.feed import job_root
+
+    rows = spark.read.parquet(data_dir("sf0.01") + "/speech_segments.parquet").drop("audio")
+    first, second = rows.randomSplit([0.5, 0.5], seed=4)
+    feed = tempfile.mkdtemp(prefix="feed-")
+    _single_file(first, feed, "speech_segments.parquet")
+    jobs.stream_transcripts(spark, feed)
+    _single_file(second, feed, "speech_segments-2.parquet")
+    words = jobs.stream_transcripts(spark, feed).agg({"word_count": "sum"}).first()[0]
+    late = VersionedTable(spark, "late", root=job_root(spark, "transcripts", feed) + "/late").read()
+    assert late.count() > 0 and late.join(first, "seg_id").count() == 0
+    spoken = rows.where(has_text(rows.transcription)).join(late, "seg_id", "left_anti")
+    assert words == spoken.agg(jobs.F.sum(jobs.word_count(jobs.F.col("transcription")))).first()[0]
+
+
 def test_submission_split_across_files_is_judged_whole(spark):
     from pyspark.sql import functions as F
 
