@@ -1,8 +1,9 @@
 """Byte-level BPE: encodes texts to token ids and decodes them again.
 
 The tokenizer file is read on the driver and sent to the tasks.  A text is
-split into words by the usual pattern for this kind of tokenizer; the merge
-automaton encodes each distinct word once per task.
+split into words by the usual pattern for this kind of tokenizer.  Each task
+process compiles the merges into a table of arcs once, and walks each distinct
+word through it; decoding joins the labels of the arcs.
 """
 
 from __future__ import annotations
@@ -21,15 +22,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscore.llm.merges import MergeAutomaton, WordTable
+from callscore.llm.merge_gadgets import GadgetAutomaton
+from callscore.llm.merges import WordTable
 from callscore.llm.words import text_slices
 from callscore.sources.tables import read_table
 
 #: Contractions, letters, digits, other signs, and space that no word takes; {} stand for letters, digits and space.
 WORD = r"'(?:[sdmt]|ll|ve|re)| ?[{0}]+| ?[{1}]+| ?[^{2}{0}{1}]+|[{2}]+(?![^{2}])|[{2}]+"
 CLASSES = (r"\p{L}", r"\p{N}", r"\s")
-#: Ends the words that are encoded together; bytes are spelled as the characters below it.
-BREAK = "\u0100"
 
 
 def byte_signs() -> dict[str, int]:
@@ -61,11 +61,9 @@ class BytePairs:
         self.table = WordTable(self._encode_words)
 
     @cached_property
-    def automaton(self) -> MergeAutomaton:
+    def automaton(self) -> GadgetAutomaton:
         """Built on first use: decoding needs the labels alone."""
-        ranks = {merge: rank for rank, merge in enumerate(self.merges)}
-        parts = {left + right: (left, right) for left, right in reversed(self.merges)}
-        return MergeAutomaton([token for token in self.ids if len(token) == 1], parts, lambda left, right: ranks.get((left, right)))
+        return GadgetAutomaton([token for token in self.ids if len(token) == 1], self.merges)
 
     @cached_property
     def numbers(self) -> list[int]:
@@ -79,20 +77,13 @@ class BytePairs:
         return pa.array([spelled.get(id, b"") for id in range(max(spelled) + 1)], pa.large_binary())
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        automaton, sizes, values = self.automaton, [], []
-        spelled = [word.encode().decode("latin-1") for word in words]
-        last, _ = automaton.prefixes(BREAK.join(spelled))
-        end = -1
-        for word, signs in zip(words, spelled):
-            start, end = end + 1, end + 1 + len(signs)
+        automaton, numbers, sizes, values = self.automaton, self.numbers, [], []
+        for word in words:
             if word in self.special:
-                sizes.append(1), values.append(self.special[word])
-                continue
-            place, path = end, []
-            while place > start:
-                path.append(self.numbers[last[place]])
-                place -= automaton.sizes[last[place]]
-            sizes.append(len(path)), values.extend(reversed(path))
+                ids = [self.special[word]]
+            else:
+                ids = [numbers[token] for token in automaton.encode(word.encode().decode("latin-1"))]
+            sizes.append(len(ids)), values.extend(ids)
         return np.array(sizes, np.int64), np.array(values, np.int32)
 
     def words(self, text: str) -> list[str]:

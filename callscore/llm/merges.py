@@ -1,13 +1,8 @@
-"""Byte-pair merges as a deterministic automaton over tokens.
-
-A merge rule (u, v) of rank k is a gadget: from its rank on, v may no longer
-follow u, and the joined token takes their place.  The joined token can be
-followed by what could follow v, and can follow whatever u could follow, at
-the time of the merge.  Applying the gadgets in order of rank gives an
-automaton whose states are tokens and whose arcs are the pairs that may stand
-side by side; the encoding of a word is its only path that spells the word.
-Arcs are worked out from the gadgets when first asked for and then read from
-a table.
+"""The encoding of every prefix of a text, from which pairs of tokens the merges leave side by side.
+
+A text's encoding is the only sequence of tokens that spells it and in which
+each token may follow the one before.  Whether one may follow another is worked
+out from the merges when first asked for and then read from a table.
 """
 
 from __future__ import annotations
