@@ -11,6 +11,7 @@ a real value, is drawn again.  All steps are built-in expressions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from functools import reduce
 
@@ -60,6 +61,8 @@ ANY = "|".join(PATTERNS)
 #: What every match has; most texts don't, and this is much quicker to find out.
 HINT = rf"[0-9@:=]|(?=[DFHMPSГгΚ])(?<![\p{{L}}\p{{N}}]){_TITLE}"
 
+# Letters for words that aren't names: Latin, Cyrillic and Greek.
+LETTERS = ("bcdfghjkmnprstvz", "бвгджзклмнпрстфх", "βγδζθκλμνξπρστφχ")
 # Syllables that surrogate names are made of, and the endings of given names by gender.
 SYLLABLES = {
     "latin": "ba be do fa ga ka la le ma mi no ra ro sa ta vi",
@@ -204,17 +207,28 @@ def _pieces(found: Column) -> Column:
 
 
 def _like(value: Column, stream: Column) -> Column:
-    """``value`` with letters and digits exchanged for others of the same class and case; the rest stays."""
+    """``value`` with letters and digits exchanged for others of the same script, class and case; the rest stays."""
     hexadecimal = value.rlike("^[0-9]*[a-f][0-9a-f]*$")
-    letters = F.translate(stream, "0123456789abcdef", "bcdfghjkmnprstvz")
+    latin, cyrillic, greek = (F.translate(stream, "0123456789abcdef", letters) for letters in LETTERS)
     numbers = F.translate(stream, "abcdef", "135790")
 
     def at(text: Column, i: Column) -> Column:
         return F.substring(text, i % 64 + 1, F.lit(1))
 
+    def letter(c: Column, i: Column) -> Column:
+        return F.when(c.rlike(r"\p{IsCyrillic}"), at(cyrillic, i)).when(c.rlike(r"\p{IsGreek}"), at(greek, i)).otherwise(at(latin, i))
+
     return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(hexadecimal, at(stream, i)).when(
-        c.rlike(r"\d"), at(numbers, i)).when(c.rlike(r"\p{Lu}"), F.upper(at(letters, i))).when(
-        c.rlike(r"\p{L}"), at(letters, i)).otherwise(c)), "")
+        c.rlike(r"\d"), at(numbers, i)).when(c.rlike(r"\p{Lu}"), F.upper(letter(c, i))).when(
+        c.rlike(r"\p{L}"), letter(c, i)).otherwise(c)), "")
+
+
+def _check_digits(country: Column, account: Column) -> Column:
+    """The two digits that make an IBAN of this country and account pass its checksum."""
+    signs = F.split(F.concat(account, country, F.lit("00")), "")
+    rest = F.aggregate(signs, F.lit(0), lambda total, c: F.when(
+        c.rlike("[0-9]"), total * 10 + c.cast("int")).otherwise(total * 100 + F.ascii(c) - 55) % 97)
+    return F.lpad((98 - rest).cast("string"), 2, "0")
 
 
 def _surrogate(key: str, attempt: int) -> Column:
@@ -237,7 +251,8 @@ def _surrogate(key: str, attempt: int) -> Column:
     ip = F.concat_ws(".", (byte(0) % 223 + 1).cast("string"), *(byte(i).cast("string") for i in (1, 2, 3)))
     # Later attempts get longer, as few letters and digits among other signs run out.
     secret = F.concat(_like(value, stream), F.substring(F.translate(stream, "0123456789", "ghjkmnpqrs"), 33, 2 * attempt))
-    iban = F.concat(F.substring(value, 1, 2), _like(F.expr("substring(value, 3)"), stream))
+    account = _like(F.expr("substring(value, 5)"), stream)
+    iban = F.concat(F.substring(value, 1, 2), _check_digits(F.substring(value, 1, 2), account), account)
 
     def name(script: str) -> Column:
         syllables = F.array(*map(F.lit, SYLLABLES[script].split()))
@@ -274,9 +289,9 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
 
 def _as_shown(shown: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate in the way the value was written: separators of numbers, case of names."""
-    filled = F.aggregate(F.split(surrogate, ""), F.regexp_replace(shown, r"\d", "\x00"), lambda done, digit: F.overlay(
+    filled = F.aggregate(F.split(surrogate, ""), F.regexp_replace(shown, "[A-Z0-9]", "\x00"), lambda done, digit: F.overlay(
         done, digit, F.instr(done, "\x00"), F.lit(1)))
-    return (F.when(kind.isin("phone", "card", "ssn"), filled)
+    return (F.when(kind.isin("phone", "card", "ssn", "iban"), filled)
             .when(kind.isin(*NAME_KINDS), F.when(shown == F.upper(shown), F.upper(surrogate)).otherwise(F.initcap(surrogate)))
             .otherwise(surrogate))
 
@@ -310,8 +325,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates depend on; without the setting a fixed one, fit for trials only."""
-    return spark.conf.get(KEY_CONF, "trial key")
+    """The secret that surrogates depend on.
+
+    Without the setting a random one is drawn and kept for the session, so
+    that nobody can test guesses against the surrogates; they then differ
+    from session to session.
+    """
+    if spark.conf.get(KEY_CONF, None) is None:
+        spark.conf.set(KEY_CONF, secrets.token_hex(32))
+    return spark.conf.get(KEY_CONF)
 
 
 def documents_with_surrogates(spark: SparkSession, base_dir: str) -> DataFrame:
