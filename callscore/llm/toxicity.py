@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 from callscore.llm.words import NOT_ALPHANUMERIC, find_words, mix, text_bytes, text_slices
 from callscore.sources.tables import read_table
 
-#: Labelled documents of each kind to learn from, picked by a hash of their ids, and their longest text.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 1500, 16_384
+#: Labelled documents of each kind to learn from, picked by a hash of their ids.
+SAMPLE_DOCUMENTS = 1500
+#: Characters learnt of each; from a longer text a stretch of this length, at a place picked by the text's hash.
+SAMPLE_CHARACTERS = 16_384
+#: Bytes of text that training works on at a time.
+BLOCK_BYTES = 1 << 20
 BUCKETS = 1 << 18
 #: Bytes of the word beginnings that are features, besides the whole word.
 BEGINNINGS = range(4, 13)
@@ -110,47 +114,81 @@ def _summary(marginal: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     return np.stack([np.ones(rows), np.log1p(expected), np.sqrt(expected / np.maximum(size, 1)), most], axis=1)
 
 
-def _toxic_spellings(tokens: _Tokens, toxic: np.ndarray) -> np.ndarray:
-    """Which feature buckets occur in toxic documents clearly more often than in others."""
-    rows, sides = len(toxic), []
+def _documents_with(tokens: _Tokens, toxic: np.ndarray) -> np.ndarray:
+    """In how many toxic and in how many other documents each feature bucket occurs."""
     seen = np.unique(np.concatenate([tokens.row.astype(np.int64) * BUCKETS + f for f in tokens.features]))
-    for side in (toxic, ~toxic):
-        sides.append(np.bincount((seen % BUCKETS)[side[seen // BUCKETS]], minlength=BUCKETS).astype(float))
-    n = np.array([max(toxic.sum(), 1), max(rows - toxic.sum(), 1)], float)
-    share = (sides[0] + sides[1]) / n.sum()
-    ratio = np.zeros(BUCKETS)
+    return np.stack([np.bincount((seen % BUCKETS)[side[seen // BUCKETS]], minlength=BUCKETS) for side in (toxic, ~toxic)])
+
+
+def _toxic_spellings(found: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which feature buckets occur in toxic documents clearly more often than in others."""
+    n = np.array([max(toxic.sum(), 1), max((~toxic).sum(), 1)], float)
+    share, ratio = found.sum(axis=0) / n.sum(), np.zeros(BUCKETS)
     with np.errstate(divide="ignore", invalid="ignore"):
-        for found, size in zip(sides, n):
-            for part, base in ((found / size, share), (1 - found / size, 1 - share)):
+        for count, size in zip(found, n):
+            for part, base in ((count / size, share), (1 - count / size, 1 - share)):
                 ratio += np.where(part > 0, 2 * size * part * np.log(part / base), 0)
     ratio[0] = 0
-    return (ratio >= EVIDENCE) & (sides[0] / n[0] > 4 * sides[1] / n[1])
+    return (ratio >= EVIDENCE) & (found[0] / n[0] > 4 * found[1] / n[1])
 
 
-def train_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
-    """Learns the field and the document score from labelled texts."""
-    target = np.array(toxic, bool)
-    tokens = _tokens(pa.array(texts, pa.string()))
-    spelled = _toxic_spellings(tokens, target)
-    tag = spelled[tokens.features].any(axis=0) & target[tokens.row]
-    steps, weights, transitions = _steps(tokens.line), np.zeros(BUCKETS), np.zeros((2, 2))
+class _Block(NamedTuple):
+    """Some of the labelled documents: their words, the tags to learn and the order to visit the words in."""
+
+    tokens: _Tokens
+    tag: np.ndarray
+    steps: list[np.ndarray]
+    documents: int
+
+
+def _blocks(texts: list[str], toxic: np.ndarray) -> list[_Block]:
+    block = np.cumsum([len(text.encode()) for text in texts]) // BLOCK_BYTES
+    ends = [*np.flatnonzero(np.diff(block)) + 1, len(texts)]
+    parts = [slice(start, end) for start, end in zip([0, *ends], ends) if end > start]
+    tokens = [_tokens(pa.array(texts[part], pa.string())) for part in parts]
+    found = sum((_documents_with(own, toxic[part]) for own, part in zip(tokens, parts)), np.zeros((2, BUCKETS), int))
+    spelled = _toxic_spellings(found, toxic)
+    return [_Block(own, spelled[own.features].any(axis=0) & toxic[part][own.row], _steps(own.line), part.stop - part.start)
+            for own, part in zip(tokens, parts)]
+
+
+def _train_field(blocks: list[_Block]) -> tuple[np.ndarray, np.ndarray]:
+    """Feature and transition weights that make the tags likely; without a toxic tag every word is clean."""
+    if not any(block.tag.any() for block in blocks):
+        return np.full(BUCKETS, -1.0), np.zeros((2, 2))
+    weights, transitions, size = np.zeros(BUCKETS), np.zeros((2, 2)), sum(len(block.tag) for block in blocks)
     squares, moved, seen = np.full(BUCKETS, 1e-8), np.full((2, 2), 1e-8), np.zeros((2, 2))
-    for now, last in ((steps[k], steps[k - 1][: len(steps[k])]) for k in range(1, len(steps))):
-        np.add.at(seen, (tag[last].astype(int), tag[now].astype(int)), 1)
-    for _ in range(STEPS if len(tag) else 0):
-        marginal, expected = _forward_backward(weights[tokens.features].sum(axis=0), transitions, steps)
-        error, slope = tag - marginal, np.zeros(BUCKETS)
-        for feature in tokens.features:
-            slope += np.bincount(feature, error, BUCKETS)
-        slope = slope / len(tag) - DECAY * weights
+    for block in blocks:
+        for last, now in zip(block.steps, block.steps[1:]):
+            np.add.at(seen, (block.tag[last[: len(now)]].astype(int), block.tag[now].astype(int)), 1)
+    for _ in range(STEPS):
+        slope, expected = np.zeros(BUCKETS), np.zeros((2, 2))
+        for block in blocks:
+            marginal, moves = _forward_backward(weights[block.tokens.features].sum(axis=0), transitions, block.steps)
+            expected += moves
+            for feature in block.tokens.features:
+                slope += np.bincount(feature, block.tag - marginal, BUCKETS)
+        slope = slope / size - DECAY * weights
         slope[0] = 0
         squares += slope**2
         weights += RATE * slope / np.sqrt(squares)
-        change = (seen - expected) / len(tag)
+        change = (seen - expected) / size
         moved += change**2
         transitions += RATE * change / np.sqrt(moved)
-    marginal, _ = _forward_backward(weights[tokens.features].sum(axis=0), transitions, steps)
-    inputs, document = _summary(marginal, tokens.row, len(texts)), np.zeros(4)
+    return weights, transitions
+
+
+def train_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
+    """Learns the field and the document score from labelled texts; without toxic ones, no text counts as toxic."""
+    target = np.array(toxic, bool)
+    blocks = _blocks(texts, target)
+    weights, transitions = _train_field(blocks)
+    # A clean document without words is always part of the evidence.
+    inputs, target, document = [np.eye(1, 4)], np.append(False, target), np.zeros(4)
+    for block in blocks:
+        marginal, _ = _forward_backward(weights[block.tokens.features].sum(axis=0), transitions, block.steps)
+        inputs.append(_summary(marginal, block.tokens.row, block.documents))
+    inputs = np.concatenate(inputs)
     for _ in range(50):  # Newton steps of a logistic regression
         chance = 1 / (1 + np.exp(-inputs @ document))
         slope = inputs.T @ (target - chance) - 0.1 * document
@@ -159,11 +197,13 @@ def train_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
 
 
 def _sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[bool]]:
-    """Up to SAMPLE_DOCUMENTS labelled texts of each kind."""
+    """Up to SAMPLE_DOCUMENTS labelled texts of each kind, or stretches of them."""
     labels = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").alias("labelled"), "toxic")
     picked = [labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("labelled"), "labelled").limit(SAMPLE_DOCUMENTS) for kind in (0, 1)]
     picked = F.broadcast(picked[0].union(picked[1]))
-    rows = docs.join(picked, F.col("doc_id") == F.col("labelled")).where(F.octet_length("text") <= SAMPLE_BYTES)
+    more = F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0))
+    stretch = F.substring("text", (F.pmod(F.xxhash64("text"), more + 1) + 1).cast("int"), F.lit(SAMPLE_CHARACTERS))
+    rows = docs.join(picked, F.col("doc_id") == F.col("labelled")).where("text is not null").select(stretch.alias("text"), "toxic")
     rows = rows.groupBy("text").agg(F.max("toxic").alias("toxic")).orderBy("text").collect()  # copies would count as evidence
     return [row.text for row in rows], [row.toxic == 1 for row in rows]
 

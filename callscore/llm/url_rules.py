@@ -36,6 +36,11 @@ class _Node:
         self.paths: _Node | None = None
 
 
+def _length(rule: str) -> tuple[int, int]:
+    """Orders rules that fit a URL: the longest wins, of two as long the one with the longer host."""
+    return len(rule), len(rule.partition("/")[0])
+
+
 class RuleTrie:
     """Finds the longest rule for a host and path."""
 
@@ -66,7 +71,7 @@ class RuleTrie:
                 if place is None:
                     break
                 for end, found in place.ends.items():
-                    if segment.startswith(end) and (best is None or len(found[0]) >= len(best[0])):
+                    if segment.startswith(end) and (best is None or _length(found[0]) > _length(best[0])):
                         best = found
                 place = place.next.get(segment)
         return best
@@ -80,7 +85,7 @@ def _apply(rules: list[tuple[str, str]]):
             found = []
             for host, path, old in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), best):
                 new = trie.find(host, path)
-                found.append(new if new and (old[0] is None or len(new[0]) > len(old[0])) else old)
+                found.append(new if new and (old[0] is None or _length(new[0]) > _length(old[0])) else old)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-2], pa.array([r for r, _ in found], pa.string()), pa.array([v for _, v in found], pa.string())],
                 batch.schema.names)

@@ -293,6 +293,23 @@ def test_toxicity_finds_held_out_documents_and_spans(spark):
     assert {rows[400][s.start:s.end] for s in scored[400].spans} <= set(insults) and scored[400].spans
 
 
+def test_toxicity_learns_from_long_texts_and_marks_nothing_without_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(toxicity, "SAMPLE_CHARACTERS", 1000)
+    # "blorg" is an invented insult.
+    rows = {k: " ".join("blorg" if k % 3 == 0 and at % 9 == 0 else word for at, word in enumerate(prose(k, 900))) for k in range(120)}
+    docs = frame(spark, rows)
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(90)], "doc_id long, toxic int")
+    texts, toxic = toxicity._sample(docs, labels)
+    assert len(texts) == 90 and {len(text) for text in texts} == {1000}
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(texts, toxic)).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 3 == 0) for r in scored)
+    for texts, toxic in (([], []), ([rows[1], ""], [False, False])):
+        blank = toxicity.score_toxicity(docs, toxicity.train_toxicity(texts, toxic)).collect()
+        assert all(r.score < 0.5 and not r.spans for r in blank)
+    assert toxicity.score_toxicity(docs.limit(0), toxicity.train_toxicity([], [])).count() == 0
+
+
 def test_forward_backward_equals_all_taggings():
     score, transitions = np.array([0.3, -1.0, 2.0, 0.1]), np.array([[0.2, -0.5], [-0.3, 0.8]])
     marginal, _ = toxicity._forward_backward(score, transitions, toxicity._steps(np.zeros(4, int)))
@@ -353,6 +370,27 @@ def test_url_rules(spark):
     assert [found[k] for k in range(len(urls))] == list(urls.values())
 
 
+def test_the_longest_rule_wins_in_tries_of_any_size(spark, monkeypatch):
+    pick, names, places = random.Random(2), ["a", "b", "com", "ab.com"], ["", "/", "/a", "/a/", "/ab", "/a/b"]
+    rules = [("block", "com/abcd"), ("allow", "a.com/ab")] + [
+        (pick.choice(["allow", "block"]), ".".join(pick.choices(names, k=pick.randint(1, 3))) + pick.choice(places)) for _ in range(40)]
+    urls = ["http://a.com/abcd"] + ["http://" + ".".join(pick.choices(names, k=pick.randint(1, 4))) + pick.choice(places) for _ in range(300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+
+    def best(url: str) -> tuple[str | None, str | None]:
+        host, slash, path = url.removeprefix("http://").partition("/")
+        fits = [(len(rule), len(rule.partition("/")[0]), -at) for at, (_, rule) in enumerate(rules)
+                if f".{host}".endswith("." + rule.partition("/")[0]) and (slash + path).startswith("".join(rule.partition("/")[1:]))]
+        return rules[-max(fits)[2]] if fits else (None, None)
+
+    want = {page: best(url) for page, url in enumerate(urls)}
+    for size in (1000, 7, 1):
+        monkeypatch.setattr(url_rules, "PART_RULES", size)
+        found = url_rules.judge_urls(pages, rules, None).collect()
+        assert {r.page_id: (r.verdict, r.rule) for r in found} == want
+    assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
+
+
 def test_archives_round_trip(spark):
     rows = [(k, f"http://a.test/{k} é\r\n", f"<p>{k % 7}</p>" * 50) for k in range(5, 60)] + [(1, None, None), (2, "u", ""), (None, "u", "<p>3</p>" * 50), (3, "", "ü" * 70_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("sha", F.lit("x"))
