@@ -180,7 +180,9 @@ def _train_field(blocks: list[_Block]) -> tuple[np.ndarray, np.ndarray]:
 
 def train_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     """Learns the field and the document score from labelled texts; without toxic ones, no text counts as toxic."""
-    target = np.array(toxic, bool)
+    # A block takes as many steps as its longest line has words, so texts with long lines share their blocks.
+    order = sorted(range(len(texts)), key=lambda k: max(map(len, texts[k].split("\n"))))
+    texts, target = [texts[k] for k in order], np.array([toxic[k] for k in order], bool)
     blocks = _blocks(texts, target)
     weights, transitions = _train_field(blocks)
     # A clean document without words is always part of the evidence.
