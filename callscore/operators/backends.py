@@ -9,6 +9,9 @@ passed to the jobs instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import chain
+
 from callscore.operators.inference import PromptBlocked
 
 
@@ -27,15 +30,18 @@ class DryRunBackend:
         self.task = task
 
     def generate(self, prompt: str) -> str:
-        n = len(prompt)
+        return "".join(self.generate_parts([prompt]))
+
+    def generate_parts(self, parts: Iterable[str]) -> Iterable[str]:
+        n = sum(map(len, parts))
         if self.task == "translate":
             if n % 23 == 0:
                 raise PromptBlocked("blocked by the dry-run rules")
-            return "[no] " + prompt
+            return chain(["[no] "], parts)
         if self.task == "stability":
-            return "no score" if n % 19 == 0 else f"Score: {n % 5 - 2}"
+            return ["no score" if n % 19 == 0 else f"Score: {n % 5 - 2}"]
         if self.task == "drivers":
-            return ", ".join(str((n // i) % 5 - 2) for i in range(1, n % 11 + 1))
+            return [", ".join(str((n // i) % 5 - 2) for i in range(1, n % 11 + 1))]
         raise ValueError(f"unknown task {self.task!r}")
 
 

@@ -5,6 +5,11 @@ raises ``PromptBlocked`` when the model refuses a prompt and any other
 exception for a failed request; an empty string is an empty reply.  Each
 Spark task builds its own client, so nothing is shared between tasks.
 
+The transcript of a long call can take hundreds of megabytes.  A backend that
+also has ``generate_parts(parts) -> Iterable[str]`` gets the whole prompt as
+consecutive strings, which it may read more than once, and may reply the same
+way, so that neither has to be one string in the task.
+
 The request budget is global: with ``requests_per_second`` and ``tasks``
 partitions, every task keeps at least ``tasks / requests_per_second``
 seconds between its own requests.  Model output should be written before it
@@ -14,11 +19,13 @@ task retries can still repeat a request, so delivery is at least once.
 
 from __future__ import annotations
 
+import codecs
+import struct
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -60,13 +67,13 @@ def is_rate_limit_error(message: str) -> bool:
 
 @dataclass
 class CallResult:
-    reply: str | None
+    reply: str | pa.Buffer | None
     status: str
     attempts: int
     waited: float
 
 
-def call_with_retry(generate: Callable[[str], str], prompt: str, policy: RetryPolicy,
+def call_with_retry(generate: Callable, prompt: str | pa.StringScalar, policy: RetryPolicy,
                     sleep: Callable[[float], None] = time.sleep) -> CallResult:
     """One request under ``policy``: status is ok, empty, blocked, error or exhausted."""
     waited = 0.0
@@ -97,6 +104,27 @@ def call_with_retry(generate: Callable[[str], str], prompt: str, policy: RetryPo
     return CallResult(None, "exhausted", policy.max_attempts, waited)
 
 
+PART_BYTES = 1 << 20
+
+
+class PromptParts:
+    """The consecutive strings of a prompt, decoded from Arrow's bytes whenever they are read."""
+
+    def __init__(self, prompt: pa.StringScalar):
+        self.data = prompt.as_buffer()
+
+    def __iter__(self) -> Iterator[str]:
+        starts = range(0, self.data.size, PART_BYTES)
+        return codecs.iterdecode((self.data.slice(k, min(PART_BYTES, self.data.size - k)).to_pybytes() for k in starts), "utf-8")
+
+
+def _encoded(parts: Iterable[str]) -> pa.Buffer:
+    out = pa.BufferOutputStream()
+    for part in parts:
+        out.write(part.encode("utf-8"))
+    return out.getvalue()
+
+
 RESULT_FIELDS = [
     StructField("reply", StringType()),
     StructField("status", StringType()),
@@ -104,6 +132,17 @@ RESULT_FIELDS = [
 ]
 
 
+def _answered(row: pa.RecordBatch, result: CallResult) -> pa.RecordBatch:
+    """``row`` with its answer; Arrow uses the encoded reply as it is, without another copy."""
+    if result.reply is None:
+        reply = pa.nulls(1, pa.string())
+    else:
+        data = pa.py_buffer(result.reply.encode("utf-8")) if isinstance(result.reply, str) else result.reply
+        reply = pa.StringArray.from_buffers(1, pa.py_buffer(struct.pack("=2i", 0, data.size)), data)
+    columns = [*row.columns, reply, pa.array([result.status]), pa.array([result.attempts], pa.int32())]
+    return pa.RecordBatch.from_arrays(columns, [*row.schema.names, *(f.name for f in RESULT_FIELDS)])
+
+
 def generate(
     df: DataFrame,
     prompt_col: str,
@@ -126,27 +165,27 @@ def generate(
     interval = tasks / requests_per_second if requests_per_second else 0.0
     names = [f.name for f in keep]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = backend_factory()
         last_sent = [0.0]
 
-        def paced(prompt: str) -> str:
+        def paced(prompt: pa.StringScalar) -> str | pa.Buffer:
             if interval:
                 gap = interval - (time.monotonic() - last_sent[0])
                 if gap > 0:
                     sleep(gap)
                 last_sent[0] = time.monotonic()
-            return client.generate(prompt)
+            if hasattr(client, "generate_parts"):
+                return _encoded(client.generate_parts(PromptParts(prompt)))
+            return client.generate(prompt.as_py())
 
         for batch in batches:
-            results = [call_with_retry(paced, p, policy, sleep) for p in batch[prompt_col].tolist()]
-            out = batch[names].copy()
-            out["reply"] = [r.reply for r in results]
-            out["status"] = [r.status for r in results]
-            out["attempts"] = pd.array([r.attempts for r in results], dtype="int32")
-            yield out
-
-    return df.repartition(tasks).mapInPandas(run, schema)
+            prompts, kept = batch.column(prompt_col), batch.select(names)
+            for i in range(batch.num_rows):
+                # No name is kept for a prompt or a reply, so both are freed before the next request.
+                yield _answered(kept.slice(i, 1), call_with_retry(paced, prompts[i], policy, sleep))
+
+    return df.repartition(tasks).mapInArrow(run, schema)
 
 
 def status_counts(results: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 import re
 
-from callscore.operators.backends import DryRunBackend
-from callscore.operators.inference import SCORING_POLICY, call_with_retry
+from callscore.operators.backends import DryRunBackend, DryRunFactory
+from callscore.operators.inference import SCORING_POLICY, call_with_retry, generate
 from callscore.plans import modeling
 from callscore.rubric import DRIVERS
 
@@ -63,3 +63,16 @@ def test_each_document_costs_one_request_per_task(spark):
     scored.collect()
     assert calls.value == 2 * n_docs
     assert set(scored.columns) >= {"doc_path", *DRIVERS, "stability", "status_stability", "status_drivers"}
+
+
+def test_a_long_prompt_is_sent_whole_but_never_as_one_string(spark):
+    class Longest(DryRunBackend):
+        def generate_parts(self, parts):
+            return [f"{sum(map(len, parts))} {max(map(len, parts))}"]
+
+    # Characters of two and three bytes, so that parts end inside some of them.
+    docs = spark.range(1).selectExpr("id", "repeat('xåø北', 1000001) AS prompt")
+    n, longest = map(int, generate(docs, "prompt", lambda: Longest("translate"), SCORING_POLICY).first().reply.split())
+    assert n == 4_000_004 and longest <= 1 << 20
+    translated = generate(docs, "prompt", DryRunFactory("translate"), SCORING_POLICY).first()
+    assert (translated.reply, translated.status) == ("[no] " + "xåø北" * 1_000_001, "ok")
