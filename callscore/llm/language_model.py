@@ -27,6 +27,8 @@ from callscore.sources.tables import read_table
 
 #: Text of a chunk, and words and pairs that one bucket adds up.
 CHUNK_BYTES, BUCKET_ENTRIES = 8 << 20, 2_000_000
+#: Text hashed, and words weighed, in one step within a chunk; a step's arrays take many times their space.
+STEP_BYTES, STEP_WORDS = 1 << 20, 1 << 17
 #: Weight of the estimate without context, as if so many words had been seen in it.
 PRIOR = 100.0
 END = np.uint64(0x2545F4914F6CDD1D)
@@ -36,18 +38,38 @@ CHUNK = "chunk string, doc_ids array<{id}>, training binary, lengths binary, wor
 OUTPUT = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them."""
+    order = np.argsort(values)
+    values = values[order]
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    place = np.empty(len(values), np.int32)
+    place[order] = np.cumsum(first, dtype=np.int32) - np.int32(1)
+    return values[first], place
+
+
+def _hashed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts in a row, each text closed by the end token, and their number per text."""
+    tokens, lengths = [], []
+    for part in text_slices(batch, "text", STEP_BYTES):
+        found = find_words(part.column("text"), WHITE_SPACE)
+        words = np.diff(row_bounds(found.row, part.num_rows))
+        tokens.append(np.insert(found.hash, np.cumsum(words), END))
+        lengths.append((words + 1).astype(np.int32))
+    return np.concatenate(tokens), np.concatenate(lengths)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as places in the sorted list of the chunk's distinct words, each text closed by the end token."""
+    """Texts as places in the sorted list of the chunk's distinct words."""
     for batch in (part for whole in batches for part in text_slices(whole, "text", CHUNK_BYTES)):
-        found = find_words(batch.column("text"), WHITE_SPACE)
-        lengths = np.diff(row_bounds(found.row, batch.num_rows))
-        tokens = np.insert(found.hash, np.cumsum(lengths), END)
-        words, sequence = np.unique(tokens, return_inverse=True)
+        tokens, lengths = _hashed(batch)
+        words, sequence = _distinct(tokens)
         training = np.array(batch.column("training").to_pylist(), np.uint8)
-        own = int(np.repeat(training, lengths + 1).sum(dtype=np.int64))
+        own = int(lengths[training > 0].sum(dtype=np.int64))
         yield pa.RecordBatch.from_arrays(
             [pa.array([uuid.uuid4().hex]), pa.array([batch.column("doc_id").to_pylist()], pa.list_(batch.schema.field("doc_id").type)),
-             *(pa.array([x.tobytes()], pa.binary()) for x in (training, (lengths + 1).astype(np.int32), words, sequence.astype(np.int32))),
+             *(pa.array([x.tobytes()], pa.binary()) for x in (training, lengths, words, sequence)),
              pa.array([own], pa.int64()), pa.array([len(words) + len(tokens)], pa.int64())],
             ["chunk", "doc_ids", "training", "lengths", "words", "sequence", "tokens", "entries"])
 
@@ -55,18 +77,17 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Chunk:
     """A stored chunk, with its distinct words and pairs in the order in which their counts are asked for."""
 
-    def __init__(self, row: dict):
-        self.doc_ids = row["doc_ids"]
-        self.lengths = np.frombuffer(row["lengths"], np.int32)
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.sequence = np.frombuffer(row["sequence"], np.int32)
-        self.training = np.repeat(np.frombuffer(row["training"], np.uint8), self.lengths)
-        begin = np.cumsum(self.lengths) - self.lengths
+    def __init__(self, batch: pa.RecordBatch, row: int):
+        self.doc_ids = batch.column("doc_ids")[row].values
+        self.training, self.lengths, self.words, self.sequence = (
+            np.frombuffer(batch.column(name)[row].as_buffer(), kind)
+            for name, kind in (("training", np.uint8), ("lengths", np.int32), ("words", np.uint64), ("sequence", np.int32)))
+        self.end = np.cumsum(self.lengths, dtype=np.int64)
+        self.begin = self.end - self.lengths
         hashes = self.words[self.sequence]
-        before = np.concatenate([hashes[-1:], hashes[:-1]])
-        before[begin] = START
-        self.begin = begin
-        self.pairs, self.pair = np.unique(chain(before, hashes), return_inverse=True)
+        before = np.roll(hashes, 1)
+        before[self.begin] = START
+        self.pairs, self.pair = _distinct(chain(before, hashes))
 
     def cuts(self, values: np.ndarray, buckets: int) -> np.ndarray:
         """Where each bucket begins in sorted hashes: a bucket is a range of hashes."""
@@ -77,15 +98,16 @@ class _Chunk:
 def _ask(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                chunk = _Chunk(row)
-                counted = [np.bincount(places[chunk.training > 0], minlength=len(values)).astype(np.uint32)
+            for row in range(batch.num_rows):
+                chunk = _Chunk(batch, row)
+                learnt = np.repeat(chunk.training > 0, chunk.lengths)
+                counted = [np.bincount(places[learnt], minlength=len(values)).astype(np.uint32)
                            for places, values in ((chunk.sequence, chunk.words), (chunk.pair, chunk.pairs))]
                 cuts = [chunk.cuts(values, buckets) for values in (chunk.words, chunk.pairs)]
                 for k in range(buckets):
                     parts = [values[cut[k] : cut[k + 1]].tobytes() for cut, own in zip(cuts, zip((chunk.words, chunk.pairs), counted)) for values in own]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([row["chunk"]]), pa.array([k], pa.int32()), *(pa.array([part], pa.binary()) for part in parts)],
+                        [batch.column("chunk").slice(row, 1), pa.array([k], pa.int32()), *(pa.array([part], pa.binary()) for part in parts)],
                         ["chunk", "bucket", "words", "word_counts", "pairs", "pair_counts"])
     return run
 
@@ -97,12 +119,12 @@ def _add_up(table: pa.Table) -> pa.Table:
     """
     out = {"chunk": table.column("chunk").to_pylist(), "bucket": table.column("bucket").to_pylist()}
     for kind in ("word", "pair"):
-        hashes = [np.frombuffer(x, np.uint64) for x in table.column(f"{kind}s").to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column(f"{kind}_counts").to_pylist()])
-        values, place = np.unique(np.concatenate(hashes), return_inverse=True)
-        total = np.bincount(place, counts, len(values))
+        hashes, counts = ([np.frombuffer(x.as_buffer(), dtype) for x in table.column(name)]
+                          for name, dtype in ((f"{kind}s", np.uint64), (f"{kind}_counts", np.uint32)))
         ends = np.cumsum([len(x) for x in hashes])
-        out[f"{kind}_totals"] = [x.tobytes() for x in np.split(total[place].astype(np.float32), ends[:-1])]
+        values, place = _distinct(np.concatenate(hashes))
+        total = np.bincount(place, np.concatenate(counts), len(values))
+        out[f"{kind}_totals"] = [x.tobytes() for x in np.split(total.astype(np.float32)[place], ends[:-1])]
         if kind == "word":
             out["distinct"] = [int((total > 0).sum())] + [0] * (len(hashes) - 1)
     return pa.table(out, pa.schema([("chunk", pa.string()), ("bucket", pa.int32()), ("word_totals", pa.binary()),
@@ -114,23 +136,29 @@ def _traverse(total: int, distinct: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                chunk = _Chunk(row)
-                answers = sorted(row["answers"], key=lambda x: x["bucket"])
-                word, pair = (np.concatenate([np.frombuffer(x[name], np.float32) for x in answers]).astype(np.float64)
+            for row in range(batch.num_rows):
+                chunk = _Chunk(batch, row)
+                answers = sorted(batch.column("answers")[row], key=lambda x: x["bucket"].as_py())
+                word, pair = (np.concatenate([np.frombuffer(x[name].as_buffer(), np.float32) for x in answers])
                               for name in ("word_totals", "pair_totals"))
-                seen = word[chunk.sequence]
-                free = (seen + 0.1) / (total + 0.1 * (distinct + 1))  # arcs of the state without context
-                state = np.concatenate([seen[:1], seen[:-1]])  # how often training texts left the present state
-                state[chunk.begin] = word[np.searchsorted(chunk.words, END)]
-                arc = pair[chunk.pair]
-                weight = np.where(arc > 0, np.log10((arc + PRIOR * free) / (state + PRIOR)),
-                                  np.log10(PRIOR / (state + PRIOR)) + np.log10(free))
-                sums = [np.add.reduceat(x, chunk.begin) for x in ((seen > 0).astype(np.int64), np.log10(free), weight)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(chunk.doc_ids, batch.schema.field("doc_ids").type.value_type), pa.array(chunk.lengths, pa.int64()), pa.array(sums[0]),
-                     pa.array([total] * len(chunk.lengths), pa.int64()), pa.array(sums[1]), pa.array(sums[2])],
-                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                closed = float(word[np.searchsorted(chunk.words, END)])
+                first = 0
+                while first < len(chunk.lengths):
+                    last = max(first + 1, int(np.searchsorted(chunk.end, chunk.begin[first] + STEP_WORDS, "right")))
+                    start, stop, begin = chunk.begin[first], chunk.end[last - 1], chunk.begin[first:last] - chunk.begin[first]
+                    seen = word[chunk.sequence[start:stop]].astype(np.float64)
+                    free = (seen + 0.1) / (total + 0.1 * (distinct + 1))  # arcs of the state without context
+                    state = np.roll(seen, 1)  # how often training texts left the present state
+                    state[begin] = closed
+                    arc = pair[chunk.pair[start:stop]].astype(np.float64)
+                    weight = np.where(arc > 0, np.log10((arc + PRIOR * free) / (state + PRIOR)),
+                                      np.log10(PRIOR / (state + PRIOR)) + np.log10(free))
+                    sums = [np.add.reduceat(x, begin) for x in ((seen > 0).astype(np.int64), np.log10(free), weight)]
+                    yield pa.RecordBatch.from_arrays(
+                        [chunk.doc_ids.slice(first, last - first), pa.array(chunk.lengths[first:last], pa.int64()), pa.array(sums[0]),
+                         pa.array([total] * (last - first), pa.int64()), pa.array(sums[1]), pa.array(sums[2])],
+                        ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                    first = last
     return run
 
 

@@ -7,9 +7,11 @@ import os
 import random
 import re
 import tempfile
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -244,6 +246,20 @@ def test_language_model_matches_counts(spark, texts, monkeypatch):
     assert language_model.score_texts(docs.limit(0)).count() == 0
 
 
+def test_language_model_takes_little_memory_per_chunk():
+    texts = [" ".join(f"w{(i * 7919 + k * k) % 100_003}" for k in range(500)) for i in range(2400)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts, "training": [True] * len(texts)})
+    assert 7 << 20 < batch.column("text").nbytes < language_model.CHUNK_BYTES
+    tracemalloc.start()
+    (chunk,) = language_model._chunks(iter([batch]))
+    hashing = tracemalloc.get_traced_memory()[1]
+    tracemalloc.reset_peak()
+    asked = list(language_model._ask(1)(iter([chunk])))
+    counting = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(asked) == 1 and max(hashing, counting) < 10 * language_model.CHUNK_BYTES
+
+
 def odd_texts(seed: int) -> list[str]:
     pick = random.Random(seed)
     signs = "ab cdeéth\n-_=!🙂中文 \t  '19"
