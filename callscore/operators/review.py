attach_text: look up the path first, then join the texts once

Symptom: attach_text shuffled several times as much data as it reads, nearly all of it transcript texts.
Evidence: the texts were joined once by exact path and again by file name; the second join shuffled the texts already found and read all texts a second time. Over 0.02 GB, 68 MB were written to shuffles and 103 MB read.
Fix: a narrow join on paths alone settles whether a document is found by its exact path or looked up by file name; one join on that path then brings the text.
Effect: at 1 GB of input CPU 142 -> 136 s, shuffle 0.70 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 260 -> 286 s, shuffle 4.23 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.14 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 107 -> 140 s, shuffle 0.70 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -115,18 +115,17 @@ def attach_text(scores: DataFrame, docs: DataFrame, fallback_dir: str = DOCUMENT
     which rule found the text: 'exact', 'fallback' or 'none' (text null).
     """
     paths = scores.select("doc_path").distinct().withColumn("norm", normalize_path(F.col("doc_path")))
-    paths = paths.withColumn("fallback", F.concat(F.lit(fallback_dir + "/"), base_name(F.col("norm"))))
+    # Which of the two paths to look up is settled on paths alone, so that each text is shuffled only once.
+    stored = docs.select(normalize_path(F.col("doc_path")).alias("norm")).distinct().withColumn("exact_hit", F.lit(True))
+    fallback = F.concat(F.lit(fallback_dir + "/"), base_name(F.col("norm")))
+    wanted = paths.join(stored, "norm", "left").select(
+        "doc_path", "exact_hit", F.when(F.col("exact_hit"), F.col("norm")).otherwise(fallback).alias("key")
+    )
     texts = docs.select(normalize_path(F.col("doc_path")).alias("key"), "text")
     # A normalized path can come from several stored spellings; keep one text per key.
-    texts = texts.groupBy("key").agg(F.min("text").alias("text"))
-    exact = texts.select(F.col("key").alias("norm"), F.col("text").alias("exact_text"), F.lit(True).alias("exact_hit"))
-    fallback = texts.select(F.col("key").alias("fallback"), F.col("text").alias("fallback_text"), F.lit(True).alias("fallback_hit"))
-    joined = paths.join(exact, "norm", "left").join(fallback, "fallback", "left")
-    match = (
-        F.when(F.col("exact_hit"), F.lit("exact")).when(F.col("fallback_hit"), F.lit("fallback")).otherwise(F.lit("none"))
-    )
-    text = F.when(F.col("exact_hit"), F.col("exact_text")).otherwise(F.col("fallback_text"))
-    return joined.select("doc_path", text.alias("text"), match.alias("match"))
+    texts = texts.groupBy("key").agg(F.min("text").alias("text")).withColumn("hit", F.lit(True))
+    match = F.when(F.col("exact_hit"), F.lit("exact")).when(F.col("hit"), F.lit("fallback")).otherwise(F.lit("none"))
+    return wanted.join(texts, "key", "left").select("doc_path", "text", match.alias("match"))
 
 
 def review_coverage(scores: DataFrame, log: DataFrame, categories: tuple[str, ...] = CATEGORIES) -> DataFrame:

@@ -37,6 +37,36 @@ def test_attach_text_rules(spark):
     assert got == {"transcripts/x.txt": ("X", "exact"), "runs\\y.txt": ("Y", "fallback"), "runs/z.txt": (None, "none")}
 
 
+def test_attach_text_on_odd_rows(spark):
+    paths = ["a\\b.txt", "a/b.txt", "a/b.txt", "x/b.txt", "x/c.txt", "runs/", "", None, "transcripts/none.txt"]
+    scores = spark.createDataFrame([(p,) for p in paths], "doc_path string")
+    # Two spellings of one path, a repeated path, a text that is null, and paths that are null or have no file name.
+    docs = spark.createDataFrame(
+        [("a/b.txt", "second"), ("a\\b.txt", "first"), ("transcripts/b.txt", "B"), ("transcripts/b.txt", None), ("x/c.txt", None),
+         ("transcripts/c.txt", "C"), ("transcripts/", "folder"), (None, "no path")],
+        "doc_path string, text string",
+    )
+    rows = ops.attach_text(scores, docs).collect()
+    assert len(rows) == 8
+    assert {r.doc_path: (r.text, r.match) for r in rows} == {
+        "a\\b.txt": ("first", "exact"),
+        "a/b.txt": ("first", "exact"),
+        "x/b.txt": ("B", "fallback"),
+        "x/c.txt": (None, "exact"),
+        "runs/": ("folder", "fallback"),
+        "": ("folder", "fallback"),
+        None: (None, "none"),
+        "transcripts/none.txt": (None, "none"),
+    }
+
+
+def test_attach_text_joins_the_texts_once(spark):
+    scores = spark.createDataFrame([("a",)], "doc_path string")
+    docs = spark.createDataFrame([("a", "A")], "doc_path string, text string")
+    plan = ops.attach_text(scores, docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("min(text") == 1
+
+
 def test_validate_submissions_reasons(spark):
     cats = ["stability", "macro", "supply_chain", "production_quality", "competence", "demand", "pricing_power",
             "strategy_execution"]
